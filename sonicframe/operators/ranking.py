@@ -84,3 +84,28 @@ def average_rank(df: DataFrame, value: str, by: list[str] | None = None,
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n_tied"))
     ranked = rank_counts(counts, by, value, "n_tied", max_per_block)
     return join_keys(df, ranked, by + [value])
+
+
+def ordered_position(df: DataFrame, by: list[str], order: list, block_col: str,
+                     out: str = "position", max_per_block: int = MAX_VALUES_PER_BLOCK) -> DataFrame:
+    """Add the 1-based position of each row within ``by`` under the total order ``order``.
+
+    ``block_col`` is a numeric column that is non-decreasing along ``order`` (normally its first
+    key); rows are cut into blocks of it, numbered inside each block by ``row_number`` and
+    shifted by the sizes of the earlier blocks. Large groups therefore never meet in one task.
+    """
+    by = list(by or [])
+    n = df.count()
+    bounds = block_bounds(df, [block_col], n, max_per_block)[block_col]
+    blk = "_pos_block"
+    d = df.withColumn(blk, block_of(block_col, bounds))
+    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*by, blk).orderBy(*order)))
+    if bounds:
+        totals = d.groupBy(*by, blk).agg(F.count(F.lit(1)).alias("_blk_total"))
+        w_blk = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (totals.withColumn("_offset", F.coalesce(F.sum("_blk_total").over(w_blk), F.lit(0)))
+                   .drop("_blk_total"))
+        d = join_keys(d, offsets, by + [blk])
+    else:
+        d = d.withColumn("_offset", F.lit(0))
+    return d.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop(blk, "_rn", "_offset")

@@ -122,3 +122,148 @@ SELECT r.run_id,
   CAST(coalesce(n, 0) AS BIGINT) AS n
 FROM (SELECT DISTINCT run_id FROM pair_predictions) r LEFT JOIN metrics USING (run_id)
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Ranks, training rows and per-batch losses
+# ---------------------------------------------------------------------------------------------
+
+def rating_average_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average rank of every valid human rating within its split (null split is a group)."""
+    from sonicframe.operators.ranking import average_rank
+    rated = (read_table(spark, base_dir, "rated_pairs")
+             .select("pair_id", "split", "average_score")
+             .filter(is_valid_number("average_score")))
+    ranked = average_rank(rated, "average_score", ["split"])
+    return ranked.select("pair_id", "split", "average_score", "rank_avg",
+                         F.col("n_tied").cast("bigint").alias("n_tied"))
+
+
+def training_rows(rated: DataFrame, beta: float = 0.99) -> DataFrame:
+    """Training rows with scaled score, right-closed bucket, bucket size and class weight.
+
+    The bucket table has ten keys, so its counts are aggregated once and broadcast back.
+    """
+    from sonicframe.functions.columns import (class_balanced_weight, rating_bucket_index,
+                                              rating_bucket_label, scale_score)
+    train = (rated.filter(F.col("split") == "train")
+             .withColumn("scaled_score", F.when(is_valid_number("average_score"),
+                                                scale_score("average_score")))
+             .withColumn("_bucket_idx", rating_bucket_index("average_score")))
+    counts = (train.filter(F.col("_bucket_idx").isNotNull())
+              .groupBy("_bucket_idx").agg(F.count(F.lit(1)).alias("bucket_count")))
+    return (train.join(F.broadcast(counts), "_bucket_idx", "left")
+            .withColumn("bucket", rating_bucket_label("_bucket_idx"))
+            .withColumn("cb_weight", F.when(F.col("bucket_count").isNotNull(),
+                                            class_balanced_weight("bucket_count", beta)))
+            .drop("_bucket_idx"))
+
+
+def rating_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training rows prepared for the rating model (split 'train' exactly, repeats kept)."""
+    rows = training_rows(read_table(spark, base_dir, "rated_pairs"))
+    return rows.select("pair_id", "wav_file_name", "average_score", "scaled_score", "bucket",
+                       F.col("bucket_count").cast("bigint").alias("bucket_count"), "cb_weight")
+
+
+def batch_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched valid prediction rows on training pairs with a bucket, with scaled error and weight.
+
+    Columns: run_id, batch_id, e = scaled prediction minus scaled rating, and ``w``, the
+    class-balanced weight normalised to sum to 1 within (run_id, batch_id).
+    """
+    from sonicframe.functions.columns import scale_score
+    from sonicframe.operators.losses import normalized_weight
+    pred = (read_table(spark, base_dir, "pair_predictions")
+            .select("run_id", "batch_id", strip_slash("wav_file_name").alias("k_wav"),
+                    F.col("text").alias("k_text"), "pred_score")
+            .filter(is_valid_number("pred_score")))
+    truth = (training_rows(read_table(spark, base_dir, "rated_pairs"))
+             .filter(F.col("bucket").isNotNull())
+             .select(strip_slash("wav_file_name").alias("k_wav"), F.col("text").alias("k_text"),
+                     "average_score", "cb_weight"))
+    rows = (pred.join(truth, ["k_wav", "k_text"], "inner")
+            .select("run_id", "batch_id",
+                    (scale_score("pred_score") - scale_score("average_score")).alias("e"),
+                    "cb_weight"))
+    return normalized_weight(rows, "cb_weight", ["run_id", "batch_id"], "w")
+
+
+def clipped_mse_by_batch(spark: SparkSession, base_dir: str, tau: float = 0.25) -> DataFrame:
+    """Clipped MSE per (run_id, batch_id): plain, class-weighted and the cancelled-weight form."""
+    from sonicframe.operators.losses import clipped_mse
+    out = clipped_mse(batch_errors(spark, base_dir), "e", "w", ["run_id", "batch_id"], tau)
+    return out.select("run_id", "batch_id", F.col("b").cast("bigint").alias("b"),
+                      "unweighted", "weighted", "compat")
+
+
+def pairwise_margin_loss_by_batch(spark: SparkSession, base_dir: str, margin: float = 0.1) -> DataFrame:
+    """Pairwise margin ranking loss of prediction errors per (run_id, batch_id)."""
+    from sonicframe.operators.losses import pairwise_margin_loss
+    out = pairwise_margin_loss(batch_errors(spark, base_dir), "e", "w", ["run_id", "batch_id"], margin)
+    return out.select("run_id", "batch_id", F.col("b").cast("bigint").alias("b"),
+                      "unweighted", "weighted")
+
+
+def combined_rating_loss(spark: SparkSession, base_dir: str, mse_weight: float = 1.0,
+                         margin_weight: float = 0.5, tau: float = 0.25, margin: float = 0.1) -> DataFrame:
+    """The training objective per run: weighted clipped MSE plus 0.5 x weighted margin loss,
+    per batch, averaged over the run's batches."""
+    from sonicframe.operators.losses import clipped_mse, pairwise_margin_loss
+    rows = batch_errors(spark, base_dir)
+    keys = ["run_id", "batch_id"]
+    mse = clipped_mse(rows, "e", "w", keys, tau).select(*keys, "b", F.col("weighted").alias("l_mse"))
+    mrg = pairwise_margin_loss(rows, "e", "w", keys, margin).select(*keys, F.col("weighted").alias("l_margin"))
+    per_batch = mse.join(mrg, keys, "inner").withColumn(
+        "batch_loss", F.lit(mse_weight) * F.col("l_mse") + F.lit(margin_weight) * F.col("l_margin"))
+    return per_batch.groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_batches"),
+        F.sum("b").cast("bigint").alias("n_rows"),
+        F.avg("batch_loss").alias("loss"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Publishing rating and prediction tables
+# ---------------------------------------------------------------------------------------------
+
+def ingest_rated_pairs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the raw rating list and publish a clean, deduplicated rated-pair table.
+
+    Rows with a null, NaN or out-of-range (outside [0, 10]) score go to ``quarantine`` with a
+    reason; exact repeated rows collapse; the clean table replaces any earlier output under
+    ``out_dir``/clean and is returned as read back from there.
+    """
+    from sonicframe.session import scratch_path
+    out_dir = out_dir or scratch_path(spark, "rated-pairs")
+    raw = read_table(spark, base_dir, "rated_pairs").dropDuplicates(["pair_id"])
+    s = F.col("average_score")
+    reason = (F.when(s.isNull(), F.lit("null_score"))
+              .when(F.isnan(s), F.lit("nan_score"))
+              .when((s < 0) | (s > 10), F.lit("out_of_range")))
+    tagged = raw.withColumn("reason", reason)
+    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean = (tagged.filter(F.col("reason").isNull())
+             .select("pair_id", strip_slash("wav_file_name").alias("wav_file_name"), "text",
+                     "average_score", "n_raters",
+                     F.when(F.col("split") == "validation", F.lit("valid")).otherwise(F.col("split")).alias("split"),
+                     "rated_at"))
+    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    return spark.read.parquet(f"{out_dir}/clean").select(
+        "pair_id", "wav_file_name", "text", "average_score", "n_raters", "split", "rated_at")
+
+
+def export_run_predictions(spark: SparkSession, base_dir: str, run: str = DEFAULT_RUN,
+                           out_dir: str | None = None) -> DataFrame:
+    """One run's predictions as a headered two-column CSV on the 0-10 scale, two decimals.
+
+    The model's scaled output p = (s - 5) / 5 is mapped back with round(5 p + 5, 2), not
+    clamped; null stays null and NaN stays NaN.
+    """
+    from sonicframe.functions.columns import scale_score, unscale_score
+    from sonicframe.session import scratch_path
+    out_dir = out_dir or scratch_path(spark, "predictions")
+    rows = (read_table(spark, base_dir, "pair_predictions")
+            .filter(F.col("run_id") == run)
+            .select("wav_file_name", unscale_score(scale_score("pred_score")).alias("pred_score")))
+    rows.write.mode("overwrite").option("header", True).csv(out_dir)
+    return rows
