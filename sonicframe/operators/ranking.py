@@ -109,3 +109,33 @@ def ordered_position(df: DataFrame, by: list[str], order: list, block_col: str,
     else:
         d = d.withColumn("_offset", F.lit(0))
     return d.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop(blk, "_rn", "_offset")
+
+
+def sums_before(df: DataFrame, by: list[str], value: str, cols: list[str], descending: bool = False,
+                max_per_block: int = MAX_VALUES_PER_BLOCK) -> DataFrame:
+    """For rows distinct on (by..., value), add ``<col>_before``: the sum of ``col`` over rows of
+    the group that come strictly earlier in the order of ``value`` (descending if asked).
+
+    Uses the same block decomposition as :func:`rank_counts`, so a group of any size is spread
+    over many tasks.
+    """
+    by = list(by or [])
+    key = "_sb_key"
+    d = df.withColumn(key, -F.col(value) if descending else F.col(value))
+    n = d.count()
+    bounds = block_bounds(d, [key], n, max_per_block)[key]
+    blk = "_sb_block"
+    d = d.withColumn(blk, block_of(key, bounds))
+    w_in = Window.partitionBy(*by, blk).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    for c in cols:
+        d = d.withColumn(f"{c}_before", F.coalesce(F.sum(c).over(w_in), F.lit(0)))
+    if bounds:
+        totals = d.groupBy(*by, blk).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+        w_blk = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+        for c in cols:
+            totals = totals.withColumn(f"_o_{c}", F.coalesce(F.sum(f"_t_{c}").over(w_blk), F.lit(0)))
+        totals = totals.drop(*[f"_t_{c}" for c in cols])
+        d = join_keys(d, totals, by + [blk])
+        for c in cols:
+            d = d.withColumn(f"{c}_before", F.col(f"{c}_before") + F.col(f"_o_{c}")).drop(f"_o_{c}")
+    return d.drop(key, blk)
