@@ -258,11 +258,13 @@ def resample_signal(x: np.ndarray, src: int, dst: int, zeros: int = 16) -> np.nd
     return (padded[idx] * taps[phase]).sum(axis=1)
 
 
-def resample(df: DataFrame, rate: int = SAMPLE_RATE) -> DataFrame:
-    """Mono clips brought to ``rate``; clips already at the rate pass through unchanged."""
+def resample(df: DataFrame, rate: int = SAMPLE_RATE, key: str = "clip_id") -> DataFrame:
+    """Mono clips (key, sample_rate, samples) brought to ``rate``; clips already at the rate
+    pass through unchanged. Adds ``source_rate``."""
+    key_type = df.schema[key].dataType.simpleString()
+
     def run(batches):
         for b in batches:
-            ids = b.column("clip_id").to_pylist()
             srs = b.column("sample_rate").to_pylist()
             sm = b.column("samples")
             out = []
@@ -271,12 +273,11 @@ def resample(df: DataFrame, rate: int = SAMPLE_RATE) -> DataFrame:
                     out.append(None)
                     continue
                 x = sm[i].values.to_numpy(zero_copy_only=False)
-                y = x if srs[i] == rate else resample_signal(x, srs[i], rate).astype(np.float32)
+                y = x if srs[i] == rate else resample_signal(x, srs[i], rate)
                 out.append(np.asarray(y, dtype=np.float32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([rate] * b.num_rows, pa.int32()),
-                 pa.array([srs[i] for i in range(b.num_rows)], pa.int32()),
-                 pa.array([None if y is None else y for y in out], pa.list_(pa.float32()))],
-                names=["clip_id", "sample_rate", "source_rate", "samples"])
-    return df.select("clip_id", "sample_rate", "samples").mapInArrow(
-        run, "clip_id long, sample_rate int, source_rate int, samples array<float>")
+                [b.column(key), pa.array([rate] * b.num_rows, pa.int32()), pa.array(srs, pa.int32()),
+                 pa.array(out, pa.list_(pa.float32()))],
+                names=[key, "sample_rate", "source_rate", "samples"])
+    return df.select(key, "sample_rate", "samples").mapInArrow(
+        run, f"{key} {key_type}, sample_rate int, source_rate int, samples array<float>")
