@@ -160,3 +160,64 @@ def epoch_batches(spark: SparkSession, base_dir: str, size: int = 12, epochs: in
     rows = (training_rows(read_table(spark, base_dir, "rated_pairs"))
             .filter(F.col("bucket").isNotNull()).select("pair_id").distinct())
     return sp.epoch_batches(rows, size, epochs, tail, seed)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) by naive definitions
+# ---------------------------------------------------------------------------------------------
+
+_KEYED_U = "((('0x' || substr(md5({key}), 1, 8))::UBIGINT + 0.5) / 4294967296.0)"
+
+_MANIFEST_CTE = """
+m AS (
+  SELECT clip_id, task,
+    regexp_replace(regexp_replace(regexp_replace(file_name, '^\\s+|\\s+$', '', 'g'), '^/+', ''), '^\\s+|\\s+$', '', 'g')
+      AS file_name,
+    regexp_replace(label, '^\\s+|\\s+$', '', 'g') AS label,
+    CASE WHEN split IN ('train', 'test') THEN split
+         WHEN lower(regexp_replace(split, '^\\s+|\\s+$', '', 'g')) IN ('valid', 'validation', 'val') THEN 'valid' END
+      AS split,
+    fold, speaker, sample_rate, channels, duration_s
+  FROM (SELECT DISTINCT * FROM clip_manifest))
+"""
+
+# The cleaned task manifest.
+BUILD_TASK_MANIFEST_SQL = "WITH " + _MANIFEST_CTE + """
+SELECT clip_id, task, file_name, label, split, fold, speaker, sample_rate, channels, duration_s FROM m
+"""
+
+# Label indices in code-point order per single-label task.
+LABEL_VOCABULARY_SQL = "WITH " + _MANIFEST_CTE + """,
+r AS (SELECT clip_id, task, label FROM m WHERE task IN ('us8k', 'esc50', 'gtzan', 'cremad') AND label IS NOT NULL),
+v AS (SELECT task, label, (dense_rank() OVER (PARTITION BY task ORDER BY label COLLATE "C") - 1)::INTEGER AS label_index
+      FROM (SELECT DISTINCT task, label FROM r)),
+n AS (SELECT task, count(*)::INTEGER AS n_labels FROM v GROUP BY task)
+SELECT r.clip_id, r.task, r.label, v.label_index, n.n_labels FROM r JOIN v USING (task, label) JOIN n USING (task)
+"""
+
+# A tenth of each task's training clips to validation by keyed draw.
+HOLDOUT_VALID_SPLIT_SQL = "WITH " + _MANIFEST_CTE + """,
+t AS (SELECT clip_id, task, """ + _KEYED_U.format(key="'42:holdout:' || clip_id::VARCHAR") + """ AS u
+      FROM m WHERE split = 'train'),
+p AS (SELECT *, row_number() OVER (PARTITION BY task ORDER BY u, clip_id) AS pos,
+             count(*) OVER (PARTITION BY task) AS n FROM t)
+SELECT clip_id, task, CASE WHEN pos <= floor(n / 10) THEN 'valid' ELSE 'train' END AS split FROM p
+"""
+
+# Whole-speaker 70/15/15 split of cremad.
+GROUP_SPLIT_SPEAKERS_SQL = "WITH " + _MANIFEST_CTE + """,
+c AS (SELECT clip_id, speaker FROM m WHERE task = 'cremad' AND speaker IS NOT NULL),
+g AS (SELECT speaker, row_number() OVER (ORDER BY """ + _KEYED_U.format(key="'42:split:' || speaker") + """, speaker) AS pos,
+             count(*) OVER () AS n FROM (SELECT DISTINCT speaker FROM c))
+SELECT c.clip_id, c.speaker,
+  CASE WHEN pos <= floor(n * 70 / 100) THEN 'train'
+       WHEN pos <= floor(n * 70 / 100) + floor(n * 15 / 100) THEN 'valid' ELSE 'test' END AS split
+FROM c JOIN g USING (speaker)
+"""
+
+# The 10,000 clips with the smallest keyed draws.
+SAMPLE_CLIPS_SQL = "WITH " + _MANIFEST_CTE + """,
+u AS (SELECT clip_id, task, """ + _KEYED_U.format(key="'42:sample:' || clip_id::VARCHAR") + """ AS u FROM m)
+SELECT clip_id, task, rank::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY u, clip_id) AS rank FROM u) WHERE rank <= 10000
+"""

@@ -256,3 +256,24 @@ def pending_embeddings(spark: SparkSession, base_dir: str, config: str = "cfg-a9
     return spark.read.parquet(out_dir).select("clip_id", "task", "file_name")
 
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) by naive definitions
+# ---------------------------------------------------------------------------------------------
+
+_USABLE = ("{v} IS NOT NULL AND len({v}) = 32 AND list_bool_and(list_transform({v}, lambda x: NOT isnan(x) AND NOT isinf(x)))"
+           " AND list_bool_or(list_transform({v}, lambda x: x <> 0))")
+
+# Two encoder views of each clip: mean of 4 - 4 cos per task and overall.
+VIEW_CONSISTENCY_SQL = """
+WITH v AS (SELECT DISTINCT clip_id, config_id, embedding FROM clip_vectors),
+a AS (SELECT clip_id, embedding AS va FROM v WHERE config_id = 'cfg-1f0e77c2' AND """ + _USABLE.format(v="embedding") + """),
+b AS (SELECT clip_id, embedding AS vb FROM v WHERE config_id = 'cfg-a93d5b10' AND """ + _USABLE.format(v="embedding") + """),
+t AS (SELECT DISTINCT clip_id, task FROM clip_manifest),
+p AS (SELECT t.task, 4 - 4 * (list_dot_product(va::DOUBLE[], vb::DOUBLE[])
+        / (sqrt(list_dot_product(va::DOUBLE[], va::DOUBLE[])) * sqrt(list_dot_product(vb::DOUBLE[], vb::DOUBLE[])))) AS loss
+      FROM a JOIN b USING (clip_id) JOIN t USING (clip_id))
+SELECT task, count(*) AS n, avg(loss) AS loss FROM p GROUP BY task
+UNION ALL SELECT 'all', count(*), avg(loss) FROM p HAVING count(*) > 0
+"""

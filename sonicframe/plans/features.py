@@ -183,3 +183,34 @@ def log_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
     """513-bin log magnitude frames of every mono 16 kHz clip (null for other clips)."""
     return _spectra(spark, base_dir, "linear")
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) by naive definitions
+# ---------------------------------------------------------------------------------------------
+
+# Mean and population std of every finite cell, per task and overall.
+FEATURE_NORM_STATS_SQL = """
+WITH t AS (SELECT DISTINCT clip_id, task FROM clip_manifest),
+cells AS (SELECT s.clip_id, unnest(flatten(s.frames))::DOUBLE AS x FROM spectrograms s),
+f AS (SELECT clip_id, x FROM cells WHERE NOT isnan(x) AND NOT isinf(x))
+SELECT task, count(DISTINCT clip_id) AS n_clips, count(*) AS n_cells, avg(x) AS mean, stddev_pop(x) AS std
+FROM f JOIN t USING (clip_id) GROUP BY task
+UNION ALL
+SELECT 'all', count(DISTINCT clip_id), count(*), avg(x), stddev_pop(x) FROM f
+"""
+
+# Format violations of every waveform row.
+CHECK_AUDIO_SQL = """
+WITH v AS (
+  SELECT clip_id, list_sort(list_filter([
+    CASE WHEN sample_rate <> 16000 THEN 'rate' END,
+    CASE WHEN channels <> 1 THEN 'channels' END,
+    CASE WHEN decode_error IS NOT NULL THEN 'decode' END,
+    CASE WHEN samples IS NULL OR len(samples) = 0 THEN 'empty' END,
+    CASE WHEN samples IS NOT NULL AND len(samples) > 0 AND list_bool_and(list_transform(samples, lambda x: x = 0)) THEN 'silent' END,
+    CASE WHEN samples IS NOT NULL AND channels > 0 AND len(samples) % channels <> 0 THEN 'length' END], lambda x: x IS NOT NULL))
+    AS violations
+  FROM waveforms)
+SELECT clip_id, violations, len(violations) = 0 AS ok FROM v
+"""

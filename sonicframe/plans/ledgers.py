@@ -80,3 +80,74 @@ def seed_cache(spark: SparkSession, rows: DataFrame, cache_dir: str) -> DataFram
     """Create the cache table's first snapshot from existing rows (one row per key)."""
     cols = ["clip_id", "config_id", "embedding", "computed_at"]
     return store.upsert(spark, rows.select(*cols), cache_dir, ["clip_id", "config_id"], ["computed_at"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) by naive definitions
+# ---------------------------------------------------------------------------------------------
+
+# Checkpoint runs: literal containment, 'folder/stem' names, flattened reports.
+SELECT_CHECKPOINT_RUNS_SQL = """
+SELECT run_id, representation, task, score,
+  CASE WHEN len(string_split(weight_file, '/')) >= 2
+       THEN string_split(weight_file, '/')[-2] || '/' ELSE '' END
+    || regexp_replace(string_split(weight_file, '/')[-1], '\\.[^.]*$', '') AS weight,
+  regexp_replace(report, '\\r\\n|\\r|\\n', ' ', 'g') AS report, logged_at
+FROM score_ledger WHERE weight_file IS NOT NULL AND strpos(weight_file, '+ft') > 0
+"""
+
+# Run keys from SHA-256 of the settings text.
+CONFIG_RUN_IDS_SQL = """
+SELECT representation, task, coalesce(weight_file, '') AS weight_file,
+  substr(sha256(representation || '|' || task || '|' || coalesce(weight_file, '')), 1, 8) AS hash8,
+  representation || '_' || task || '_' || substr(sha256(representation || '|' || task || '|' || coalesce(weight_file, '')), 1, 8) AS run_key,
+  count(*) AS runs
+FROM score_ledger GROUP BY 1, 2, 3
+"""
+
+# Mean per run, then mean and population std of run means.
+SUMMARIZE_LEDGER_SCORES_SQL = """
+SELECT representation, task, count(*) AS runs, avg(m) AS mean, stddev_pop(m) AS std
+FROM (SELECT representation, task, run_id, avg(score) AS m FROM score_ledger
+      WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY 1, 2, 3)
+GROUP BY 1, 2
+"""
+
+# Leaderboard rows: task percentages, their average, and retrieval recalls outside it.
+LEADERBOARD_SQL = """
+WITH t AS (SELECT representation AS model, task AS metric, round(avg(score) * 100.0, 2) AS value
+           FROM score_ledger WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY 1, 2),
+a AS (SELECT model, 'avg' AS metric, round(avg(value), 2) AS value FROM t GROUP BY model),
+r AS (SELECT model, task, avg(a2t_r1) * 0.01 AS a2t_r1, avg(a2t_r5) * 0.01 AS a2t_r5, avg(a2t_r10) * 0.01 AS a2t_r10,
+             avg(t2a_r1) * 0.01 AS t2a_r1, avg(t2a_r5) * 0.01 AS t2a_r5, avg(t2a_r10) * 0.01 AS t2a_r10
+      FROM retrieval_ledger GROUP BY 1, 2),
+u AS (UNPIVOT r ON a2t_r1, a2t_r5, a2t_r10, t2a_r1, t2a_r5, t2a_r10 INTO NAME m VALUE value)
+SELECT * FROM t UNION ALL SELECT * FROM a
+UNION ALL SELECT model, task || '_' || m AS metric, value FROM u WHERE value IS NOT NULL
+"""
+
+# Latest log per (run, epoch, split, metric); ties to the larger value, NaN largest.
+CLEAN_TRAIN_HISTORY_SQL = """
+SELECT run_id, epoch, split, metric, value, logged_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, epoch, split, metric
+                               ORDER BY logged_at DESC, value DESC) AS rn FROM train_history)
+WHERE rn = 1
+"""
+
+# Best and stopping epochs from strict improvements with a patience of 10.
+BEST_EPOCHS_SQL = """
+WITH h AS (""" + CLEAN_TRAIN_HISTORY_SQL + """),
+c AS (SELECT run_id, epoch, value FROM h WHERE split = 'valid' AND metric = 'srcc' AND NOT isnan(value)),
+i AS (SELECT run_id, epoch, value,
+        value > coalesce(max(value) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1e308)
+        OR max(value) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL AS imp
+      FROM c),
+l AS (SELECT *, max(CASE WHEN imp THEN epoch END) OVER (PARTITION BY run_id ORDER BY epoch
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_imp FROM i),
+s AS (SELECT run_id, coalesce(min(CASE WHEN epoch - last_imp >= 10 THEN epoch END), max(epoch)) AS stop_epoch,
+             count(DISTINCT epoch) AS n_epochs FROM l GROUP BY run_id)
+SELECT s.run_id, arg_max(l.epoch, l.epoch)::INTEGER AS best_epoch, arg_max(l.value, l.epoch) AS best_srcc,
+       s.stop_epoch::INTEGER AS stop_epoch, s.n_epochs
+FROM s JOIN l ON l.run_id = s.run_id AND l.imp AND l.epoch <= s.stop_epoch
+GROUP BY s.run_id, s.stop_epoch, s.n_epochs
+"""

@@ -267,3 +267,81 @@ def export_run_predictions(spark: SparkSession, base_dir: str, run: str = DEFAUL
             .select("wav_file_name", unscale_score(scale_score("pred_score")).alias("pred_score")))
     rows.write.mode("overwrite").option("header", True).csv(out_dir)
     return rows
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the rank, training-row and loss jobs, by naive definitions
+# ---------------------------------------------------------------------------------------------
+
+# Average ranks by window functions over whole groups.
+RATING_AVERAGE_RANKS_SQL = """
+SELECT pair_id, split, average_score,
+  rank() OVER (PARTITION BY split ORDER BY average_score)
+    + (count(*) OVER (PARTITION BY split, average_score) - 1) / 2.0 AS rank_avg,
+  count(*) OVER (PARTITION BY split, average_score) AS n_tied
+FROM rated_pairs WHERE average_score IS NOT NULL AND NOT isnan(average_score)
+"""
+
+_TRAINING_ROWS_CTE = """
+t AS (
+  SELECT pair_id, wav_file_name, text, average_score,
+    CASE WHEN average_score IS NOT NULL AND NOT isnan(average_score) THEN (average_score - 5.0) / 5.0 END AS scaled_score,
+    CASE WHEN average_score IS NOT NULL AND NOT isnan(average_score) AND average_score > -1 AND average_score <= 10
+         THEN greatest(ceil(average_score) - 1, 0)::INTEGER END AS b
+  FROM rated_pairs WHERE split = 'train'),
+c AS (SELECT b, count(*) AS bucket_count FROM t WHERE b IS NOT NULL GROUP BY b),
+tr AS (
+  SELECT t.*, CASE WHEN t.b IS NOT NULL THEN t.b::VARCHAR || '-' || (t.b + 1)::VARCHAR END AS bucket,
+    c.bucket_count, CASE WHEN c.bucket_count IS NOT NULL THEN 0.01 / (1 - pow(0.99, c.bucket_count)) END AS cb_weight
+  FROM t LEFT JOIN c USING (b))
+"""
+
+# Training rows with right-closed buckets and class-balanced weights.
+RATING_TRAINING_ROWS_SQL = "WITH " + _TRAINING_ROWS_CTE + """
+SELECT pair_id, wav_file_name, average_score, scaled_score, bucket, bucket_count, cb_weight FROM tr
+"""
+
+_BATCH_ROWS_CTE = _TRAINING_ROWS_CTE + """,
+rows AS (
+  SELECT p.run_id, p.batch_id, (p.pred_score - 5.0) / 5.0 - (tr.average_score - 5.0) / 5.0 AS e, tr.cb_weight
+  FROM pair_predictions p JOIN tr
+    ON regexp_replace(p.wav_file_name, '^/+', '') = regexp_replace(tr.wav_file_name, '^/+', '') AND p.text = tr.text
+  WHERE tr.bucket IS NOT NULL AND p.pred_score IS NOT NULL AND NOT isnan(p.pred_score)),
+r AS (SELECT row_number() OVER () AS id, run_id, batch_id, e,
+        cb_weight / sum(cb_weight) OVER (PARTITION BY run_id, batch_id) AS w,
+        count(*) OVER (PARTITION BY run_id, batch_id) AS b FROM rows)
+"""
+
+# Clipped MSE per batch: plain mean, normalised-weight sum and the cancelled-weight form.
+CLIPPED_MSE_BY_BATCH_SQL = "WITH " + _BATCH_ROWS_CTE + """
+SELECT run_id, batch_id, count(*) AS b,
+  avg(CASE WHEN abs(e) > 0.25 THEN e * e ELSE 0 END) AS unweighted,
+  sum(w * CASE WHEN abs(e) > 0.25 THEN e * e ELSE 0 END) AS weighted,
+  avg(CASE WHEN abs(e) > 0.25 THEN e * e ELSE 0 END) / count(*) AS compat
+FROM r GROUP BY run_id, batch_id
+"""
+
+_MARGIN_CTE = _BATCH_ROWS_CTE + """,
+pairs AS (
+  SELECT a.run_id, a.batch_id, a.b,
+    sum(greatest(abs(a.e - o.e) - 0.1, 0)) AS su, sum(sqrt(a.w * o.w) * greatest(abs(a.e - o.e) - 0.1, 0)) AS sw
+  FROM r a JOIN r o ON a.run_id = o.run_id AND a.batch_id = o.batch_id AND a.id <> o.id
+  GROUP BY a.run_id, a.batch_id, a.b),
+margin AS (
+  SELECT g.run_id, g.batch_id, g.b, coalesce(pairs.su, 0) / (2.0 * g.b * g.b) AS unweighted,
+    coalesce(pairs.sw, 0) / (2.0 * g.b * g.b) AS weighted
+  FROM (SELECT DISTINCT run_id, batch_id, b FROM r) g LEFT JOIN pairs USING (run_id, batch_id))
+"""
+
+# Pairwise margin loss per batch over all ordered pairs of distinct rows.
+PAIRWISE_MARGIN_LOSS_BY_BATCH_SQL = "WITH " + _MARGIN_CTE + """
+SELECT run_id, batch_id, b, unweighted, weighted FROM margin
+"""
+
+# Combined objective per run: weighted clipped MSE + 0.5 weighted margin loss, mean over batches.
+COMBINED_RATING_LOSS_SQL = "WITH " + _MARGIN_CTE + """,
+mse AS (SELECT run_id, batch_id, sum(w * CASE WHEN abs(e) > 0.25 THEN e * e ELSE 0 END) AS l FROM r
+        GROUP BY run_id, batch_id)
+SELECT run_id, count(*) AS n_batches, sum(margin.b) AS n_rows, avg(mse.l + 0.5 * margin.weighted) AS loss
+FROM mse JOIN margin USING (run_id, batch_id) GROUP BY run_id
+"""

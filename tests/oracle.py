@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import glob
 import math
 import os
@@ -11,17 +13,27 @@ import numpy as np
 import pandas as pd
 
 
-def duck(base_dir: str, sql: str) -> pd.DataFrame:
+class DuckResult:
+    """Rows of a DuckDB query as Python values (None for null, float NaN for NaN)."""
+
+    def __init__(self, columns, rows):
+        self.columns = columns
+        self.rows = rows
+
+
+def duck(base_dir: str, sql: str) -> DuckResult:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(base_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return DuckResult(cols, cur.fetchall())
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
@@ -33,6 +45,11 @@ def _norm(v):
         return int(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").value if v.tzinfo else v.tz_localize("UTC").value
+    if isinstance(v, datetime.datetime):
+        ts = v if v.tzinfo else v.replace(tzinfo=datetime.timezone.utc)
+        return round(ts.timestamp() * 1_000_000)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if v is pd.NaT:
         return None
     return v
@@ -67,10 +84,19 @@ def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
-def assert_same(spark_df, duck_pdf: pd.DataFrame, tol: float = 1e-6, cols: list[str] | None = None):
+def _tuples(rows, names, cols):
+    idx = [names.index(c) for c in cols]
+    out = [tuple(_norm(r[i]) for i in idx) for r in rows]
+    return sorted(out, key=_sort_key)
+
+
+def assert_same(spark_df, expected, tol: float = 1e-6, cols: list[str] | None = None):
     cols = cols or list(spark_df.columns)
-    got = rows_of(spark_df.toPandas(), cols)
-    exp = rows_of(duck_pdf, cols)
+    got = _tuples([tuple(r) for r in spark_df.collect()], list(spark_df.columns), cols)
+    if isinstance(expected, DuckResult):
+        exp = _tuples(expected.rows, expected.columns, cols)
+    else:
+        exp = rows_of(expected, cols)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for i, (a, b) in enumerate(zip(got, exp)):
         assert all(_close(x, y, tol) for x, y in zip(a, b)), f"row {i}: {a} != {b}"
