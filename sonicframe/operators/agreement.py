@@ -93,7 +93,7 @@ def concordance(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> float | int:
 
 
 def _concordance_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    keys = pdf.iloc[:1][["g", "part", "k1", "k2"]].reset_index(drop=True)
+    keys = pdf.iloc[:1][["_gkey", "part", "k1", "k2"]].reset_index(drop=True)
     cd = concordance(pdf["a"].to_numpy(), pdf["b"].to_numpy(), pdf["w"].to_numpy())
     keys["cd"] = float(cd)
     return keys
@@ -110,30 +110,30 @@ def concordant_minus_discordant(cells: DataFrame, x: str, y: str, by: list[str],
     n_cells = cells.count()
     bounds = block_bounds(cells, [x, y], n_cells, max_per_block)
     gcol = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
-    c = cells.select(F.to_json(F.struct(gcol.alias("g"))).alias("g"),
+    c = cells.select(F.to_json(F.struct(gcol.alias("_gkey"))).alias("_gkey"),
                      F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
                      F.col("w").cast("long").alias("w"),
                      block_of(x, bounds[x]).alias("bx"), block_of(y, bounds[y]).alias("by"))
-    p1 = c.select("g", F.lit(1).alias("part"), F.col("bx").alias("k1"), F.col("by").alias("k2"),
+    p1 = c.select("_gkey", F.lit(1).alias("part"), F.col("bx").alias("k1"), F.col("by").alias("k2"),
                   F.col("x").alias("a"), F.col("y").alias("b"), "w")
-    p2 = (c.groupBy("g", "bx", "x", "by").agg(F.sum("w").alias("w"))
-          .select("g", F.lit(2).alias("part"), F.col("bx").alias("k1"), F.lit(0).alias("k2"),
+    p2 = (c.groupBy("_gkey", "bx", "x", "by").agg(F.sum("w").alias("w"))
+          .select("_gkey", F.lit(2).alias("part"), F.col("bx").alias("k1"), F.lit(0).alias("k2"),
                   F.col("x").alias("a"), F.col("by").cast("double").alias("b"), "w"))
-    p3 = (c.groupBy("g", "by", "bx", "y").agg(F.sum("w").alias("w"))
-          .select("g", F.lit(3).alias("part"), F.col("by").alias("k1"), F.lit(0).alias("k2"),
+    p3 = (c.groupBy("_gkey", "by", "bx", "y").agg(F.sum("w").alias("w"))
+          .select("_gkey", F.lit(3).alias("part"), F.col("by").alias("k1"), F.lit(0).alias("k2"),
                   F.col("bx").cast("double").alias("a"), F.col("y").alias("b"), "w"))
-    p4 = (c.groupBy("g", "bx", "by").agg(F.sum("w").alias("w"))
-          .select("g", F.lit(4).alias("part"), F.lit(0).alias("k1"), F.lit(0).alias("k2"),
+    p4 = (c.groupBy("_gkey", "bx", "by").agg(F.sum("w").alias("w"))
+          .select("_gkey", F.lit(4).alias("part"), F.lit(0).alias("k1"), F.lit(0).alias("k2"),
                   F.col("bx").cast("double").alias("a"), F.col("by").cast("double").alias("b"), "w"))
     parts = [p1] if not (bounds[x] or bounds[y]) else [p1, p2, p3, p4]
-    out_schema = "g string, part int, k1 int, k2 int, cd double"
-    counted = (union_all(parts).groupBy("g", "part", "k1", "k2")
+    out_schema = "_gkey string, part int, k1 int, k2 int, cd double"
+    counted = (union_all(parts).groupBy("_gkey", "part", "k1", "k2")
                .applyInPandas(_concordance_groups, schema=out_schema))
-    summed = counted.groupBy("g").agg(F.sum("cd").alias("cd"))
+    summed = counted.groupBy("_gkey").agg(F.sum("cd").alias("cd"))
     # Attach group columns back through the json key of the distinct groups.
     groups = cells.select(*by).distinct().withColumn(
-        "g", F.to_json(F.struct((F.struct(*[F.col(k) for k in by]) if by else F.lit(0)).alias("g"))))
-    return groups.join(summed, "g", "left").drop("g").withColumn("cd", F.coalesce("cd", F.lit(0.0)))
+        "_gkey", F.to_json(F.struct((F.struct(*[F.col(k) for k in by]) if by else F.lit(0)).alias("_gkey"))))
+    return groups.join(summed, "_gkey", "left").drop("_gkey").withColumn("cd", F.coalesce("cd", F.lit(0.0)))
 
 
 def _tie_pairs(cells: DataFrame, col: str, by: list[str]) -> DataFrame:
