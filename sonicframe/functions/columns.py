@@ -107,3 +107,29 @@ def class_balanced_weight(count_col, beta: float = 0.99) -> Column:
     """Effective-number class weight (1 - beta) / (1 - beta^n)."""
     n = _c(count_col)
     return F.lit(1.0 - beta) / (F.lit(1.0) - F.pow(F.lit(beta), n.cast("double")))
+
+
+def let(value, fn) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``fn`` as a bound variable.
+
+    Catalyst may inline a column computed by an earlier ``withColumn`` into every use, and a
+    use inside an array lambda runs once per element; binding the value as the lambda variable
+    of a one-element ``transform`` evaluates it once.
+    """
+    return F.get(F.transform(F.array(_c(value)), fn), 0)
+
+
+def log_sum_exp(values) -> Column:
+    """log(sum(exp(v))) of an array in one pass (running maximum, rescaled running sum).
+
+    A NaN element makes the result NaN.
+    """
+    neg_inf = F.lit(float("-inf"))
+
+    def step(acc, v):
+        v = v.cast("double")
+        m = F.greatest(acc["m"], v)
+        s = F.when(m == neg_inf, F.lit(0.0)).otherwise(acc["s"] * F.exp(acc["m"] - m) + F.exp(v - m))
+        return F.struct(m.alias("m"), s.alias("s"))
+    acc = F.aggregate(_c(values), F.struct(neg_inf.alias("m"), F.lit(0.0).alias("s")), step)
+    return let(acc, lambda p: F.log(p["s"]) + p["m"])

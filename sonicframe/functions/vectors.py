@@ -52,9 +52,9 @@ def l2_norm(a) -> Column:
 
 
 def unit(a) -> Column:
-    """Vector divided by its L2 norm (callers exclude zero vectors)."""
-    n = l2_norm(a)
-    return F.transform(_c(a), lambda x: x.cast("double") / n)
+    """Vector divided by its L2 norm (callers exclude zero vectors); the norm is computed once."""
+    from sonicframe.functions.columns import let
+    return let(l2_norm(a), lambda n: F.transform(_c(a), lambda x: x.cast("double") / n))
 
 
 def cosine(a, b) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonicframe.functions.columns import EPS32, keyed_uniform
+from sonicframe.functions.columns import EPS32, keyed_uniform, let
 from sonicframe.operators.ranking import ordered_position
 from sonicframe.operators.util import join_keys
 
@@ -74,9 +74,12 @@ def linear_fade(clips: DataFrame, gain: float = 1.0, seed="42") -> DataFrame:
         .withColumn("g1", F.lit(gain) * (F.lit(2.0) * draw(seed, "fade:1") - 1.0))
     n = F.size("frames")
 
-    def ramp(t):
-        return F.when(n == 1, F.col("g0")).otherwise(F.col("g0") + (F.col("g1") - F.col("g0")) * t / (n - 1))
-    faded = F.transform("frames", lambda fr, t: F.transform(fr, lambda x: (x.cast("double") + ramp(t)).cast("float")))
+    def fade(g):
+        def ramp(t):
+            return F.when(n == 1, g["g0"]).otherwise(g["g0"] + (g["g1"] - g["g0"]) * t / (n - 1))
+        return F.transform("frames", lambda fr, t: let(ramp(t), lambda r: F.transform(
+            fr, lambda x: (x.cast("double") + r).cast("float"))))
+    faded = let(F.struct("g0", "g1"), fade)
     return d.select("clip_id", "g0", "g1", faded.alias("frames"))
 
 
@@ -90,14 +93,16 @@ def mask_bands(clips: DataFrame, freq: int = 8, time: int = 8, seed="42", bands:
     d = d.withColumn("t_start", F.floor(draw(seed, "mask:ts") * (n - F.col("t_width") + 1)).cast("int"))
     zero = F.lit(0.0).cast("float")
 
-    def in_t(t):
-        return (t >= F.col("t_start")) & (t < F.col("t_start") + F.col("t_width"))
+    def mask(p):
+        def in_t(t):
+            return (t >= p["t_start"]) & (t < p["t_start"] + p["t_width"])
 
-    def in_f(j):
-        return (j >= F.col("f_start")) & (j < F.col("f_start") + F.col("f_width"))
+        def in_f(j):
+            return (j >= p["f_start"]) & (j < p["f_start"] + p["f_width"])
+        return F.transform("frames", lambda fr, t: F.transform(
+            fr, lambda x, j: F.when(in_t(t) | in_f(j), zero).otherwise(x)))
 
-    masked = F.transform("frames", lambda fr, t: F.transform(
-        fr, lambda x, j: F.when(in_t(t) | in_f(j), zero).otherwise(x)))
+    masked = let(F.struct("f_start", "f_width", "t_start", "t_width"), mask)
     return d.select("clip_id", "f_start", "f_width", "t_start", "t_width", masked.alias("frames"))
 
 
@@ -113,9 +118,9 @@ def noise_mix(clips: DataFrame, ratio: float = 0.3, seed="42") -> DataFrame:
     """log((1 - lam) e^x + e^z + eps) with z ~ N(0, lam) per cell and lam = ratio u."""
     d = clips.withColumn("lam", F.lit(ratio) * draw(seed, "noise:lam"))
     normal = _cell_normal(seed)
-    mixed = F.transform("frames", lambda fr, t: F.transform(fr, lambda x, j: F.log(
-        (F.lit(1.0) - F.col("lam")) * F.exp(x.cast("double")) + F.exp(F.col("lam") * normal(t, j))
-        + F.lit(EPS32)).cast("float")))
+    mixed = let(F.col("lam"), lambda lam: F.transform("frames", lambda fr, t: F.transform(fr, lambda x, j: F.log(
+        (F.lit(1.0) - lam) * F.exp(x.cast("double")) + F.exp(lam * normal(t, j))
+        + F.lit(EPS32)).cast("float"))))
     return d.select("clip_id", "lam", mixed.alias("frames"))
 
 

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonicframe.functions.columns import EPS32
+from sonicframe.functions.columns import EPS32, let
 from sonicframe.operators.ranking import ordered_position, sums_before
 from sonicframe.operators.util import join_keys
 
@@ -27,11 +27,19 @@ def finite_cells(frames: str = "frames"):
 
 
 def clip_moments(df: DataFrame, frames: str = "frames") -> DataFrame:
-    """Add per-clip (n, mean, m2) over finite cells: count, mean and sum of squared deviations."""
-    d = df.withColumn("_cells", finite_cells(frames)).withColumn("n", F.size("_cells").cast("long"))
-    d = d.withColumn("mean", F.when(F.col("n") > 0, F.aggregate("_cells", F.lit(0.0), lambda a, x: a + x) / F.col("n")))
-    d = d.withColumn("m2", F.aggregate("_cells", F.lit(0.0), lambda a, x: a + (x - F.col("mean")) * (x - F.col("mean"))))
-    return d.drop("_cells")
+    """Add per-clip (n, mean, m2) over finite cells: count, mean and sum of squared deviations.
+
+    The finite cells and the mean are bound once per row, so the cost is linear in the cells.
+    """
+    def moments(cells):
+        n = F.size(cells)
+        mean = F.when(n > 0, F.aggregate(cells, F.lit(0.0), lambda a, x: a + x) / n)
+        return let(mean, lambda m: F.struct(
+            n.cast("long").alias("n"), m.alias("mean"),
+            F.aggregate(cells, F.lit(0.0), lambda a, x: a + (x - m) * (x - m)).alias("m2")))
+    d = df.withColumn("_mom", let(finite_cells(frames), moments))
+    return d.select("*", F.col("_mom.n").alias("n"), F.col("_mom.mean").alias("mean"),
+                    F.col("_mom.m2").alias("m2")).drop("_mom")
 
 
 def pooled_stats(moments: DataFrame, by: list[str]) -> DataFrame:
@@ -62,24 +70,37 @@ def standardize_cells(df: DataFrame, mean: float, std: float, k: float = 1.0, fr
 
 def decibels(df: DataFrame, top_db: float = 80.0, frames: str = "frames") -> DataFrame:
     """Natural-log powers to dB with a floor ``top_db`` below each clip's peak, and a per-clip
-    min-max rescale of the floored dB to [-1, 1] (0 for a constant clip). NaN stays NaN."""
+    min-max rescale of the floored dB to [-1, 1] (0 for a constant clip). NaN stays NaN.
+
+    Each per-clip quantity (dB frames, peak, floored frames, bounds) is bound once as a lambda
+    variable, so every step is linear in the clip's cells.
+    """
     def db0(x):
         return F.lit(10.0) * F.log10(F.greatest(F.exp(x.cast("double")), F.lit(1e-10)))
-    d = df.withColumn("_db0", F.transform(F.col(frames), lambda fr: F.transform(fr, db0)))
-    non_nan = F.filter(F.flatten("_db0"), lambda x: ~F.isnan(x))
-    d = d.withColumn("_peak", F.array_max(non_nan))
-    d = d.withColumn("_db", F.transform("_db0", lambda fr: F.transform(
-        fr, lambda x: F.when(F.isnan(x), x).otherwise(F.greatest(x, F.col("_peak") - F.lit(top_db))))))
-    non_nan2 = F.filter(F.flatten("_db"), lambda x: ~F.isnan(x))
-    d = d.withColumn("_lo", F.array_min(non_nan2)).withColumn("_hi", F.array_max(non_nan2))
-    def mm(x):
-        return F.when(F.isnan(x), x).when(F.col("_hi") == F.col("_lo"), F.lit(0.0)).otherwise(
-            F.lit(2.0) * (x - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) - F.lit(1.0))
-    return d.select(
-        "*",
-        F.transform("_db", lambda fr: F.transform(fr, lambda x: x.cast("float"))).alias("db_frames"),
-        F.transform("_db", lambda fr: F.transform(fr, lambda x: mm(x).cast("float"))).alias("minmax_frames"),
-    ).drop("_db0", "_peak", "_db", "_lo", "_hi")
+
+    def non_nan(frs):
+        return F.filter(F.flatten(frs), lambda x: ~F.isnan(x))
+
+    def floored(d0):
+        return let(F.array_max(non_nan(d0)), lambda peak: F.transform(d0, lambda fr: F.transform(
+            fr, lambda x: F.when(F.isnan(x), x).otherwise(F.greatest(x, peak - F.lit(top_db))))))
+
+    def outputs(db):
+        def scaled(b):
+            def mm(x):
+                return F.when(F.isnan(x), x).when(b["hi"] == b["lo"], F.lit(0.0)).otherwise(
+                    F.lit(2.0) * (x - b["lo"]) / (b["hi"] - b["lo"]) - F.lit(1.0))
+            return F.struct(
+                F.transform(db, lambda fr: F.transform(fr, lambda x: x.cast("float"))).alias("db_frames"),
+                F.transform(db, lambda fr: F.transform(fr, lambda x: mm(x).cast("float"))).alias("minmax_frames"))
+        bounds = F.struct(F.array_min(non_nan(db)).alias("lo"), F.array_max(non_nan(db)).alias("hi"))
+        return let(bounds, scaled)
+
+    first = F.transform(F.col(frames), lambda fr: F.transform(fr, db0))
+    out = let(let(first, floored), outputs)
+    d = df.withColumn("_db", out)
+    return d.select("*", F.col("_db.db_frames").alias("db_frames"),
+                    F.col("_db.minmax_frames").alias("minmax_frames")).drop("_db")
 
 
 def running_stats(clips: DataFrame, by: list[str], order: str = "clip_id") -> DataFrame:

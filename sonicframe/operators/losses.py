@@ -57,12 +57,15 @@ def pairwise_margin_loss(df: DataFrame, e: str, w: str, by: list[str], margin: f
 
 
 def softmax_cross_entropy(logits: str, target: str):
-    """Soft-label cross-entropy of one row, averaged over classes: -sum(t log softmax(z)) / C."""
+    """Soft-label cross-entropy of one row, averaged over classes: -sum(t log softmax(z)) / C.
+
+    The log-normaliser is computed once per row and bound as a lambda variable, so the cost is
+    linear in the class count.
+    """
+    from sonicframe.functions.columns import let, log_sum_exp
     z = F.col(logits)
-    zmax = F.array_max(z)
-    lse = F.log(F.aggregate(z, F.lit(0.0), lambda acc, v: acc + F.exp(v - zmax))) + zmax
-    total = F.aggregate(F.zip_with(z, F.col(target), lambda v, t: -t * (v - lse)),
-                        F.lit(0.0), lambda acc, v: acc + v)
+    total = let(log_sum_exp(z), lambda lse: F.aggregate(
+        F.zip_with(z, F.col(target), lambda v, t: -t * (v - lse)), F.lit(0.0), lambda acc, v: acc + v))
     return total / F.size(z)
 
 

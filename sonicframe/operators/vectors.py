@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonicframe.functions.columns import let, log_sum_exp
 from sonicframe.functions.vectors import l2_norm
 
 
@@ -34,19 +35,22 @@ def vector_normalizations(df: DataFrame, vec: str = "embedding") -> DataFrame:
     """L2, softmax, log-softmax, sigmoid and tanh of a vector column.
 
     A NaN element makes the whole L2, softmax and log-softmax vector NaN and only that element
-    NaN in sigmoid and tanh; softmax subtracts the maximum before exponentiation.
+    NaN in sigmoid and tanh. The norm and the log-normaliser are computed once per row and
+    bound as lambda variables, so every output is linear in the vector length.
     """
     x = F.col(vec)
-    norm = l2_norm(x)
-    mx = F.array_max(F.transform(x, lambda v: v.cast("double")))
-    lse = F.log(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + F.exp(v.cast("double") - mx))) + mx
+    scalars = F.struct(l2_norm(x).alias("norm"), log_sum_exp(x).alias("lse"))
+    norms = let(scalars, lambda p: F.struct(
+        F.transform(x, lambda v: v.cast("double") / F.greatest(p["norm"], F.lit(1e-12))).alias("l2"),
+        F.transform(x, lambda v: F.exp(v.cast("double") - p["lse"])).alias("softmax"),
+        F.transform(x, lambda v: v.cast("double") - p["lse"]).alias("log_softmax")))
     return df.select(
         "*",
-        F.transform(x, lambda v: v.cast("double") / F.greatest(norm, F.lit(1e-12))).alias("l2"),
-        F.transform(x, lambda v: F.exp(v.cast("double") - lse)).alias("softmax"),
-        F.transform(x, lambda v: v.cast("double") - lse).alias("log_softmax"),
+        F.when(x.isNotNull(), norms).alias("_n"),
         F.transform(x, lambda v: F.lit(1.0) / (F.lit(1.0) + F.exp(-v.cast("double")))).alias("sigmoid"),
-        F.transform(x, lambda v: F.tanh(v.cast("double"))).alias("tanh"))
+        F.transform(x, lambda v: F.tanh(v.cast("double"))).alias("tanh"),
+    ).select("*", F.col("_n.l2").alias("l2"), F.col("_n.softmax").alias("softmax"),
+             F.col("_n.log_softmax").alias("log_softmax")).drop("_n")
 
 
 def rectangular(frames: str = "frames"):
