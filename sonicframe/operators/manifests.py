@@ -29,10 +29,14 @@ UNLABELLED_TASKS = ("rated", "audiocaps")
 def task_manifest(raw: DataFrame) -> DataFrame:
     """Normalise a raw clip list: one row per clip_id, clean paths, one split spelling.
 
-    Rows equal in clip_id are exact copies, so de-duplicating on the key collapses them
-    without hashing whole rows.
+    Rows equal in clip_id are exact copies, so whole-row ``distinct`` collapses them. Unlike a
+    key-only de-duplication (which turns every other column into a ``first`` aggregate), it
+    keeps the raw columns as grouping keys: filters a caller puts on task, split or label are
+    pushed below the shuffle to the scan, and the map-side hash aggregate drops copies early.
     """
-    return (raw.dropDuplicates(["clip_id"])
+    cols = ["clip_id", "task", "file_name", "label", "split", "fold", "speaker", "sample_rate", "channels",
+            "duration_s"]
+    return (raw.select(*cols).distinct()
             .select("clip_id", "task", clean_path("file_name").alias("file_name"),
                     strip_ws("label").alias("label"), clean_split("split").alias("split"),
                     "fold", "speaker", "sample_rate", "channels", "duration_s"))

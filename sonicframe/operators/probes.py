@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonicframe.operators import vectors as vo
+from sonicframe.operators.util import one_row
 
 # Regularisation strengths tried on the validation split.
 REG_GRID = (0.0, 0.001, 0.01, 0.1)
@@ -65,21 +66,31 @@ def accuracy_by(pred: DataFrame, by: list[str]) -> DataFrame:
 def nearest_mean_accuracy(train: DataFrame, test: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Baseline: assign each test vector to the nearest training class mean (Euclidean).
 
-    Class means are a small table (classes x dimensions) and are broadcast to the test rows.
+    The class means of a group (classes x dimensions, bounded by the class vocabulary) are
+    packed into one array per group; each test row scans that array, so no (row, class) pairs
+    are materialised. Without grouping columns the packed means enter as a scalar subquery.
     """
     by = list(by or [])
     keyed = train.select(*by, "label", "features_arr").withColumn(
         "_k", F.to_json(F.struct(*[F.col(c) for c in by], F.col("label"))))
     means = vo.elementwise_mean(keyed.select("_k", "features_arr"), "_k", "features_arr")
     names = keyed.select("_k", *by, F.col("label").alias("_cls")).distinct()
-    cm = means.join(names, "_k").select(*by, "_cls", F.col("features_arr").alias("_mu"))
-    d2 = F.aggregate(F.zip_with("features_arr", "_mu", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                     lambda acc, v: acc + v)
-    scored = test.select(*by, "clip_id", "label", "features_arr").join(F.broadcast(cm), by) if by else \
-        test.select("clip_id", "label", "features_arr").crossJoin(F.broadcast(cm))
-    best = scored.withColumn("_d", d2).groupBy(*by, "clip_id", "label").agg(
-        F.min(F.struct("_d", "_cls")).alias("_b"))
-    return best.groupBy(*by).agg(F.avg((F.col("_b._cls") == F.col("label")).cast("double")).alias("ncm_accuracy"))
+    packed = (means.join(names, "_k")
+              .groupBy(*by).agg(F.collect_list(F.struct("_cls", F.col("features_arr").alias("_mu"))).alias("_means")))
+    if by:
+        rows = test.select(*by, "label", "features_arr").join(packed, by)
+        means_col = F.col("_means")
+    else:
+        rows = test.select("label", "features_arr", one_row(packed)["_means"].alias("_means"))
+        means_col = F.col("_means")
+
+    def d2(mu):
+        return F.aggregate(F.zip_with("features_arr", mu, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
+                           lambda acc, v: acc + v)
+
+    nearest = F.array_min(F.transform(means_col, lambda m: F.struct(d2(m["_mu"]).alias("_d"), m["_cls"].alias("_cls"))))
+    return rows.groupBy(*by).agg(
+        F.avg((nearest["_cls"] == F.col("label")).cast("double")).alias("ncm_accuracy"))
 
 
 def fit_binary_probes(train: DataFrame, classes: list[int], reg: float = 0.0, threads: int = 8,
@@ -105,14 +116,19 @@ def fit_binary_probes(train: DataFrame, classes: list[int], reg: float = 0.0, th
 def binary_scores(models: dict[int, object], rows: DataFrame) -> DataFrame:
     """(clip_id, class_id, score, label): sigmoid(w . x + b) of every row under every class model.
 
-    The coefficients form a small table (classes x dimensions) that is broadcast to the rows,
-    so scoring is one narrow pass however many classes there are.
+    The coefficients (classes x dimensions, bounded by the class vocabulary) form one packed
+    row that enters as a scalar subquery; every row scores all classes in a single narrow pass
+    and emits one output row per class, the long form per-class ranking metrics read.
     """
     spark = rows.sparkSession
     coef = spark.createDataFrame(
-        [(int(c), [float(v) for v in m.coefficients.toArray()], float(m.intercept)) for c, m in models.items()],
-        "class_id int, _w array<double>, _b double")
-    z = F.aggregate(F.zip_with("features_arr", "_w", lambda a, b: a * b), F.col("_b"), lambda acc, v: acc + v)
-    scored = rows.select("clip_id", "labels", "features_arr").crossJoin(F.broadcast(coef))
-    return scored.select("clip_id", "class_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("score"),
-                         F.array_contains("labels", F.col("class_id")).cast("int").alias("label"))
+        [([(int(c), [float(v) for v in m.coefficients.toArray()], float(m.intercept)) for c, m in models.items()],)],
+        "_models array<struct<class_id:int, w:array<double>, b:double>>")
+
+    def score(m):
+        z = F.aggregate(F.zip_with("features_arr", m["w"], lambda a, b: a * b), m["b"], lambda acc, v: acc + v)
+        return F.struct(m["class_id"].alias("class_id"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("score"),
+                        F.array_contains("labels", m["class_id"]).cast("int").alias("label"))
+
+    return (rows.select("clip_id", "labels", "features_arr", one_row(coef)["_models"].alias("_models"))
+            .select("clip_id", F.inline(F.transform("_models", score))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sonicframe.functions.columns import draw_key, keyed_uniform
 from sonicframe.operators.ranking import ordered_position
-from sonicframe.operators.util import join_keys
+from sonicframe.operators.util import join_keys, one_row
 
 
 def _quota(n_col, fraction) -> F.Column:
@@ -44,10 +44,10 @@ def group_split(rows: DataFrame, group: str, seed=42, fractions=(0.70, 0.15)) ->
     f1, f2 = Fraction(str(fractions[0])), Fraction(str(fractions[1]))
     cut1 = (F.col("_g") * f1.numerator / f1.denominator).cast("long")
     cut2 = cut1 + (F.col("_g") * f2.numerator / f2.denominator).cast("long")
-    g = g.select(cut1.alias("_c1"), cut2.alias("_c2"))
-    assigned = groups.crossJoin(F.broadcast(g)).select(
-        group, F.when(F.col("_pos") <= F.col("_c1"), F.lit("train"))
-        .when(F.col("_pos") <= F.col("_c2"), F.lit("valid")).otherwise(F.lit("test")).alias("split"))
+    cuts = one_row(g.select(cut1.alias("_c1"), cut2.alias("_c2")))
+    assigned = groups.select(
+        group, F.when(F.col("_pos") <= cuts["_c1"], F.lit("train"))
+        .when(F.col("_pos") <= cuts["_c2"], F.lit("valid")).otherwise(F.lit("test")).alias("split"))
     return rows.join(assigned, group, "inner")
 
 
@@ -118,12 +118,15 @@ def balanced_batches(members: DataFrame, class_col: str, size: int, n_batches: i
     if n_classes == 0:
         return spark.createDataFrame([], f"position bigint, batch_id int, {class_col} int, {key} bigint")
     n_rounds = -(-total // n_classes)
-    rounds = spark.range(n_rounds).withColumnRenamed("id", "_r")
-    visits = rounds.crossJoin(F.broadcast(classes)).withColumn(
-        "_ru", keyed_uniform(F.concat(F.lit(f"{seed}:round:"), F.col("_r").cast("string"), F.lit(":"),
-                                      F.col(class_col).cast("string"))))
-    visits = visits.withColumn("_slot", F.row_number().over(
-        Window.partitionBy("_r").orderBy("_ru", class_col)) - 1)
+    # Each round's shuffled class order is sorted inside one row of the (bounded) class list,
+    # so the order needs no window over all visits.
+    packed = one_row(classes.agg(F.collect_list(F.struct(F.col(class_col).alias("c"), "_nc")).alias("_cls")))
+    order = F.array_sort(F.transform("_cls", lambda c: F.struct(
+        keyed_uniform(F.concat(F.lit(f"{seed}:round:"), F.col("_r").cast("string"), F.lit(":"),
+                               c["c"].cast("string"))).alias("_ru"), c["c"].alias("c"), c["_nc"].alias("_nc"))))
+    visits = (spark.range(n_rounds).select(F.col("id").alias("_r"), packed["_cls"].alias("_cls"))
+              .select("_r", F.posexplode(order).alias("_slot", "_v"))
+              .select("_r", "_slot", F.col("_v.c").alias(class_col), F.col("_v._nc").alias("_nc")))
     visits = (visits.withColumn("position", F.col("_r") * n_classes + F.col("_slot"))
               .filter(F.col("position") < total)
               .withColumn("_shuffle", (F.col("_r") / F.col("_nc")).cast("long"))
@@ -147,10 +150,8 @@ def epoch_batches(rows: DataFrame, size: int = 12, epochs: int = 3, tail: str =
     starts, and only the final partial batch is left out. position = batch_id * size + slot,
     with batch_id counted from 0 within the epoch.
     """
-    spark = rows.sparkSession
     n = rows.count()
-    ep = spark.range(epochs).select(F.col("id").cast("int").alias("epoch"))
-    d = rows.select(key).crossJoin(F.broadcast(ep))
+    d = rows.select(key, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
     d = d.withColumn("_u", keyed_uniform(F.concat(F.lit(f"{seed}:epoch"), F.col("epoch").cast("string"),
                                                   F.lit(":"), F.col(key).cast("string"))))
     d = ordered_position(d, ["epoch"], ["_u", key], "_u", "_p")

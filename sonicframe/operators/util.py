@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,15 @@ def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def one_row(df: DataFrame) -> Column:
+    """The single row of ``df`` (a global aggregate) as a struct column usable on any row.
+
+    Spark plans this as a scalar subquery: the aggregate runs once and its value is inlined
+    into the consuming projection, so attaching it costs neither a join nor a shuffle. Only
+    use it for results of bounded size (per-dimension statistics, per-class parameters).
+    Spark does not accept a subquery inside a higher-order function, so project it into a
+    column before array functions such as ``transform`` read it.
+    """
+    return df.select(F.struct(*[F.col(c) for c in df.columns])).scalar()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sonicframe.functions.columns import let, log_sum_exp
 from sonicframe.functions.vectors import l2_norm
+from sonicframe.operators.util import one_row
 
 
 def dimension_stats(fit: DataFrame, vec: str = "embedding") -> DataFrame:
@@ -24,11 +25,14 @@ def dimension_stats(fit: DataFrame, vec: str = "embedding") -> DataFrame:
 
 
 def standardize(df: DataFrame, stats: DataFrame, vec: str = "embedding", out: str = "embedding") -> DataFrame:
-    """(x - mean) / std per dimension; a dimension with zero std is only centred."""
-    j = df.crossJoin(F.broadcast(stats))
-    z = F.zip_with(F.zip_with(vec, "mean", lambda x, m: x.cast("double") - m), "std",
+    """(x - mean) / std per dimension; a dimension with zero std is only centred.
+
+    ``stats`` is the one-row result of :func:`dimension_stats`; it enters the projection as a
+    scalar subquery, so the rows are neither joined nor shuffled.
+    """
+    z = F.zip_with(F.zip_with(vec, "_st.mean", lambda x, m: x.cast("double") - m), "_st.std",
                    lambda c, s: F.when(s == 0, c).otherwise(c / s))
-    return j.withColumn(out, z).drop("mean", "std")
+    return df.withColumn("_st", one_row(stats)).withColumn(out, z).drop("_st")
 
 
 def vector_normalizations(df: DataFrame, vec: str = "embedding") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicframe.operators import augment as ag
+from sonicframe.operators.util import one_row
 from sonicframe.plans.corpus import manifest, matched_classes
 from sonicframe.session import ship_package
 from sonicframe.sources.tables import read_table
@@ -56,9 +57,10 @@ def mixup(spark: SparkSession, base_dir: str, task: str = "esc50", alpha: float
     ship_package(spark)
     vocab = read_table(spark, base_dir, "class_vocab")
     labelled = matched_classes(manifest(spark, base_dir), vocab, [task]).select("clip_id", "task", "class_id")
-    classes = vocab.filter(F.col("task") == task).agg(F.array_sort(F.collect_list("class_id")).alias("_classes"))
+    classes = one_row(vocab.filter(F.col("task") == task)
+                      .agg(F.array_sort(F.collect_list("class_id")).alias("_classes")))["_classes"]
     clips = ag.band_clips(_spectrograms(spark, base_dir), 16, finite=True).join(labelled, "clip_id")
-    rows = clips.crossJoin(F.broadcast(classes)).withColumn(
+    rows = clips.withColumn("_classes", classes).withColumn(
         "target", F.transform("_classes", lambda c: F.when(c == F.col("class_id"), 1.0).otherwise(0.0)))
     return ag.mixup(rows.select("clip_id", "frames", "target"), alpha, batch_size, str(seed))
 

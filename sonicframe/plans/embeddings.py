@@ -14,7 +14,7 @@ from sonicframe.operators.manifests import MULTI_LABEL_TASK, SINGLE_LABEL_TASKS,
 from sonicframe.operators.similarity import top_k_matches, true_pair_ranks
 from sonicframe.plans.corpus import manifest, matched_classes
 from sonicframe.session import scratch_path, ship_package
-from sonicframe.sources.tables import read_table
+from sonicframe.sources.tables import read_table, read_unique
 
 DEFAULT_CONFIG = "cfg-1f0e77c2"
 SECOND_CONFIG = "cfg-a93d5b10"
@@ -23,8 +23,8 @@ DIM = 32
 
 def clip_vectors(spark: SparkSession, base_dir: str, config: str = DEFAULT_CONFIG) -> DataFrame:
     """Distinct clip vectors of one encoder configuration."""
-    return (read_table(spark, base_dir, "clip_vectors").filter(F.col("config_id") == config)
-            .dropDuplicates(["clip_id", "config_id"]))
+    return (read_unique(spark, base_dir, "clip_vectors", ["clip_id", "config_id", "embedding"])
+            .filter(F.col("config_id") == config))
 
 
 def usable_clip_vectors(spark: SparkSession, base_dir: str, config: str = DEFAULT_CONFIG) -> DataFrame:
@@ -44,7 +44,7 @@ def standardize_vectors(spark: SparkSession, base_dir: str, task: str = "gtzan",
 
 def normalize_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """L2, softmax, log-softmax, sigmoid and tanh of every distinct clip vector."""
-    rows = read_table(spark, base_dir, "clip_vectors").dropDuplicates(["clip_id", "config_id"])
+    rows = read_unique(spark, base_dir, "clip_vectors", ["clip_id", "config_id", "embedding"])
     return vo.vector_normalizations(rows).select("clip_id", "config_id", "l2", "softmax", "log_softmax",
                                                  "sigmoid", "tanh")
 
@@ -150,8 +150,7 @@ def classification_losses(spark: SparkSession, base_dir: str, config: str = DEFA
 
 def condition_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each caption's embedding appended to every log-mel frame of its clip."""
-    caps = read_table(spark, base_dir, "caption_vectors").dropDuplicates(["caption_id"]).select(
-        "caption_id", "clip_id", "embedding")
+    caps = read_unique(spark, base_dir, "caption_vectors", ["caption_id", "clip_id", "embedding"])
     spec = read_table(spark, base_dir, "spectrograms").select("clip_id", "frames")
     j = caps.join(spec, "clip_id")
     return j.select("caption_id", "clip_id",
@@ -175,7 +174,7 @@ def view_consistency(spark: SparkSession, base_dir: str, config_a: str = DEFAULT
 def caption_top_matches(spark: SparkSession, base_dir: str, k: int = 10, config: str = DEFAULT_CONFIG) -> DataFrame:
     """The k clips with the highest cosine to every caption, exact, ties to the smaller clip id."""
     ship_package(spark)
-    caps = (read_table(spark, base_dir, "caption_vectors").dropDuplicates(["caption_id"])
+    caps = (read_unique(spark, base_dir, "caption_vectors", ["caption_id", "clip_id", "embedding"])
             .filter(usable_vector("embedding", DIM)))
     cands = usable_clip_vectors(spark, base_dir, config)
     top = top_k_matches(caps.select(F.col("caption_id").alias("qid"), F.col("embedding").alias("qvec")),
@@ -205,7 +204,7 @@ def cross_modal_retrieval(spark: SparkSession, base_dir: str, config: str = DEFA
     ship_package(spark)
     clips = (manifest(spark, base_dir).filter((F.col("task") == "audiocaps") & (F.col("split") == "test"))
              .select("clip_id").join(usable_clip_vectors(spark, base_dir, config), "clip_id"))
-    caps = (read_table(spark, base_dir, "caption_vectors").dropDuplicates(["caption_id"])
+    caps = (read_unique(spark, base_dir, "caption_vectors", ["caption_id", "clip_id", "embedding"])
             .filter(usable_vector("embedding", DIM))
             .join(clips.select("clip_id"), "clip_id", "left_semi")
             .select("caption_id", "clip_id", "embedding"))

@@ -18,7 +18,7 @@ from sonicframe.plans.corpus import manifest
 from sonicframe.plans.features import _wide_rows, mono_clips
 from sonicframe.plans.rating import training_rows
 from sonicframe.session import scratch_path, ship_package
-from sonicframe.sources.tables import read_table
+from sonicframe.sources.tables import read_table, read_unique
 
 DEFAULT_CONFIG = "cfg-1f0e77c2"
 TEXT_DIM = 32
@@ -29,8 +29,8 @@ def rated_clip_vectors(spark: SparkSession, base_dir: str, config: str = DEFAULT
     """(k_wav, audio) per rated clip file name: the clip's cached embedding as doubles."""
     files = (manifest(spark, base_dir).filter(F.col("task") == "rated")
              .select("clip_id", strip_ws(base_name("file_name")).alias("k_wav")))
-    vecs = (read_table(spark, base_dir, "clip_vectors").filter(F.col("config_id") == config)
-            .dropDuplicates(["clip_id", "config_id"]).filter(usable_vector("embedding", 32))
+    vecs = (read_unique(spark, base_dir, "clip_vectors", ["clip_id", "config_id", "embedding"])
+            .filter((F.col("config_id") == config) & usable_vector("embedding", 32))
             .select("clip_id", F.transform("embedding", lambda x: x.cast("double")).alias("audio")))
     return files.join(vecs, "clip_id").groupBy("k_wav").agg(F.min_by("audio", "clip_id").alias("audio"))
 
@@ -152,14 +152,14 @@ def embed_clips(spark: SparkSession, base_dir: str, encoder: en.EncoderFactory |
 def embed_captions(spark: SparkSession, base_dir: str, encoder: en.EncoderFactory | None = None) -> DataFrame:
     """One embedding per caption by a user text encoder (each distinct text encoded once)."""
     ship_package(spark)
-    caps = read_table(spark, base_dir, "clip_captions").dropDuplicates(["caption_id"]).select("caption_id", "caption")
+    caps = read_unique(spark, base_dir, "clip_captions", ["caption_id", "caption"])
     return en.embed_texts(caps, encoder or en.HashedWords(), "caption").select("caption_id", "embedding")
 
 
 def tokenize_captions(spark: SparkSession, base_dir: str, batch_size: int = 32,
                       max_length: int | None = 64) -> DataFrame:
     """Word-level token ids and attention masks of every caption, padded per batch."""
-    caps = read_table(spark, base_dir, "clip_captions").dropDuplicates(["caption_id"]).select("caption_id", "caption")
+    caps = read_unique(spark, base_dir, "clip_captions", ["caption_id", "caption"])
     vocab = en.word_vocabulary(caps, "caption")
     return en.tokenize(caps, vocab, "caption_id", "caption", batch_size, max_length)
 

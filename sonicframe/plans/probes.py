@@ -17,7 +17,7 @@ from sonicframe.operators.reports import run_keys
 from sonicframe.plans.corpus import manifest, matched_classes
 from sonicframe.session import scratch_path, ship_package
 from sonicframe.sources import store
-from sonicframe.sources.tables import read_table
+from sonicframe.sources.tables import read_table, read_unique
 
 DEFAULT_CONFIG = "cfg-1f0e77c2"
 DIM = 32
@@ -38,8 +38,8 @@ def labelled_clips(spark: SparkSession, base_dir: str, task: str, config: str) -
     rows = matched_classes(m, vocab, [task]).drop("label")
     idx = (vocab.filter(F.col("task") == task).select("class_id")
            .withColumn("label", F.dense_rank().over(Window.orderBy("class_id")) - 1))
-    vecs = (read_table(spark, base_dir, "clip_vectors").filter(F.col("config_id") == config)
-            .dropDuplicates(["clip_id", "config_id"]).filter(usable_vector("embedding", DIM))
+    vecs = (read_unique(spark, base_dir, "clip_vectors", ["clip_id", "config_id", "embedding"])
+            .filter((F.col("config_id") == config) & usable_vector("embedding", DIM))
             .select("clip_id", F.transform("embedding", lambda x: x.cast("double")).alias("embedding")))
     return (rows.join(F.broadcast(idx), "class_id").join(vecs, "clip_id")
             .select("clip_id", "split", "fold", "class_id", F.col("label").cast("double").alias("label"),
@@ -124,8 +124,8 @@ def multilabel_clips(spark: SparkSession, base_dir: str, task: str, config: str)
     codes = (m.filter(F.col("label").isNotNull()).select("clip_id", F.explode(label_codes()).alias("_code"))
              .join(F.broadcast(vocab), "_code")
              .groupBy("clip_id").agg(F.array_sort(F.collect_set("class_id")).alias("labels")))
-    vecs = (read_table(spark, base_dir, "clip_vectors").filter(F.col("config_id") == config)
-            .dropDuplicates(["clip_id", "config_id"]).filter(usable_vector("embedding", DIM))
+    vecs = (read_unique(spark, base_dir, "clip_vectors", ["clip_id", "config_id", "embedding"])
+            .filter((F.col("config_id") == config) & usable_vector("embedding", DIM))
             .select("clip_id", F.transform("embedding", lambda x: x.cast("double")).alias("embedding")))
     return (m.select("clip_id", "split").join(vecs, "clip_id").join(codes, "clip_id", "left")
             .withColumn("labels", F.coalesce("labels", F.array().cast("array<int>"))))

@@ -121,3 +121,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
+
+
+# Key columns under which rows of a table are exact copies of one another.
+COPY_KEYS: dict[str, list[str]] = {
+    "clip_manifest": ["clip_id"],
+    "rated_pairs": ["pair_id"],
+    "pair_predictions": ["pred_id"],
+    "clip_captions": ["caption_id"],
+    "clip_vectors": ["clip_id", "config_id"],
+    "caption_vectors": ["caption_id"],
+}
+
+
+def read_unique(spark: SparkSession, base_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """``columns`` of a table with repeated copies removed.
+
+    Rows that share their key (``COPY_KEYS``) are exact copies, so a whole-row ``distinct`` over
+    selected columns that include the key equals de-duplicating on the key. Selecting first
+    prunes the scan to those columns; grouping on them (rather than taking ``first`` of every
+    other column) keeps filters placed afterwards pushable below the shuffle into the Parquet
+    reader, and the partial hash aggregate drops copies before they are shuffled.
+    """
+    missing = [k for k in COPY_KEYS[name] if k not in columns]
+    if missing:
+        raise ValueError(f"{name}: de-duplication needs the key columns {missing}")
+    return read_table(spark, base_dir, name).select(*columns).distinct()
