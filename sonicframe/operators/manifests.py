@@ -219,13 +219,15 @@ def sample_weights(m: DataFrame) -> DataFrame:
     """Sampling weight of each multi-label training clip from inverse class frequencies.
 
     class weight = 1000 / (count + 0.01); clip weight = (sum of its class weights)^(1/1.5).
-    Class counts are a small table (one row per code) and are broadcast back.
+    Class counts have one row per code found in the data, which nothing bounds, so the join
+    carries no broadcast hint: adaptive execution broadcasts the counts when their measured
+    size is small and otherwise keeps a shuffle join, splitting a code that holds many rows.
     """
     rows = (m.filter((F.col("task") == MULTI_LABEL_TASK) & (F.col("split") == "train")
                      & F.col("label").isNotNull())
             .select("clip_id", "file_name", F.explode(label_codes()).alias("code")))
     counts = rows.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
-    weighted = rows.join(F.broadcast(counts), "code").withColumn("cw", F.lit(1000.0) / (F.col("n") + F.lit(0.01)))
+    weighted = rows.join(counts, "code").withColumn("cw", F.lit(1000.0) / (F.col("n") + F.lit(0.01)))
     return weighted.groupBy("clip_id", "file_name").agg(
         F.pow(F.sum("cw"), F.lit(1.0 / 1.5)).alias("weight"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicframe.functions.columns import is_valid_number, strip_slash
+from sonicframe.functions.columns import clean_split, is_valid_number, strip_slash
 from sonicframe.operators.agreement import agreement_from_cells, agreement_report
 from sonicframe.session import checkpoint_root, ship_package
 from sonicframe.sources.tables import read_table
@@ -23,12 +23,16 @@ def _checkpointed(spark: SparkSession):
     return lambda df: df.checkpoint(eager=True)
 
 
-def prediction_cells(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    """Weighted (run_id, x = pred_score, y = average_score, w) cells of matched valid pairs.
+def prediction_cells(spark: SparkSession, base_dir: str, run: str | None = None,
+                     by_split: bool = False) -> DataFrame:
+    """Weighted (run_id, x = pred_score, y = average_score, w) cells of matched valid pairs,
+    with the cleaned rated split after run_id when ``by_split``.
 
     Each side is reduced to (pair identity, score, count) before the join, so a pair repeated
     thousands of times on both sides costs one joined row, not the product of its repeats.
     """
+    split = [clean_split("split").alias("split")] if by_split else []
+    split_key = ["split"] if by_split else []
     pred = read_table(spark, base_dir, "pair_predictions").select(
         "run_id", strip_slash("wav_file_name").alias("k_wav"), F.col("text").alias("k_text"),
         F.col("pred_score").alias("x"))
@@ -38,11 +42,11 @@ def prediction_cells(spark: SparkSession, base_dir: str, run: str | None = None)
             .groupBy("run_id", "k_wav", "k_text", "x").agg(F.count(F.lit(1)).alias("w1")))
     truth = (read_table(spark, base_dir, "rated_pairs")
              .select(strip_slash("wav_file_name").alias("k_wav"), F.col("text").alias("k_text"),
-                     F.col("average_score").alias("y"))
+                     F.col("average_score").alias("y"), *split)
              .filter(is_valid_number("y"))
-             .groupBy("k_wav", "k_text", "y").agg(F.count(F.lit(1)).alias("w2")))
+             .groupBy("k_wav", "k_text", *split_key, "y").agg(F.count(F.lit(1)).alias("w2")))
     joined = pred.join(truth, ["k_wav", "k_text"], "inner")
-    return joined.groupBy("run_id", "x", "y").agg(F.sum(F.col("w1") * F.col("w2")).alias("w"))
+    return joined.groupBy("run_id", *split_key, "x", "y").agg(F.sum(F.col("w1") * F.col("w2")).alias("w"))
 
 
 def rating_agreement_report(spark: SparkSession, base_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
@@ -70,6 +74,20 @@ def rating_agreement_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
+def rating_agreement_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The agreement metrics of every run within each rated split.
+
+    Models are selected on validation rows, so a run's validation agreement is read next to its
+    train and test agreement. Splits are cleaned to train, valid and test; a missing or unknown
+    split is its own group (split null). Ranks, means and pair counts stay inside each
+    (run, split); a group with fewer than two valid pairs gets null metrics.
+    """
+    ship_package(spark)
+    cells = prediction_cells(spark, base_dir, by_split=True)
+    return agreement_from_cells(cells, ["run_id", "split"], materialize=_checkpointed(spark)).select(
+        "run_id", "split", "srcc", "lcc", "ktau", "mse", "n")
+
+
 _MATCHED_SQL = """
 WITH p AS (
   SELECT run_id, regexp_replace(wav_file_name, '^/+', '') AS k, text, pred_score AS x
@@ -124,6 +142,57 @@ FROM (SELECT DISTINCT run_id FROM pair_predictions) r LEFT JOIN metrics USING (r
 """
 
 
+# Naive reference definitions of the agreement metrics for every run within each cleaned split.
+RATING_AGREEMENT_BY_SPLIT_SQL = """
+WITH p AS (
+  SELECT run_id, regexp_replace(wav_file_name, '^/+', '') AS k, text, pred_score AS x
+  FROM pair_predictions),
+t AS (
+  SELECT regexp_replace(wav_file_name, '^/+', '') AS k, text, average_score AS y,
+         CASE WHEN split IN ('train', 'test') THEN split
+              WHEN lower(trim(split)) IN ('valid', 'validation', 'val') THEN 'valid' END AS split
+  FROM rated_pairs),
+m AS (
+  SELECT run_id, split, x, y FROM p JOIN t ON p.k = t.k AND p.text = t.text
+  WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y)),
+i AS (SELECT row_number() OVER () AS id, run_id, split, x, y FROM m),
+ranks AS (
+  SELECT run_id, split, x, y,
+         rank() OVER (PARTITION BY run_id, split ORDER BY x)
+           + (count(*) OVER (PARTITION BY run_id, split, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY run_id, split ORDER BY y)
+           + (count(*) OVER (PARTITION BY run_id, split, y) - 1) / 2.0 AS ry
+  FROM m),
+corr AS (
+  SELECT run_id, split, count(*) AS n,
+    CASE WHEN stddev_pop(rx) = 0 OR stddev_pop(ry) = 0 THEN 0.0
+         ELSE covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) END AS srcc,
+    CASE WHEN stddev_pop(x) = 0 OR stddev_pop(y) = 0 THEN 0.0
+         ELSE covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS lcc,
+    avg((x - y) * (x - y)) AS mse
+  FROM ranks GROUP BY run_id, split),
+cd AS (
+  SELECT a.run_id, a.split, sum(sign(a.x - b.x) * sign(a.y - b.y)) AS cd
+  FROM i a JOIN i b ON a.run_id = b.run_id AND a.split IS NOT DISTINCT FROM b.split AND a.id < b.id
+  GROUP BY a.run_id, a.split),
+tx AS (SELECT run_id, split, sum(c * (c - 1) / 2) AS t
+       FROM (SELECT run_id, split, count(*) AS c FROM m GROUP BY run_id, split, x) GROUP BY run_id, split),
+ty AS (SELECT run_id, split, sum(c * (c - 1) / 2) AS t
+       FROM (SELECT run_id, split, count(*) AS c FROM m GROUP BY run_id, split, y) GROUP BY run_id, split)
+SELECT corr.run_id, corr.split,
+  CASE WHEN n >= 2 THEN srcc END AS srcc, CASE WHEN n >= 2 THEN lcc END AS lcc,
+  CASE WHEN n >= 2 THEN
+    CASE WHEN (n * (n - 1) / 2.0 - tx.t) = 0 OR (n * (n - 1) / 2.0 - ty.t) = 0 THEN 0.0
+         ELSE coalesce(cd.cd, 0) / sqrt((n * (n - 1) / 2.0 - tx.t) * (n * (n - 1) / 2.0 - ty.t)) END
+  END AS ktau,
+  CASE WHEN n >= 2 THEN mse END AS mse, CAST(n AS BIGINT) AS n
+FROM corr
+JOIN tx ON corr.run_id = tx.run_id AND corr.split IS NOT DISTINCT FROM tx.split
+JOIN ty ON corr.run_id = ty.run_id AND corr.split IS NOT DISTINCT FROM ty.split
+LEFT JOIN cd ON corr.run_id = cd.run_id AND corr.split IS NOT DISTINCT FROM cd.split
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Ranks, training rows and per-batch losses
 # ---------------------------------------------------------------------------------------------
