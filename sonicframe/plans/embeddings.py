@@ -185,21 +185,22 @@ def caption_top_matches(spark: SparkSession, base_dir: str, k: int = 10, config:
         (F.col("cid") == F.col("own_clip")).alias("own"))
 
 
-def _retrieval_summary(ranks: DataFrame, direction: str, map_col: str) -> DataFrame:
+def _retrieval_summary(ranks: DataFrame, direction: str, map_col: str, by: list[str] | None = None) -> DataFrame:
+    by = list(by or [])
     r = F.col("rank")
-    return ranks.agg(
+    return ranks.groupBy(*by).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_queries"),
         *[(F.avg((r <= k).cast("double")) * 100.0).alias(f"r{k}") for k in (1, 5, 10, 50)],
         F.median(r.cast("double")).alias("medr"), F.avg(r.cast("double")).alias("meanr"),
         F.avg(map_col).alias("map10")).select(F.lit(direction).alias("direction"), "*")
 
 
-def cross_modal_retrieval(spark: SparkSession, base_dir: str, config: str = DEFAULT_CONFIG,
-                          ledger_dir: str | None = None, model: str = "cached-embeddings") -> DataFrame:
-    """Audio-to-text and text-to-audio retrieval metrics on the captioned test clips.
+def _retrieval_ranks(spark: SparkSession, base_dir: str, config: str) -> tuple[DataFrame, DataFrame]:
+    """Per-query ranks of the captioned test clips in both directions.
 
-    Ranks are exact: 1 plus the candidates scoring strictly higher plus tied candidates with a
-    smaller id. One row per direction is also appended to the retrieval ledger.
+    Audio to text: (qid = clip_id, rank of its best caption, ap10, n_captions); text to audio:
+    (qid = caption_id, rank of its clip, ap10, n_captions of that clip). n_captions counts the
+    clip's captions that take part in the search.
     """
     ship_package(spark)
     clips = (manifest(spark, base_dir).filter((F.col("task") == "audiocaps") & (F.col("split") == "test"))
@@ -208,7 +209,7 @@ def cross_modal_retrieval(spark: SparkSession, base_dir: str, config: str = DEFA
             .filter(usable_vector("embedding", DIM))
             .join(clips.select("clip_id"), "clip_id", "left_semi")
             .select("caption_id", "clip_id", "embedding"))
-    # Audio to text: each clip ranks all captions; its own captions are the true pairs.
+    # Audio to text: each clip ranks all captions; its own (a handful of) captions are the true pairs.
     own = caps.groupBy("clip_id").agg(
         F.collect_list(F.struct("caption_id", "embedding")).alias("_own"))
     a2t_q = clips.join(own, "clip_id").select(
@@ -219,15 +220,39 @@ def cross_modal_retrieval(spark: SparkSession, base_dir: str, config: str = DEFA
     from pyspark.sql import Window
     w = Window.partitionBy("qid").orderBy("rank")
     a2t = a2t.withColumn("_hits", F.row_number().over(w))
-    a2t_q_rows = a2t.groupBy("qid").agg(
+    a2t_rows = a2t.groupBy("qid").agg(
         F.min("rank").alias("rank"),
-        (F.sum(F.when(F.col("rank") <= 10, F.col("_hits") / F.col("rank")).otherwise(0.0)) / F.count(F.lit(1))).alias("ap10"))
+        (F.sum(F.when(F.col("rank") <= 10, F.col("_hits") / F.col("rank")).otherwise(0.0)) / F.count(F.lit(1))).alias("ap10"),
+        F.count(F.lit(1)).cast("int").alias("n_captions"))
     # Text to audio: each caption ranks all clips; its clip is the true pair.
+    n_caps = a2t_rows.select(F.col("qid").alias("clip_id"), "n_captions")
     t2a_q = caps.join(clips.select("clip_id", F.col("embedding").alias("_cv")), "clip_id").select(
         F.col("caption_id").alias("qid"), F.col("embedding").alias("qvec"),
         F.array(F.col("clip_id")).alias("true_ids"), F.array(F.col("_cv")).alias("true_vecs"))
     t2a = true_pair_ranks(t2a_q, clips.select(F.col("clip_id").alias("cid"), F.col("embedding").alias("cvec")))
-    t2a = t2a.withColumn("ap10", F.when(F.col("rank") <= 10, 1.0 / F.col("rank")).otherwise(0.0))
+    t2a = (t2a.withColumn("ap10", F.when(F.col("rank") <= 10, 1.0 / F.col("rank")).otherwise(0.0))
+           .join(n_caps, t2a["tid"] == n_caps["clip_id"]).drop("clip_id"))
+    return a2t_rows, t2a
+
+
+def retrieval_by_caption_count(spark: SparkSession, base_dir: str, config: str = DEFAULT_CONFIG) -> DataFrame:
+    """The retrieval metrics of :func:`cross_modal_retrieval` per direction and per number of
+    captions a clip has (a text-to-audio query counts its clip's captions), showing how uneven
+    caption counts move the audio-to-text scores, which credit the best of a clip's captions."""
+    a2t, t2a = _retrieval_ranks(spark, base_dir, config)
+    return (_retrieval_summary(a2t, "a2t", "ap10", ["n_captions"])
+            .unionByName(_retrieval_summary(t2a, "t2a", "ap10", ["n_captions"]))
+            .select("direction", "n_captions", "n_queries", "r1", "r5", "r10", "r50", "medr", "meanr", "map10"))
+
+
+def cross_modal_retrieval(spark: SparkSession, base_dir: str, config: str = DEFAULT_CONFIG,
+                          ledger_dir: str | None = None, model: str = "cached-embeddings") -> DataFrame:
+    """Audio-to-text and text-to-audio retrieval metrics on the captioned test clips.
+
+    Ranks are exact: 1 plus the candidates scoring strictly higher plus tied candidates with a
+    smaller id. One row per direction is also appended to the retrieval ledger.
+    """
+    a2t_q_rows, t2a = _retrieval_ranks(spark, base_dir, config)
     out = _retrieval_summary(a2t_q_rows, "a2t", "ap10").unionByName(_retrieval_summary(t2a, "t2a", "ap10"))
     out = out.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else out.cache()
     ledger_dir = ledger_dir or scratch_path(spark, "retrieval-ledger")
