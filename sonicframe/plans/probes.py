@@ -4,6 +4,7 @@ probes, with embeddings cached per configuration and split and scores appended t
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,13 +32,19 @@ def cache_embeddings(spark: SparkSession, rows: DataFrame, cache_dir: str, confi
     return spark.read.parquet(cache_dir).filter(F.col("config_id") == config).drop("config_id")
 
 
+def class_index(vocab: DataFrame, task: str) -> DataFrame:
+    """(class_id, label): the task's classes numbered from 0 in class id order. One task's
+    vocabulary is small, so the single-partition numbering is cheap."""
+    return (vocab.filter(F.col("task") == task).select("class_id")
+            .withColumn("label", F.dense_rank().over(Window.orderBy("class_id")) - 1))
+
+
 def labelled_clips(spark: SparkSession, base_dir: str, task: str, config: str) -> DataFrame:
     """(clip_id, split, fold, label index, embedding) of a single-label task's usable clips."""
     m = manifest(spark, base_dir)
     vocab = read_table(spark, base_dir, "class_vocab")
     rows = matched_classes(m, vocab, [task]).drop("label")
-    idx = (vocab.filter(F.col("task") == task).select("class_id")
-           .withColumn("label", F.dense_rank().over(Window.orderBy("class_id")) - 1))
+    idx = class_index(vocab, task)
     vecs = (read_unique(spark, base_dir, "clip_vectors", ["clip_id", "config_id", "embedding"])
             .filter((F.col("config_id") == config) & usable_vector("embedding", DIM))
             .select("clip_id", F.transform("embedding", lambda x: x.cast("double")).alias("embedding")))
@@ -83,21 +90,66 @@ def linear_probe_eval(spark: SparkSession, base_dir: str, task: str = "gtzan", c
     return out.select("split", "n", "accuracy")
 
 
+def _fold_rows(spark: SparkSession, base_dir: str, task: str, config: str):
+    """Cached labelled clips of a fold task, its (at most ten) fold numbers and class count."""
+    rows = labelled_clips(spark, base_dir, task, config).filter(F.col("fold").isNotNull()).cache()
+    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    n_classes = read_table(spark, base_dir, "class_vocab").filter(F.col("task") == task).count()
+    return rows, folds, n_classes
+
+
+def _held_out_predictions(rows: DataFrame, fold: int, n_classes: int, seed: int) -> DataFrame:
+    """Predictions on ``fold`` of a probe fitted on the other folds, each standardised by the
+    training folds' statistics."""
+    train = rows.filter(F.col("fold") != fold)
+    test = rows.filter(F.col("fold") == fold)
+    feats = pb.standardized(train.unionByName(test), train)
+    model = pb.fit_linear(feats.filter(F.col("fold") != fold), n_classes, seed=seed)
+    return pb.predict(model, feats.filter(F.col("fold") == fold))
+
+
+def probe_confusion_by_fold(spark: SparkSession, base_dir: str, task: str = "us8k", config: str = DEFAULT_CONFIG,
+                            repeats: int = 1, first_seed: int = 42) -> DataFrame:
+    """Confusion counts of the leave-one-fold-out probe, kept for every fold and repeat.
+
+    Rows (fold, repeat, class_id, predicted_class_id, n): how many test clips of a class the
+    probe trained on the other folds assigned to each class. The fits are those of
+    :func:`cross_validate_probe` (same seeds); the counts of all folds are computed in one job.
+    """
+    rows, folds, n_classes = _fold_rows(spark, base_dir, task, config)
+    classes = class_index(read_table(spark, base_dir, "class_vocab"), task)
+
+    def one(job):
+        fold, rep = job
+        pred = _held_out_predictions(rows, fold, n_classes, first_seed + rep)
+        return (pred.groupBy("class_id", "prediction").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+                .select(F.lit(fold).cast("int").alias("fold"), F.lit(rep + 1).cast("int").alias("repeat"), "*"))
+
+    jobs = [(f, r) for r in range(repeats) for f in folds]
+    if not jobs:
+        rows.unpersist()
+        return spark.createDataFrame([], "fold int, repeat int, class_id int, predicted_class_id int, n bigint")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        parts = list(pool.map(one, jobs))
+    counts = reduce(DataFrame.unionByName, parts)
+    predicted = classes.select(F.col("label").cast("int").alias("prediction"),
+                               F.col("class_id").alias("predicted_class_id"))
+    out = (counts.join(F.broadcast(predicted), "prediction", "left")
+           .select("fold", "repeat", "class_id", "predicted_class_id", "n")).checkpoint(eager=True)
+    rows.unpersist()
+    return out
+
+
 def cross_validate_probe(spark: SparkSession, base_dir: str, task: str = "us8k", config: str = DEFAULT_CONFIG,
                          repeats: int = 3, first_seed: int = 42) -> DataFrame:
     """Leave-one-fold-out accuracy per (fold, repeat), per-repeat fold means, and their mean
     and population std over repeats."""
-    rows = labelled_clips(spark, base_dir, task, config).filter(F.col("fold").isNotNull()).cache()
-    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-    n_classes = read_table(spark, base_dir, "class_vocab").filter(F.col("task") == task).count()
+    rows, folds, n_classes = _fold_rows(spark, base_dir, task, config)
 
     def one(job):
         fold, rep = job
-        train = rows.filter(F.col("fold") != fold)
-        test = rows.filter(F.col("fold") == fold)
-        feats = pb.standardized(train.unionByName(test), train)
-        model = pb.fit_linear(feats.filter(F.col("fold") != fold), n_classes, seed=first_seed + rep)
-        acc = pb.accuracy_by(pb.predict(model, feats.filter(F.col("fold") == fold)), []).first()
+        pred = _held_out_predictions(rows, fold, n_classes, first_seed + rep)
+        acc = pb.accuracy_by(pred, []).first()
         return fold, rep + 1, acc["n"], acc["accuracy"]
 
     jobs = [(f, r) for r in range(repeats) for f in folds]
