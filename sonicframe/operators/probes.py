@@ -28,6 +28,23 @@ def standardized(rows: DataFrame, fit_rows: DataFrame, vec: str = "embedding") -
     return vo.standardize(rows, stats, vec, "features_arr")
 
 
+# Fit rows per cached partition: large enough that each optimiser pass runs few tasks on small
+# fit sets, small enough (about 50 MB of 32-dimensional doubles) to spread large ones.
+FIT_ROWS_PER_PARTITION = 200_000
+
+
+def sized_fit_set(rows: DataFrame, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:
+    """``rows`` cached in partitions sized by their row count.
+
+    Iterative optimisers run one job per iteration over the fit set, so a small fit set spread
+    over many partitions spends its time scheduling tasks, and a large one in few partitions
+    runs out of parallelism; counting first lets the partition count follow the data.
+    """
+    n = rows.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return rows.repartition(parts).cache()
+
+
 def _with_vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("features_arr"))
 
@@ -100,7 +117,7 @@ def fit_binary_probes(train: DataFrame, classes: list[int], reg: float = 0.0, th
     The fits read the same cached training table and are submitted concurrently, so many small
     classes keep the cluster busy instead of queueing one fit at a time.
     """
-    t = _with_vectors(train).cache()
+    t = sized_fit_set(_with_vectors(train.select("features_arr", "labels")))
 
     def fit_one(c):
         lr = LogisticRegression(family="binomial", regParam=reg, maxIter=max_iter, featuresCol="features",

@@ -70,7 +70,7 @@ def linear_probe_eval(spark: SparkSession, base_dir: str, task: str = "gtzan", c
     train = rows.filter(F.col("split") == "train")
     feats = pb.standardized(rows, train).select("clip_id", "split", "label", "features_arr").cache()
     n_classes = read_table(spark, base_dir, "class_vocab").filter(F.col("task") == task).count()
-    fit_set = feats.filter(F.col("split") == "train")
+    fit_set = pb.sized_fit_set(feats.filter(F.col("split") == "train").select("features_arr", "label"))
     valid = feats.filter(F.col("split") == "valid")
 
     def try_reg(reg):
@@ -81,6 +81,7 @@ def linear_probe_eval(spark: SparkSession, base_dir: str, task: str = "gtzan", c
     with ThreadPoolExecutor(max_workers=len(pb.REG_GRID)) as pool:
         results = list(pool.map(try_reg, pb.REG_GRID))
     best = max(results, key=lambda r: (r[0], -r[1]))
+    fit_set.unpersist()
     out = pb.accuracy_by(pb.predict(best[2], feats), ["split"]).checkpoint(eager=True)
     test = out.filter(F.col("split") == "test").first()
     if test is not None:
@@ -100,11 +101,13 @@ def _fold_rows(spark: SparkSession, base_dir: str, task: str, config: str):
 
 def _held_out_predictions(rows: DataFrame, fold: int, n_classes: int, seed: int) -> DataFrame:
     """Predictions on ``fold`` of a probe fitted on the other folds, each standardised by the
-    training folds' statistics."""
+    training folds' statistics. The fit set is cached while the optimiser iterates over it."""
     train = rows.filter(F.col("fold") != fold)
     test = rows.filter(F.col("fold") == fold)
     feats = pb.standardized(train.unionByName(test), train)
-    model = pb.fit_linear(feats.filter(F.col("fold") != fold), n_classes, seed=seed)
+    fit_set = pb.sized_fit_set(feats.filter(F.col("fold") != fold).select("features_arr", "label"))
+    model = pb.fit_linear(fit_set, n_classes, seed=seed)
+    fit_set.unpersist()
     return pb.predict(model, feats.filter(F.col("fold") == fold))
 
 
