@@ -34,16 +34,23 @@ def softmax_top1(scores: DataFrame, key: str = "clip_id") -> DataFrame:
                     (F.exp(-F.col("_best._neg") - F.col("_mx")) / denom).alias("prob"))
 
 
-def ap_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
+def ap_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
+           materialize=None) -> DataFrame:
     """Average precision and ROC AUC per group of (score, 0/1 label) rows.
 
     AP sums, over distinct scores from high to low, precision at that score times the gain in
     recall (tied scores enter together); AUC is the probability that a positive outscores a
     negative, ties counting half. Groups need at least one positive and one negative.
+
+    The prefix sums read the (group, score) counts several times (count, block bounds, sums);
+    ``materialize`` (for example a checkpoint) lets them read written counts instead of
+    recomputing the scores each time.
     """
     counts = scored.groupBy(*by, score).agg(
         F.sum(F.col(label)).cast("long").alias("p"),
         F.sum(1 - F.col(label)).cast("long").alias("n"))
+    if materialize is not None:
+        counts = materialize(counts)
     cum = sums_before(counts, by, score, ["p", "n"], descending=True)
     tp = F.col("p_before") + F.col("p")
     fp = F.col("n_before") + F.col("n")

@@ -13,7 +13,7 @@ from sonicframe.operators.losses import binary_cross_entropy_sum, softmax_cross_
 from sonicframe.operators.manifests import MULTI_LABEL_TASK, SINGLE_LABEL_TASKS, label_codes
 from sonicframe.operators.similarity import top_k_matches, true_pair_ranks
 from sonicframe.plans.corpus import manifest, matched_classes
-from sonicframe.session import scratch_path, ship_package
+from sonicframe.session import checkpointer, scratch_path, ship_package
 from sonicframe.sources.tables import read_table, read_unique
 
 DEFAULT_CONFIG = "cfg-1f0e77c2"
@@ -126,7 +126,7 @@ def zero_shot_multilabel_map(spark: SparkSession, base_dir: str, config: str = D
     ship_package(spark)
     scores = multilabel_scores(spark, base_dir, config)
     per_class = cl.ap_auc(scores.select(F.col("cand_class").alias("class_id"), F.col("cosine").alias("score"), "label"),
-                          ["class_id"])
+                          ["class_id"], materialize=checkpointer(spark))
     return cl.with_mean_row(per_class, "class_id", ["ap", "auc"]).select("class_id", "positives", "ap", "auc")
 
 

@@ -16,7 +16,7 @@ from sonicframe.operators import probes as pb
 from sonicframe.operators.manifests import label_codes
 from sonicframe.operators.reports import run_keys
 from sonicframe.plans.corpus import manifest, matched_classes
-from sonicframe.session import scratch_path, ship_package
+from sonicframe.session import checkpointer, scratch_path, ship_package
 from sonicframe.sources import store
 from sonicframe.sources.tables import read_table, read_unique
 
@@ -205,5 +205,5 @@ def multilabel_probe_eval(spark: SparkSession, base_dir: str, task: str = "as20k
         return spark.createDataFrame([], "class_id int, positives bigint, ap double")
     models = pb.fit_binary_probes(feats.filter(F.col("split") == "train"), classes, reg)
     scores = pb.binary_scores(models, test)
-    per_class = cl.ap_auc(scores, ["class_id"]).select("class_id", "positives", "ap")
+    per_class = cl.ap_auc(scores, ["class_id"], materialize=checkpointer(spark)).select("class_id", "positives", "ap")
     return cl.with_mean_row(per_class, "class_id", ["ap"]).select("class_id", "positives", "ap")

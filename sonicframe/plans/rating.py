@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from sonicframe.functions.columns import clean_split, is_valid_number, strip_slash
 from sonicframe.operators.agreement import agreement_from_cells, agreement_report
-from sonicframe.session import checkpoint_root, ship_package
+from sonicframe.session import checkpointer, ship_package
 from sonicframe.sources.tables import read_table
 
 DEFAULT_RUN = "r-4c1e9a07"
 
 
 def _checkpointed(spark: SparkSession):
-    checkpoint_root(spark)
-    return lambda df: df.checkpoint(eager=True)
+    return checkpointer(spark)
 
 
 def prediction_cells(spark: SparkSession, base_dir: str, run: str | None = None,

@@ -56,6 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointer(spark: SparkSession):
+    """A function that writes a DataFrame to the shared checkpoint folder and returns it read
+    back: later jobs that read it several times start from the written rows, and a lost
+    executor costs a re-read rather than a recomputation of the whole lineage."""
+    checkpoint_root(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
