@@ -17,7 +17,7 @@ from sonicframe.operators.agreement import agreement_from_cells
 from sonicframe.plans.corpus import manifest
 from sonicframe.plans.features import _wide_rows, mono_clips
 from sonicframe.plans.rating import training_rows
-from sonicframe.session import scratch_path, ship_package
+from sonicframe.session import checkpointer, scratch_path, ship_package
 from sonicframe.sources.tables import read_table, read_unique
 
 DEFAULT_CONFIG = "cfg-1f0e77c2"
@@ -59,10 +59,10 @@ def _trial_split(spark: SparkSession, base_dir: str, audio: DataFrame):
         F.col("features").isNotNull())
 
 
-def _valid_agreement(model, valid: DataFrame):
+def _valid_agreement(model, valid: DataFrame, materialize=None):
     pred = model.transform(valid).select(unscale_score("prediction").alias("x"), F.col("average_score").alias("y"))
     cells = pred.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
-    return agreement_from_cells(cells, []).first()
+    return agreement_from_cells(cells, [], materialize=materialize).first()
 
 
 def train_rating_model(spark: SparkSession, base_dir: str, model_dir: str | None = None,
@@ -78,7 +78,9 @@ def train_rating_model(spark: SparkSession, base_dir: str, model_dir: str | None
     model_dir = model_dir or scratch_path(spark, "rating-model")
     audio = rated_clip_vectors(spark, base_dir, config).cache()
     train, valid = _trial_split(spark, base_dir, audio)
-    train = train.checkpoint(eager=True)
+    # Every trial reads both sets (the metrics several times), so both are written once.
+    materialize = checkpointer(spark)
+    train, valid = materialize(train), materialize(valid)
     trials_dir = f"{model_dir}/trials"
     try:
         done = {r["reg"]: r for r in spark.read.parquet(trials_dir).collect()}
@@ -90,7 +92,7 @@ def train_rating_model(spark: SparkSession, base_dir: str, model_dir: str | None
             continue
         model = LinearRegression(regParam=reg, weightCol="cb_weight", labelCol="label",
                                  featuresCol="features", maxIter=100).fit(train)
-        m = _valid_agreement(model, valid)
+        m = _valid_agreement(model, valid, materialize)
         srcc = float(m["srcc"]) if m and m["srcc"] is not None else float("-inf")
         row = {"reg": float(reg), "valid_srcc": srcc, "valid_mse": float(m["mse"]) if m and m["mse"] is not None else None,
                "n_valid": int(m["n"]) if m else 0}
