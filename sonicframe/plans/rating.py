@@ -87,6 +87,42 @@ def rating_agreement_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_id", "split", "srcc", "lcc", "ktau", "mse", "n")
 
 
+def rating_error_by_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prediction error of every run per human-rating bucket.
+
+    Rows (run_id, bucket, n, mse, mean_error) over the matched valid pairs: the bucket is the
+    right-closed bucket of the human score ('0-1' holds (-1, 1], then (1, 2] ... (9, 10]; scores
+    outside form a null bucket), mean_error is the mean of prediction minus rating, so a run
+    that compresses the scale shows positive errors in low buckets and negative ones in high.
+    Works on the weighted cells, so repeated pairs cost one row each.
+    """
+    from sonicframe.functions.columns import rating_bucket_index, rating_bucket_label
+    cells = prediction_cells(spark, base_dir).withColumn("_b", rating_bucket_index("y"))
+    e = F.col("x") - F.col("y")
+    out = cells.groupBy("run_id", "_b").agg(
+        F.sum("w").cast("bigint").alias("n"),
+        (F.sum(F.col("w") * e * e) / F.sum("w")).alias("mse"),
+        (F.sum(F.col("w") * e) / F.sum("w")).alias("mean_error"))
+    return out.select("run_id", rating_bucket_label("_b").alias("bucket"), "n", "mse", "mean_error")
+
+
+# Naive reference definition of the per-bucket prediction error of every run.
+RATING_ERROR_BY_BUCKET_SQL = """
+WITH p AS (
+  SELECT run_id, regexp_replace(wav_file_name, '^/+', '') AS k, text, pred_score AS x FROM pair_predictions),
+t AS (
+  SELECT regexp_replace(wav_file_name, '^/+', '') AS k, text, average_score AS y FROM rated_pairs),
+m AS (
+  SELECT run_id, x, y,
+         CASE WHEN y > -1 AND y <= 10 AND NOT isinf(y) THEN greatest(CAST(ceil(y) AS INTEGER) - 1, 0) END AS b
+  FROM p JOIN t ON p.k = t.k AND p.text = t.text
+  WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y))
+SELECT run_id, CASE WHEN b IS NOT NULL THEN CAST(b AS VARCHAR) || '-' || CAST(b + 1 AS VARCHAR) END AS bucket,
+       CAST(count(*) AS BIGINT) AS n, avg((x - y) * (x - y)) AS mse, avg(x - y) AS mean_error
+FROM m GROUP BY run_id, b
+"""
+
+
 _MATCHED_SQL = """
 WITH p AS (
   SELECT run_id, regexp_replace(wav_file_name, '^/+', '') AS k, text, pred_score AS x
