@@ -1,0 +1,39 @@
+"""Shared folders and worker set-up for the operators of this package."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import zipfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sonicframe.session import scratch_path
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers, once per application."""
+    if spark.sparkContext.applicationId in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="llm-package-"), "llm.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for name in sorted(os.listdir(here)):
+            if name.endswith(".py"):
+                out.write(os.path.join(here, name), f"llm/{name}")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(spark.sparkContext.applicationId)
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back. Later
+    steps start from those files, so a lost executor costs a read instead of the whole lineage."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
