@@ -1,0 +1,242 @@
+"""Toxic spans and document toxicity with a linear-chain conditional random field.
+
+Each token is toxic or not. Documents carry one label each, so tokens are labelled first: in a
+toxic document those whose word or word beginning is far commoner in toxic documents than in clean
+ones, in a clean document none. The field scores a token's own evidence and whether its neighbour
+is toxic too. Forward-backward marginals over whole texts give the spans, and their sum and
+maximum give the document's score.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from llm.labelled import fit_logistic, fold, labelled_sample, sigmoid
+from llm.words import ALPHANUMERIC, mix, slices, span_hashes, text_buffer, word_spans
+
+_BEGINNINGS = (4, 5, 6)  # bytes
+_BLOCK = 512
+_RESULT = "struct<score:double,spans:array<struct<start:int,length:int>>>"
+
+
+@dataclass
+class Tokens:
+    """The tokens of a text column: byte spans, the index where each row's tokens start, and for
+    every distinct word the hashes of its evidence (the word and its beginnings)."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+    word: np.ndarray
+    keys: np.ndarray
+
+
+def tokens(column: pa.Array) -> Tokens:
+    data, bounds = text_buffer(column)
+    starts, ends = word_spans(data, bounds, ALPHANUMERIC)
+    _, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    first_sorted = np.sort(first)
+    back = np.searchsorted(first_sorted, first)
+    s, e = starts[first_sorted], ends[first_sorted]
+    keys = [mix(span_hashes(data, s, e))[back]]
+    for k in _BEGINNINGS:  # a word no longer than the beginning has no such evidence
+        keys.append(np.where(e - s > k, span_hashes(data, s, np.minimum(s + k, e)) + np.uint64(k), np.uint64(0))[back])
+    return Tokens(starts, ends, np.searchsorted(starts, bounds), word, np.stack(keys, 1))
+
+
+def row_keys(t: Tokens, row: int) -> np.ndarray:
+    return np.unique(t.keys[np.unique(t.word[t.rows[row]:t.rows[row + 1]])])
+
+
+def chain(evidence: np.ndarray, rows: np.ndarray, bond: float) -> np.ndarray:
+    """Forward log-odds of the toxic state for every token of every row.
+
+    Long rows are cut into blocks that advance together. A block starts early enough for its
+    unknown first state to be forgotten to double precision: each step shrinks the difference
+    between two starts at least by tanh(|bond| / 4)."""
+    out = np.empty(len(evidence))
+    if not len(evidence):
+        return out
+    shrink = math.tanh(abs(bond) / 4)
+    early = math.ceil(-40 / math.log(shrink)) if shrink > 1e-17 else 1
+    lengths = np.diff(rows)
+    blocks = -(-lengths // _BLOCK)
+    owner = np.repeat(np.arange(len(lengths)), blocks)
+    begin = rows[:-1][owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * _BLOCK
+    end = np.minimum(begin + _BLOCK, rows[1:][owner])
+    at = np.maximum(begin - early, rows[:-1][owner])
+    order = np.argsort(at - end, kind="stable")  # longest first, so that finished blocks are at the tail
+    begin, end, at = begin[order], end[order], at[order].copy()
+    odds = evidence[at]
+    grow = math.expm1(bond)
+    live = len(at)
+    while True:
+        write = at[:live] >= begin[:live]
+        out[at[:live][write]] = odds[:live][write]
+        at[:live] += 1
+        live = int(np.count_nonzero(at[:live] < end[:live]))
+        if not live:
+            return out
+        odds = evidence[at[:live]] + np.log1p(grow * sigmoid(odds[:live]))
+
+
+@dataclass(frozen=True)
+class Field:
+    """``keys`` (sorted) and ``odds`` hold the evidence; the other numbers weigh it."""
+
+    keys: np.ndarray
+    odds: np.ndarray
+    slope: float
+    offset: float
+    bond: float
+    document: tuple[float, float, float]
+
+    def evidence(self, t: Tokens) -> np.ndarray:
+        """The strongest evidence for each token, 0 if there is none."""
+        if not len(self.keys):
+            return np.zeros(len(t.word))
+        at = np.minimum(np.searchsorted(self.keys, t.keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == t.keys, self.odds[at], 0).max(1)[t.word]
+
+    def marginals(self, t: Tokens) -> np.ndarray:
+        """Probability of each token being toxic, given the whole text."""
+        own = self.slope * self.evidence(t) + self.offset
+        forward = chain(own, t.rows, self.bond)
+        backward = chain(own[::-1], len(own) - t.rows[::-1], self.bond)[::-1]
+        return sigmoid(forward + backward - own)
+
+    def summary(self, marginals: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each row: 1, the logarithm of the expected toxic tokens, and the largest marginal."""
+        sums = np.concatenate([[0.0], np.cumsum(marginals)])
+        top = np.zeros(len(rows) - 1)
+        some = np.diff(rows) > 0
+        if some.any():
+            top[some] = np.maximum.reduceat(marginals, rows[:-1][some])
+        return np.stack([np.ones(len(top)), np.log1p(np.maximum(np.diff(sums[rows]), 0)), top], 1)
+
+
+def count_evidence(texts: pa.Array, toxic: np.ndarray, support: float, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Words and beginnings found in at least the share ``support`` of toxic texts (and in five of
+    them) and at least ``ratio`` times as often in toxic texts as in clean ones, as sorted hashes
+    with their log-odds."""
+    def counts(chosen: np.ndarray, only: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.zeros(0, np.uint64)]
+        for part in slices(pa.record_batch([texts.filter(pa.array(chosen))], ["text"]), "text"):
+            t = tokens(part.column(0))
+            for row in range(part.num_rows):
+                keys = row_keys(t, row)
+                found.append(keys if only is None else keys[only[np.minimum(np.searchsorted(only, keys), len(only) - 1)] == keys])
+        return np.unique(np.concatenate(found), return_counts=True)
+
+    keys, bad = counts(toxic, None)
+    often = (bad >= max(5, support * toxic.sum())) & (keys != 0)
+    keys, bad = keys[often], bad[often]
+    if not len(keys):
+        return keys, np.zeros(0)
+    clean_keys, clean_counts = counts(~toxic, keys)
+    good = np.zeros(len(keys))
+    good[np.searchsorted(keys, clean_keys)] = clean_counts
+    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
+    strong = odds >= math.log(ratio)
+    return keys[strong], odds[strong]
+
+
+def fit_field(texts: pa.Array, toxic: np.ndarray, support: float = 0.03, ratio: float = 20.0) -> Field:
+    """Count the evidence on one half of the texts and fit the field's weights on the other, so
+    that words seen in one text only are not trusted. Without both toxic and clean texts every
+    document scores the share of toxic ones."""
+    half = np.arange(len(toxic)) % 2 == 0
+    prior = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))) if len(toxic) else -1.0
+    if not toxic.any() or toxic.all():
+        return Field(np.zeros(0, np.uint64), np.zeros(0), 0.0, -10.0, 0.0, (prior, 0.0, 0.0))
+    start = Field(*count_evidence(texts.filter(pa.array(half)), toxic[half], support, ratio), 1.0, 0.0, 0.0, (prior, 0.0, 0.0))
+    others, labels = texts.filter(pa.array(~half)), toxic[~half]
+
+    # Given its neighbours' labels a token's label is a logistic regression, so the chain's weights
+    # are fitted by pseudo-likelihood. Tokens without any evidence or toxic neighbour are alike and
+    # enter as one weighted row.
+    x, y, weight, done = [np.zeros((0, 3))], [np.zeros(0)], [np.zeros(0)], 0
+    parts = list(slices(pa.record_batch([others], ["text"]), "text"))
+    for part in parts:
+        t = tokens(part.column(0))
+        evidence = start.evidence(t)
+        owner = np.repeat(np.arange(part.num_rows), np.diff(t.rows))
+        label = ((evidence > 0) & labels[done:done + part.num_rows][owner]).astype(float)
+        near = np.zeros(len(label))
+        together = owner[1:] == owner[:-1]
+        near[1:] += label[:-1] * together
+        near[:-1] += label[1:] * together
+        told = (evidence > 0) | (near > 0)
+        x += [np.stack([evidence, np.ones(len(label)), near], 1)[told], np.array([[0.0, 1.0, 0.0]])]
+        y += [label[told], np.zeros(1)]
+        weight += [np.ones(told.sum()), np.array([np.count_nonzero(~told)], float)]
+        done += part.num_rows
+    slope, offset, bond = map(float, fit_logistic(np.concatenate(x), np.concatenate(y), 1.0, weight=np.concatenate(weight)))
+    keys, odds = count_evidence(texts, toxic, support, ratio)
+    fitted = Field(start.keys, start.odds, slope, offset, bond, start.document)
+    summary = [fitted.summary(fitted.marginals(t), t.rows) for t in (tokens(part.column(0)) for part in parts)]
+    document = tuple(map(float, fit_logistic(np.concatenate(summary), labels.astype(float), 1e-1)))
+    return Field(keys, odds, slope, offset, bond, document)
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column, rows: int = 20_000) -> Field:
+    """Learn from the whole texts of at most ``rows`` labelled documents."""
+    sample = labelled_sample(documents, labels, "toxic", learn_from, rows).toArrow().combine_chunks()
+    texts = sample.column("text").cast(pa.large_string()).combine_chunks()
+    return fit_field(texts, sample.column("label").to_numpy() > 0)
+
+
+def toxicity(field: Field):
+    """A column function: a text's score and its toxic spans, as character offsets and lengths."""
+    @F.arrow_udf(_RESULT)
+    def score(text: pa.Array) -> pa.Array:
+        out = [pa.array([], _arrow_result())]
+        for part in slices(pa.record_batch([text], ["text"]), "text"):
+            column = part.column(0)
+            t = tokens(column)
+            marginals = field.marginals(t)
+            scores = sigmoid(field.summary(marginals, t.rows) @ np.array(field.document))
+            out.append(pa.StructArray.from_arrays([pa.array(scores), _spans(column, t, marginals)], fields=list(_arrow_result())))
+        return pa.concat_arrays(out)
+    return score
+
+
+def _arrow_result() -> pa.StructType:
+    span = pa.struct([("start", pa.int32()), ("length", pa.int32())])
+    return pa.struct([("score", pa.float64()), ("spans", pa.list_(span))])
+
+
+def _spans(column: pa.Array, t: Tokens, marginals: np.ndarray) -> pa.Array:
+    data, bounds = text_buffer(column)
+    letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before each byte
+    toxic = np.flatnonzero(marginals >= 0.5)
+    row = np.searchsorted(t.rows, toxic, "right") - 1
+    start = letters[t.starts[toxic]]
+    spans = pa.StructArray.from_arrays([pa.array((start - letters[bounds[row]]).astype(np.int32)),
+                                        pa.array((letters[t.ends[toxic]] - start).astype(np.int32))], ["start", "length"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(column) + 1)).astype(np.int32)), spans)
+
+
+def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every row of ``documents`` (doc_id, text), learning from labels outside the held-out
+    fifth. Returns doc_id, held_out, score in 0..1, predicted (1 from 0.5) and the toxic spans.
+
+    A null text is scored as an empty one, repeated rows each get a row, and an empty table gives
+    none."""
+    field = learn_toxicity(documents, labels, fold(5) != 0)
+    scored = documents.select("doc_id", toxicity(field)("text").alias("found"))
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), F.col("found.score").alias("score"),
+                         (F.col("found.score") >= 0.5).cast("int").alias("predicted"), F.col("found.spans").alias("spans"))
+
+
+def keep_clean(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that score below 0.5, with all their columns."""
+    field = learn_toxicity(documents, labels, F.lit(True))
+    scored = documents.withColumn("__found", toxicity(field)("text"))
+    return scored.filter(F.col("__found.score") < 0.5).select(*[F.col(f"`{c}`") for c in documents.columns])
