@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.labelled import fit_logistic, fold, labelled_sample, sigmoid
-from llm.words import ALPHANUMERIC, mix, slices, span_hashes, text_buffer, word_spans
+from sonicframe.llm.labelled import fit_logistic, fold, labelled_sample, sigmoid
+from sonicframe.llm.words import ALPHANUMERIC, mix, slices, span_hashes, text_buffer, word_spans
 
 _BEGINNINGS = (4, 5, 6)  # bytes
 _BLOCK = 512

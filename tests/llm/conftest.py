@@ -1,6 +1,6 @@
 import pytest
 
-from llm.shared import ship_package
+from sonicframe.llm.shared import ship_package
 
 
 @pytest.fixture(autouse=True)

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from llm.chat import END, START, conversation_digests, format_conversations
+from sonicframe.llm.chat import END, START, conversation_digests, format_conversations
 
 SCHEMA = "conv_id long, turn long, role string, text string, segments string"
 TURNS = [
