@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,9 @@ from sonicframe.llm.words import mix, slices, text_buffer
 
 _SPACE = "▁"  # stands for a space inside pieces
 _BASE = 0x9E3779B97F4A7C15 | 1
+_UNUSED_SCORE = -1e8  # pieces below are never preferred, so they say nothing about rare characters
 _CELLS = 4_000_000  # substrings that are looked up at a time
+_SHIFT = 43  # leaves the leading bits of a hash that rule most substrings out
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -31,10 +34,11 @@ def _powers(n: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Pieces:
-    """A vocabulary: piece hashes in ascending order with id and score, the ids of the 256 byte
+    """A vocabulary: piece hashes in ascending order with id and score, which leading bits they have, the ids of the 256 byte
     pieces, the score of a byte piece, the longest piece in bytes, and every id's bytes."""
 
     keys: np.ndarray
+    maybe: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
     bytes: np.ndarray
@@ -69,8 +73,10 @@ def load_pieces(spark: SparkSession, model_file: str) -> Pieces:
     text = [raw.get(i, b"") for i in range(size)]
     for value, i in single.items():
         text[i] = bytes([value])
-    return Pieces(keys[order], np.array(normal, np.int32)[order], scores[order], np.array([single[b] for b in range(256)], np.int32),
-                  float(scores.min()) - 10, max(map(len, raw.values())), pa.array(text, pa.binary()))
+    maybe = np.zeros(1 << (64 - _SHIFT), bool)
+    maybe[keys >> np.uint64(_SHIFT)] = True
+    return Pieces(keys[order], maybe, np.array(normal, np.int32)[order], scores[order], np.array([single[b] for b in range(256)], np.int32),
+                  float(scores[scores > _UNUSED_SCORE].min()) - 10, max(map(len, raw.values())), pa.array(text, pa.binary()))
 
 
 def best_pieces(grid: np.ndarray, p: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +90,14 @@ def best_pieces(grid: np.ndarray, p: Pieces) -> tuple[np.ndarray, np.ndarray]:
     for end in range(1, length + 1):
         sizes = np.arange(1, min(end, p.longest) + 1)
         key = hashes[:, end, None] - hashes[:, end - sizes] * powers[sizes]
-        at = np.minimum(np.searchsorted(p.keys, key), len(p.keys) - 1)
-        total = np.where(p.keys[at] == key, score[:, end - sizes] + p.scores[at], -np.inf)
+        row, column = np.nonzero(p.maybe[key >> np.uint64(_SHIFT)])  # most substrings are no piece
+        probe = key[row, column]
+        found = np.minimum(np.searchsorted(p.keys, probe), len(p.keys) - 1)
+        hit = p.keys[found] == probe
+        row, column, found = row[hit], column[hit], found[hit]
+        at, total = np.zeros(key.shape, np.int32), np.full(key.shape, -np.inf)
+        at[row, column] = found
+        total[row, column] = score[row, end - 1 - column] + p.scores[found]
         best = total.argmax(1)
         value, single = total[line, best], score[:, end - 1] + p.byte_score
         known = value >= single
@@ -152,18 +164,35 @@ def encode(p: Pieces):
     return run
 
 
+def decode_batch(ids: pa.Array, p: Pieces) -> pa.Array:
+    """The texts that lists of piece ids stand for."""
+    joined = p.text.take(ids.flatten()).cast(pa.large_binary())
+    _, offsets, data = joined.buffers()
+    ends = np.frombuffer(offsets, np.int64)[:len(joined) + 1] if len(joined) else np.zeros(1, np.int64)
+    lengths = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = pa.py_buffer(ends[np.concatenate([[0], np.cumsum(lengths)])])
+    text = pa.Array.from_buffers(pa.large_string(), len(ids), [None, cuts, data or pa.py_buffer(b"")])
+    return pc.if_else(ids.is_valid(), text, None).cast(pa.string())
+
+
 def decode(p: Pieces):
     """A column function: the text that piece ids stand for."""
     @F.arrow_udf("string")
     def run(ids: pa.Array) -> pa.Array:
-        sizes = np.array([len(x) for x in p.text.to_pylist()])
-        flat = ids.flatten()
-        joined = b"".join(p.text.take(flat).to_pylist())
-        ends = np.concatenate([[0], np.cumsum(sizes[flat.to_numpy()])])
-        lengths = np.array([0 if n is None else n for n in pa.compute.list_value_length(ids).to_pylist()], np.int64)
-        cuts = ends[np.concatenate([[0], np.cumsum(lengths)])]
-        texts = [joined[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])]
-        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+        return decode_batch(ids, p)
+    return run
+
+
+def round_trip(p: Pieces):
+    """A column function: the piece ids of a text, and whether decoding them restores it."""
+    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
+    def run(text: pa.Array) -> pa.Array:
+        ids, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
+        for part in slices(pa.record_batch([text], ["text"]), "text"):
+            ids.append(encode_batch(part.column(0), p))
+            back = decode_batch(ids[-1], p)
+            same.append(pc.coalesce(pc.equal(back, part.column(0).cast(pa.string())), pc.and_(back.is_null(), part.column(0).is_null())))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(same)], ["ids", "restored"])
     return run
 
 
@@ -174,6 +203,5 @@ def tokenized(documents: DataFrame, pieces: Pieces) -> DataFrame:
     text back. A null text has null ids and no pieces, and decodes to null; an empty one has an
     empty list. Repeated rows each get a row and an empty table gives none. Spaces are kept as they
     are, and none is put before the text."""
-    encoded = documents.select("doc_id", "text", encode(pieces)("text").alias("ids"))
-    return encoded.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"),
-                          decode(pieces)("ids").eqNullSafe(F.col("text")).alias("restored"))
+    encoded = documents.select("doc_id", round_trip(pieces)("text").alias("found")).select("doc_id", "found.*")
+    return encoded.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), "restored")
