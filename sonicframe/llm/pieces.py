@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicframe.llm.words import mix, slices, text_buffer
+from sonicframe.session import ship_package
 
 _SPACE = "▁"  # stands for a space inside pieces
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -59,6 +60,7 @@ def load_pieces(spark: SparkSession, model_file: str) -> Pieces:
     """Read a SentencePiece model with byte pieces, from any path that Spark can read."""
     import sentencepiece
 
+    ship_package(spark)
     model = spark.read.format("binaryFile").load(model_file).select("content").first()[0]
     sp = sentencepiece.SentencePieceProcessor(model_proto=bytes(model))
     size = sp.vocab_size()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from sonicframe.session import scratch_path, ship_package
@@ -16,6 +17,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back. Later
     steps start from those files, so a lost executor costs a read instead of the whole lineage."""
+    ship_package(df.sparkSession)
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or address that Spark uses, and the name of the file there."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
+    return fs.FileSystem.from_uri(path)

@@ -17,11 +17,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonicframe.llm.shared import written
+from sonicframe.llm.shared import file_system, written
 from sonicframe.session import scratch_path
 
 FRAME_BYTES = 1 << 20
@@ -31,19 +30,12 @@ _INDEX = "record_id string, bundle string, frame int, start int, length int"
 _RECORD = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, url string, payload binary"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address that Spark uses."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 class Bundle:
     """Writes one bundle; ``add`` returns the place of a record."""
 
     def __init__(self, folder: str) -> None:
         self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        system, name = _open(self.path)
+        system, name = file_system(self.path)
         system.create_dir(os.path.dirname(name), recursive=True)
         self.out, self.frames, self.parts, self.size, self.total = system.open_output_stream(name, compression=None), [], [], 0, 0
 
@@ -161,7 +153,7 @@ def read_records(index: DataFrame) -> DataFrame:
         tables: dict[str, list] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                system, name = _open(row["bundle"])
+                system, name = file_system(row["bundle"])
                 with system.open_input_file(name) as source:
                     if row["bundle"] not in tables:
                         tables[row["bundle"]] = frame_offsets(source)
