@@ -9,7 +9,7 @@ Sketch lengths depend on the size of a set, hence sets are compared within bands
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from sonicframe.llm.words import NON_SPACE, hashed_words, mix, shingle_hashes, s
 _BITS = 48  # of a shingle's hash that are kept; the rest holds the row while sorting
 _LOW = np.uint64((1 << _BITS) - 1)
 _DRAWS = 8  # sketches of one set in one band at most
-_SIGNATURE = "struct<n:bigint,set_a:bigint,set_b:bigint,words:array<bigint>>"
+_SET = "struct<n:bigint,node:bigint,items:array<bigint>>"
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,41 +84,67 @@ def sketch_words(items: np.ndarray, bands: Bands) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def signature(size: int, percent: int):
-    """A column function: size of a text's shingle set, a 128-bit hash of the set, and the keys of
-    its sketch words."""
-    @F.arrow_udf(_SIGNATURE)
-    def sign(text: pa.Array) -> pa.Array:
-        bands = Bands(percent)
-        counts, first, second, keys, lengths = [], [], [], [np.zeros(0, np.int64)], [0]
-        for part in slices(pa.record_batch([text], ["text"]), "text"):
-            items, rows = shingle_sets(part.column(0), size)
-            for salt, found in ((1, first), (2, second)):
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(items + np.uint64(salt << 50)), dtype=np.uint64)])
-                found.append((sums[rows[1:]] - sums[rows[:-1]]).view(np.int64))
-            counts.append(np.diff(rows))
-            for a, b in zip(rows[:-1], rows[1:]):
-                keys.append(sketch_words(items[a:b], bands) if b > a else keys[0])
-                lengths.append(len(keys[-1]))
-        join = lambda parts: pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths).astype(np.int32)), join(keys))
-        return pa.StructArray.from_arrays([join(counts), join(first), join(second), lists], ["n", "set_a", "set_b", "words"])
-    return sign
-
-
-def shingles(size: int):
-    """A column function: the sorted distinct shingle hashes of a text."""
-    @F.arrow_udf("array<bigint>")
+def _lists(lengths: list[np.ndarray], values: list[np.ndarray]) -> pa.Array:
+    ends = np.concatenate([np.zeros(1, np.int64), *lengths]).cumsum().astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *(v.view(np.int64) for v in values)])))
+
+
+def set_nodes(items: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A hash of each set; equal sets are one node of the link graph."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(items + np.uint64(1 << 50)), dtype=np.uint64)])
+    return mix(sums[rows[1:]] - sums[rows[:-1]]).view(np.int64)
+
+
+def shingled(size: int, with_items: bool):
+    """A column function: the number of distinct shingles of a text, the node of that set and, if
+    asked for, the sorted shingle hashes."""
+    @F.arrow_udf(_SET)
     def sets(text: pa.Array) -> pa.Array:
-        found, ends = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        counts, nodes, found = [], [np.zeros(0, np.int64)], []
         for part in slices(pa.record_batch([text], ["text"]), "text"):
             items, rows = shingle_sets(part.column(0), size)
+            counts.append(np.diff(rows))
+            nodes.append(set_nodes(items, rows))
             found.append(items)
-            ends.append(rows[1:] + ends[-1][-1])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(found).view(np.int64)))
+        n = pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
+        lists = _lists(counts, found) if with_items else pa.nulls(len(text), pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([n, pa.array(np.concatenate(nodes)), lists], ["n", "node", "items"])
     return sets
 
 
+def posted_words(size: int, percent: int):
+    """For ``mapInArrow`` over texts: every join key of each set, with the set's node."""
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = Bands(percent)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                items, rows = shingle_sets(part.column("text"), size)
+                keys = [sketch_words(items[a:b], bands) for a, b in zip(rows[:-1], rows[1:]) if b > a]
+                nodes = set_nodes(items, rows)[np.diff(rows) > 0]
+                if keys:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(nodes, list(map(len, keys))))], ["word", "node"])
+    return post
+
+
+def equal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by word and node: each node that shares its word with a smaller one, and the
+    smallest such node. Copies of a row and words of a single node vanish."""
+    word = low = last = None
+    for batch in batches:
+        words, nodes = batch.column("word").to_numpy(), batch.column("node").to_numpy()
+        if not len(words):
+            continue
+        first, again = np.ones(len(words), bool), np.zeros(len(words), bool)
+        first[1:], again[1:] = words[1:] != words[:-1], nodes[1:] == nodes[:-1]
+        if word is not None:
+            first[0], again[0] = words[0] != word, nodes[0] == last
+        start = np.maximum.accumulate(np.where(first, np.arange(len(words)), -1))
+        lows = np.where(start >= 0, nodes[start], 0 if low is None else low)
+        kept = ~first & ~again
+        yield pa.RecordBatch.from_arrays([pa.array(words[kept]), pa.array(lows[kept]), pa.array(nodes[kept])], ["word", "low", "id"])
+        word, low, last = words[-1], lows[-1], nodes[-1]
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets really are that similar."""
     left, right = sets.select(F.col("id").alias("a"), F.col("items").alias("x")), sets.select(F.col("id").alias("b"), F.col("items").alias("y"))
@@ -133,42 +159,41 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     Returns for each row doc_id, n_shingles and component_id, the smallest doc_id of its group.
     Texts are compared whole; one with fewer words is a single shingle. Null, empty and blank texts
-    have no shingles and stay alone, and so do rows without doc_id. Rows that share a doc_id are
-    one document, which is linked if any of their texts is. An empty table gives no rows.
+    have no shingles and stay alone, and so do rows without doc_id. Of rows that share a
+    doc_id each is in the group of its own text. An empty table gives no rows.
 
     Equal sets count as one. In a bucket of equal sketch words, all sets are first compared with
-    the smallest id; only what that leaves in different groups is compared with the whole bucket.
+    the smallest one; only what that leaves in different groups is compared with the whole bucket.
     No pair within a group of copies is ever listed.
     """
-    signed = written(documents.select("doc_id", signature(size, percent)("text").alias("s")).select("doc_id", "s.*"), "signatures")
-    known = signed.filter("n > 0 and doc_id is not null")
-    classes = written(known.groupBy("n", "set_a", "set_b").agg(F.min("doc_id").alias("id")), "classes")
-    chosen = classes.select(F.col("id").alias("doc_id"), "n", "set_a", "set_b")
-    words = (known.join(chosen, ["doc_id", "n", "set_a", "set_b"], "left_semi")
-                  .select(F.col("doc_id").alias("id"), F.explode("words").alias("word")))
-    lowest = words.groupBy("word").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("word", "low")
-    buckets = written(words.join(lowest, "word"), "buckets")
-
-    members = buckets.select("id").distinct()
-    sets = written(documents.select(F.col("doc_id").alias("id"), "text").join(members, "id", "left_semi")
-                   .select("id", shingles(size)("text").alias("items")), "sets")
-    first = buckets.filter("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
+    known = documents.filter("doc_id is not null").select("doc_id", "text")
+    signed = written(documents.select("doc_id", shingled(size, False)("text").alias("s")).select("doc_id", "s.n", "s.node"), "signatures")
+    words = known.select("text").mapInArrow(posted_words(size, percent), "word bigint, node bigint")
+    buckets = written(words.repartition("word").sortWithinPartitions("word", "node")
+                      .mapInArrow(equal_words, "word bigint, low bigint, id bigint"), "buckets")
+
+    members = buckets.select(F.col("id").alias("node")).union(buckets.select("low")).distinct()
+    chosen = signed.join(members, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.col("node").alias("wanted"))
+    texts = known.join(chosen, "doc_id").select("wanted", shingled(size, True)("text").alias("s"))
+    sets = written(texts.filter("s.node = wanted").select(F.col("wanted").alias("id"), "s.items").dropDuplicates(["id"]), "sets")
+    first = buckets.select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
     links = written(_similar(first, sets, percent), "links")
     group = components(links)
 
     own = group.withColumnRenamed("component", "own")
     main = group.select(F.col("id").alias("low"), F.col("component").alias("main"))
     grouped = written(buckets.join(own, "id", "left").join(main, "low", "left")
-                      .select("word", "low", "id", F.coalesce("own", "id").alias("own"), F.coalesce("main", "low").alias("main")), "grouped")
+                      .select("word", "id", F.coalesce("own", "id").alias("own"), F.coalesce("main", "low").alias("main")), "grouped")
     strays = grouped.filter("own <> main").select("word", F.col("id").alias("a"), F.col("own").alias("own_a"))
-    others = grouped.filter("id > low").select("word", F.col("id").alias("b"), F.col("own").alias("own_b"), "main")
-    second = (strays.join(others, "word").filter("own_a <> own_b and (own_b = main or a < b)").select("a", "b").distinct())
-    links = links.union(_similar(second, sets, percent))
-    final = components(links).withColumnRenamed("component", "group")
+    others = grouped.select("word", F.col("id").alias("b"), F.col("own").alias("own_b"), "main")
+    second = strays.join(others, "word").filter("own_a <> own_b and (own_b = main or a < b)").select("a", "b").distinct()
+    final = components(links.union(_similar(second, sets, percent))).select(F.col("id").alias("node"), F.col("component").alias("group"))
 
-    class_group = classes.join(final, "id", "left").select("n", "set_a", "set_b", F.coalesce("group", "id").alias("component_id"))
+    grouped_rows = (signed.filter("n > 0 and doc_id is not null").join(final, "node", "left")
+                          .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "node").alias("group")))
+    smallest = grouped_rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     alone = signed.filter("n = 0 or doc_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return known.join(class_group, ["n", "set_a", "set_b"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone)
+    return grouped_rows.join(smallest, "group").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
