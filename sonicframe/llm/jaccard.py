@@ -23,7 +23,8 @@ from sonicframe.llm.words import NON_SPACE, hashed_words, mix, shingle_hashes, s
 _BITS = 48  # of a shingle's hash that are kept; the rest holds the row while sorting
 _LOW = np.uint64((1 << _BITS) - 1)
 _DRAWS = 8  # sketches of one set in one band at most
-_SET = "struct<n:bigint,node:bigint,items:array<bigint>>"
+_SHORT = 16  # 64-bit words of the short sketch that sorts candidates out
+_SET = "struct<n:bigint,node:bigint,sketch:array<bigint>,items:array<bigint>>"
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,20 +96,34 @@ def set_nodes(items: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return mix(sums[rows[1:]] - sums[rows[:-1]]).view(np.int64)
 
 
+def short_sketches(items: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A parity sketch of fixed length for each set, as rows of 64-bit words."""
+    spread = mix(items ^ np.uint64(1 << 51))
+    out = np.zeros((len(rows) - 1) * _SHORT, np.uint64)
+    word = np.repeat(np.arange(len(rows) - 1) * _SHORT, np.diff(rows)) + ((spread >> np.uint64(32)) % np.uint64(_SHORT)).astype(np.int64)
+    np.bitwise_xor.at(out, word, np.uint64(1) << (spread & np.uint64(63)))
+    return out
+
+
 def shingled(size: int, with_items: bool):
-    """A column function: the number of distinct shingles of a text, the node of that set and, if
-    asked for, the sorted shingle hashes."""
+    """A column function: the number of distinct shingles of a text, the node of that set, and
+    either its short sketch or its sorted shingle hashes."""
     @F.arrow_udf(_SET)
     def sets(text: pa.Array) -> pa.Array:
-        counts, nodes, found = [], [np.zeros(0, np.int64)], []
+        counts, nodes, found, sketches = [], [np.zeros(0, np.int64)], [], []
         for part in slices(pa.record_batch([text], ["text"]), "text"):
             items, rows = shingle_sets(part.column(0), size)
             counts.append(np.diff(rows))
             nodes.append(set_nodes(items, rows))
-            found.append(items)
+            if with_items:
+                found.append(items)
+            else:
+                sketches.append(short_sketches(items, rows))
         n = pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
-        lists = _lists(counts, found) if with_items else pa.nulls(len(text), pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([n, pa.array(np.concatenate(nodes)), lists], ["n", "node", "items"])
+        none = pa.nulls(len(text), pa.list_(pa.int64()))
+        lists = _lists(counts, found) if with_items else none
+        short = none if with_items else _lists([np.full(len(text), _SHORT)], sketches)
+        return pa.StructArray.from_arrays([n, pa.array(np.concatenate(nodes)), short, lists], ["n", "node", "sketch", "items"])
     return sets
 
 
@@ -145,12 +160,25 @@ def equal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, low, last = words[-1], lows[-1], nodes[-1]
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets really are that similar."""
+def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of nodes (a, b) whose sets are that similar. Short sketches sort most others out,
+    as their Hamming distance is at most the number of shingles that differ; then the sets of the
+    remaining nodes are compared."""
+    sketches = signed.select("node", "n", "sketch").dropDuplicates(["node"])
+    side = lambda name: sketches.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    flips = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    distance = F.aggregate(flips, F.lit(0), lambda total, n: total + n)
+    near = written(pairs.join(side("a"), "a").join(side("b"), "b")
+                        .filter((100 + percent) * distance <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "candidates")
+
+    members = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
+    chosen = signed.join(members, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.col("node").alias("wanted"))
+    found = texts.join(chosen, "doc_id").select("wanted", shingled(size, True)("text").alias("s"))
+    sets = written(found.filter("s.node = wanted").select(F.col("wanted").alias("id"), "s.items").dropDuplicates(["id"]), "sets")
     left, right = sets.select(F.col("id").alias("a"), F.col("items").alias("x")), sets.select(F.col("id").alias("b"), F.col("items").alias("y"))
     shared: Column = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
-                 .filter(100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b"))
+    return written(near.join(left, "a").join(right, "b").withColumn("shared", shared)
+                       .filter(100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b"), "links")
 
 
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -167,17 +195,14 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     No pair within a group of copies is ever listed.
     """
     known = documents.filter("doc_id is not null").select("doc_id", "text")
-    signed = written(documents.select("doc_id", shingled(size, False)("text").alias("s")).select("doc_id", "s.n", "s.node"), "signatures")
+    signed = written(documents.select("doc_id", shingled(size, False)("text").alias("s")).select("doc_id", "s.n", "s.node", "s.sketch"), "signatures")
+    sketched = signed.filter("n > 0 and doc_id is not null")
     words = known.select("text").mapInArrow(posted_words(size, percent), "word bigint, node bigint")
     buckets = written(words.repartition("word").sortWithinPartitions("word", "node")
                       .mapInArrow(equal_words, "word bigint, low bigint, id bigint"), "buckets")
 
-    members = buckets.select(F.col("id").alias("node")).union(buckets.select("low")).distinct()
-    chosen = signed.join(members, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.col("node").alias("wanted"))
-    texts = known.join(chosen, "doc_id").select("wanted", shingled(size, True)("text").alias("s"))
-    sets = written(texts.filter("s.node = wanted").select(F.col("wanted").alias("id"), "s.items").dropDuplicates(["id"]), "sets")
     first = buckets.select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
-    links = written(_similar(first, sets, percent), "links")
+    links = _similar(first, sketched, known, size, percent)
     group = components(links)
 
     own = group.withColumnRenamed("component", "own")
@@ -187,9 +212,9 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     strays = grouped.filter("own <> main").select("word", F.col("id").alias("a"), F.col("own").alias("own_a"))
     others = grouped.select("word", F.col("id").alias("b"), F.col("own").alias("own_b"), "main")
     second = strays.join(others, "word").filter("own_a <> own_b and (own_b = main or a < b)").select("a", "b").distinct()
-    final = components(links.union(_similar(second, sets, percent))).select(F.col("id").alias("node"), F.col("component").alias("group"))
+    final = components(links.union(_similar(second, sketched, known, size, percent))).select(F.col("id").alias("node"), F.col("component").alias("group"))
 
-    grouped_rows = (signed.filter("n > 0 and doc_id is not null").join(final, "node", "left")
+    grouped_rows = (sketched.join(final, "node", "left")
                           .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "node").alias("group")))
     smallest = grouped_rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     alone = signed.filter("n = 0 or doc_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
