@@ -1,8 +1,13 @@
 import pytest
 
-from sonicframe.llm.shared import ship_package
+from sonicframe.session import ship_package
 
 
 @pytest.fixture(autouse=True)
 def shipped(spark):
     ship_package(spark)
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
