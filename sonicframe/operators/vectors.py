@@ -25,14 +25,15 @@ def dimension_stats(fit: DataFrame, vec: str = "embedding") -> DataFrame:
 
 
 def standardize(df: DataFrame, stats: DataFrame, vec: str = "embedding", out: str = "embedding") -> DataFrame:
-    """(x - mean) / std per dimension; a dimension with zero std is only centred.
+    """(x - mean) / std per dimension; a dimension with zero std is only centred. Statistics of no
+    vectors at all standardise nothing: there are no rows then.
 
     ``stats`` is the one-row result of :func:`dimension_stats`; it enters the projection as a
     scalar subquery, so the rows are neither joined nor shuffled.
     """
     z = F.zip_with(F.zip_with(vec, "_st.mean", lambda x, m: x.cast("double") - m), "_st.std",
                    lambda c, s: F.when(s == 0, c).otherwise(c / s))
-    return df.withColumn("_st", one_row(stats)).withColumn(out, z).drop("_st")
+    return df.withColumn("_st", one_row(stats)).filter(F.size("_st.mean") > 0).withColumn(out, z).drop("_st")
 
 
 def vector_normalizations(df: DataFrame, vec: str = "embedding") -> DataFrame:

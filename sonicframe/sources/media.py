@@ -126,7 +126,7 @@ def _decode_batches(on_error: str):
                     rates.append(None)
                     chans.append(None)
                     samples.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(paths, pa.string()), pa.array(rates, pa.int32()), pa.array(chans, pa.int32()),
                  pa.array(samples, pa.list_(pa.float32())), pa.array(errors, pa.string())],
@@ -170,7 +170,7 @@ def _npy_batches(bands_first: bool):
                 except Exception as exc:
                     mats.append(None)
                     n_frames.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(stems, pa.string()), pa.array(n_frames, pa.int32()), _nested_float_lists(mats),
                  pa.array(errors, pa.string())], names=["stem", "n_frames", "frames", "error"])

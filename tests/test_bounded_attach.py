@@ -79,3 +79,11 @@ def test_epoch_batches_cover_every_key_once_per_epoch(spark):
     for e in range(3):
         keys = [r["pair_id"] for r in out if r["epoch"] == e]
         assert sorted(keys) == list(range(25))
+
+
+def test_standardising_without_statistics_gives_no_rows(spark):
+    from sonicframe.operators import vectors
+
+    rows = spark.createDataFrame([(1, [1.0, 2.0])], "clip_id long, embedding array<double>")
+    assert vectors.standardize(rows, vectors.dimension_stats(rows.limit(0))).count() == 0
+    assert vectors.standardize(rows, vectors.dimension_stats(rows)).count() == 1
