@@ -224,6 +224,9 @@ def spectra(df: DataFrame, kind: str = "mel", rate: int = SAMPLE_RATE, n_fft: in
 # Resampling
 # ---------------------------------------------------------------------------------------------
 
+RESAMPLE_SLICE = 1 << 16  # output samples computed at a time; bounds the memory of long clips
+
+
 def resample_kernel(src: int, dst: int, zeros: int = 16, rolloff: float = 0.99):
     """Polyphase windowed-sinc taps for a rational rate change src -> dst.
 
@@ -250,12 +253,13 @@ def resample_signal(x: np.ndarray, src: int, dst: int, zeros: int = 16) -> np.nd
         return np.asarray(x, dtype=np.float64)
     up, down, taps, width = resample_kernel(src, dst, zeros)
     n_out = -(-len(x) * up // down)
-    n = np.arange(n_out)
-    base = (n * down) // up
-    phase = (n * down) % up
     padded = np.concatenate([np.zeros(width), np.asarray(x, dtype=np.float64), np.zeros(width + 1)])
-    idx = base[:, None] + np.arange(-width + 1, width + 1)[None, :] + width
-    return (padded[idx] * taps[phase]).sum(axis=1)
+    out = np.empty(n_out)
+    for low in range(0, n_out, RESAMPLE_SLICE):
+        n = np.arange(low, min(low + RESAMPLE_SLICE, n_out))
+        idx = (n * down // up)[:, None] + np.arange(-width + 1, width + 1)[None, :] + width
+        out[n] = (padded[idx] * taps[n * down % up]).sum(axis=1)
+    return out
 
 
 def resample(df: DataFrame, rate: int = SAMPLE_RATE, key: str = "clip_id") -> DataFrame:

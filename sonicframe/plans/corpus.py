@@ -20,7 +20,7 @@ def manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_task_manifest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalise the raw clip list into the common task manifest and write it partitioned by task."""
     out_dir = out_dir or scratch_path(spark, "task-manifest")
-    manifest(spark, base_dir).write.mode("overwrite").partitionBy("task").parquet(out_dir)
+    manifest(spark, base_dir).write.partitionBy("task").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*mf.MANIFEST_COLUMNS)
 
 
@@ -93,7 +93,7 @@ def audioset_sample_weights(spark: SparkSession, base_dir: str, out_dir: str | N
     """Inverse-class-frequency sampling weights of the multi-label training clips, written out."""
     out_dir = out_dir or scratch_path(spark, "sample-weights")
     weights = mf.sample_weights(manifest(spark, base_dir))
-    weights.write.mode("overwrite").parquet(out_dir)
+    weights.write.parquet(out_dir)
     return spark.read.parquet(out_dir).select("clip_id", "file_name", "weight")
 
 

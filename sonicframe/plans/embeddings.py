@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicframe.functions.columns import strip_ws
 from sonicframe.functions.vectors import cosine, is_finite_vector, usable_vector
 from sonicframe.operators import classification as cl
 from sonicframe.operators import vectors as vo
 from sonicframe.operators.losses import binary_cross_entropy_sum, softmax_cross_entropy
-from sonicframe.operators.manifests import MULTI_LABEL_TASK, SINGLE_LABEL_TASKS, label_codes
+from sonicframe.operators.manifests import MULTI_LABEL_TASK, SINGLE_LABEL_TASKS
 from sonicframe.operators.similarity import top_k_matches, true_pair_ranks
 from sonicframe.plans.corpus import manifest, matched_classes
+from sonicframe.plans.probes import known_classes
 from sonicframe.session import checkpointer, scratch_path, ship_package
+from sonicframe.sources import store
 from sonicframe.sources.tables import read_table, read_unique
 
 DEFAULT_CONFIG = "cfg-1f0e77c2"
@@ -98,13 +99,7 @@ def zero_shot_accuracy(spark: SparkSession, base_dir: str, config: str = DEFAULT
 def multilabel_clips(spark: SparkSession, base_dir: str, config: str = DEFAULT_CONFIG) -> DataFrame:
     """Multi-label clips with a usable vector and their known class ids (possibly none)."""
     m = manifest(spark, base_dir).filter(F.col("task") == MULTI_LABEL_TASK)
-    vocab = (read_table(spark, base_dir, "class_vocab").filter(F.col("task") == MULTI_LABEL_TASK)
-             .select(F.lower(strip_ws("mid")).alias("_code"), "class_id"))
-    codes = (m.filter(F.col("label").isNotNull())
-             .select("clip_id", F.explode(label_codes()).alias("_code"))
-             .withColumn("_code", F.lower("_code"))
-             .join(F.broadcast(vocab), "_code")
-             .groupBy("clip_id").agg(F.array_sort(F.collect_set("class_id")).alias("classes")))
+    codes = known_classes(m, read_table(spark, base_dir, "class_vocab"), MULTI_LABEL_TASK)
     vecs = usable_clip_vectors(spark, base_dir, config)
     return (m.select("clip_id", "split").join(vecs, "clip_id").join(codes, "clip_id", "left")
             .withColumn("classes", F.coalesce("classes", F.array().cast("array<int>"))))
@@ -250,17 +245,17 @@ def cross_modal_retrieval(spark: SparkSession, base_dir: str, config: str = DEFA
     """Audio-to-text and text-to-audio retrieval metrics on the captioned test clips.
 
     Ranks are exact: 1 plus the candidates scoring strictly higher plus tied candidates with a
-    smaller id. One row per direction is also appended to the retrieval ledger.
+    smaller id. One row per direction is also appended to the retrieval ledger; the columns of the
+    other direction are null in it.
     """
     a2t_q_rows, t2a = _retrieval_ranks(spark, base_dir, config)
     out = _retrieval_summary(a2t_q_rows, "a2t", "ap10").unionByName(_retrieval_summary(t2a, "t2a", "ap10"))
     out = out.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else out.cache()
     ledger_dir = ledger_dir or scratch_path(spark, "retrieval-ledger")
-    wide = out.groupBy().pivot("direction", ["a2t", "t2a"]).agg(
-        *[F.first(c).alias(c) for c in ("r1", "r5", "r10", "map10")])
-    wide.select(F.lit(model).alias("model"), F.lit("audiocaps").alias("task"), F.lit(config).alias("weight"),
-                *[F.col(f"{d}_{m}") for d in ("a2t", "t2a") for m in ("r1", "r5", "r10", "map10")],
-                F.current_timestamp().alias("logged_at")).write.mode("append").parquet(ledger_dir)
+    scores = [F.when(F.col("direction") == d, F.col(m)).alias(f"{d}_{m}")
+              for d in ("a2t", "t2a") for m in ("r1", "r5", "r10", "map10")]
+    store.append_rows(out.select(F.lit(model).alias("model"), F.lit("audiocaps").alias("task"), F.lit(config).alias("weight"),
+                                 *scores, F.current_timestamp().alias("logged_at")), ledger_dir)
     return out
 
 
@@ -276,10 +271,9 @@ def pending_embeddings(spark: SparkSession, base_dir: str, config: str = "cfg-a9
               .select("clip_id"))
     todo = m.select("clip_id", "task", "file_name").join(cached, "clip_id", "left_anti")
     out_dir = out_dir or scratch_path(spark, "pending-embeddings")
-    todo.write.mode("overwrite").partitionBy("task").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("clip_id", "task", "file_name")
-
-
+    todo.write.partitionBy("task").parquet(out_dir)
+    # Without pending clips no file is written that a schema could be read from.
+    return spark.read.schema(todo.schema).parquet(out_dir).select("clip_id", "task", "file_name")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -24,8 +24,8 @@ def segment_list_manifest(spark: SparkSession, segment_files: dict[str, str], fi
 
     ``segment_files`` maps a split to its segment-list path; ``files`` holds the existing clip
     files as (ytid, split, file_name) (see :func:`source_id_files` for 'Y<ytid>_...' names).
-    Returns (manifest, listed and missing counts per split); the manifest is written to
-    ``out_dir`` and read back.
+    Returns (manifest, listed and missing counts per split), written to the new folders
+    ``out_dir`` and ``out_dir``-missing and read back.
     """
     parts = [media.read_segments(spark, path).withColumn("split", F.lit(split))
              for split, path in segment_files.items()]
@@ -39,9 +39,9 @@ def segment_list_manifest(spark: SparkSession, segment_files: dict[str, str], fi
     missing = joined.groupBy("split").agg(F.count(F.lit(1)).cast("bigint").alias("listed"),
                                           F.count_if(F.col("file_name").isNull()).cast("bigint").alias("missing"))
     out_dir = out_dir or scratch_path(spark, "segment-manifest")
-    joined.filter(F.col("file_name").isNotNull()).select("ytid", "file_name", "label", "split") \
-        .write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir), missing
+    joined.filter(F.col("file_name").isNotNull()).select("ytid", "file_name", "label", "split").write.parquet(out_dir)
+    missing.write.parquet(f"{out_dir.rstrip('/')}-missing")
+    return spark.read.parquet(out_dir), spark.read.parquet(f"{out_dir.rstrip('/')}-missing")
 
 
 def source_id_files(files: DataFrame) -> DataFrame:
@@ -95,10 +95,10 @@ def ingest_wav_corpus(spark: SparkSession, root: str, out_dir: str | None = None
     ship_package(spark)
     out_dir = out_dir or scratch_path(spark, "wav-ingest")
     decoded = media.load_wav(spark, root, on_error)
-    decoded.write.mode("overwrite").parquet(f"{out_dir}/all")
+    decoded.write.parquet(f"{out_dir}/all")
     rows = spark.read.parquet(f"{out_dir}/all")
-    rows.filter(F.col("error").isNull()).drop("error").write.mode("overwrite").parquet(f"{out_dir}/waveforms")
-    rows.filter(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite") \
+    rows.filter(F.col("error").isNull()).drop("error").write.parquet(f"{out_dir}/waveforms")
+    rows.filter(F.col("error").isNotNull()).select("path", "error").write \
         .parquet(f"{out_dir}/quarantine")
     return rows.select("path", "sample_rate", "channels", "samples", "error")
 
@@ -135,7 +135,7 @@ def convert_corpus(spark: SparkSession, root: str, dest: str, rate: int = 16000,
                  pa.array(data, pa.binary())], names=["path", "sample_rate", "n_samples", "content"])
     encoded = out.mapInArrow(encode, "path string, sample_rate int, n_samples long, content binary")
     index_dir = f"{dest.rstrip('/')}/_index"
-    encoded.write.mode("overwrite").parquet(index_dir)
+    encoded.write.parquet(index_dir)
     written = spark.read.parquet(index_dir)
     if write_wav_files:
         media.write_files(written, dest)

@@ -59,9 +59,9 @@ def refresh_cache(spark: SparkSession, updates: DataFrame, cache_dir: str, rejec
                   dim: int = EMBEDDING_DIM) -> DataFrame:
     """Upsert computed clip embeddings into the cache snapshot table by (clip_id, config_id).
 
-    Updates with a null, wrong-length or non-finite embedding are appended to ``reject_dir``
-    with a reason and change nothing. A valid update replaces the cached row when its
-    computed_at is later or the key is new; rerunning the same updates is a no-op.
+    Updates with a null, wrong-length or non-finite embedding change nothing; they go to the
+    snapshot table ``reject_dir`` with a reason, once each. A valid update replaces the cached row
+    when its computed_at is later or the key is new; rerunning the same updates is a no-op.
     """
     cols = ["clip_id", "config_id", "embedding", "computed_at"]
     u = updates.select(*cols).dropDuplicates(["clip_id", "config_id", "computed_at"])
@@ -70,8 +70,8 @@ def refresh_cache(spark: SparkSession, updates: DataFrame, cache_dir: str, rejec
               .when(F.size(e) != dim, F.lit("wrong_length"))
               .when(~is_finite_vector(e), F.lit("non_finite")))
     tagged = u.withColumn("reason", reason)
-    store.append_rows(tagged.filter(F.col("reason").isNotNull()).withColumn("rejected_at", F.current_timestamp()),
-                      reject_dir)
+    rejected = tagged.filter(F.col("reason").isNotNull()).withColumn("rejected_at", F.current_timestamp())
+    store.upsert(spark, rejected, reject_dir, ["clip_id", "config_id", "computed_at"], ["reason"])
     valid = tagged.filter(F.col("reason").isNull()).select(*cols)
     return store.upsert(spark, valid, cache_dir, ["clip_id", "config_id"], ["computed_at"])
 

@@ -27,7 +27,7 @@ DIM = 32
 def cache_embeddings(spark: SparkSession, rows: DataFrame, cache_dir: str, config: str) -> DataFrame:
     """Write probe inputs under ``cache_dir`` partitioned by config and split, and read them
     back, so every later fit scans the cached rows instead of recomputing the joins."""
-    rows.withColumn("config_id", F.lit(config)).write.mode("overwrite") \
+    rows.withColumn("config_id", F.lit(config)).write \
         .partitionBy("config_id", "split").parquet(cache_dir)
     return spark.read.parquet(cache_dir).filter(F.col("config_id") == config).drop("config_id")
 
@@ -171,14 +171,20 @@ def cross_validate_probe(spark: SparkSession, base_dir: str, task: str = "us8k",
                                         "n", "accuracy", "std")))
 
 
+def known_classes(m: DataFrame, vocab: DataFrame, task: str) -> DataFrame:
+    """(clip_id, classes): the classes whose codes the label of a multi-label clip lists, each once.
+    Codes match exactly, case included; clips without a known code have no row."""
+    mids = vocab.filter(F.col("task") == task).select(strip_ws("mid").alias("_code"), "class_id")
+    listed = (m.filter((F.col("task") == task) & F.col("label").isNotNull())
+              .select("clip_id", F.explode(label_codes()).alias("_code")))
+    return (listed.join(F.broadcast(mids), "_code")
+            .groupBy("clip_id").agg(F.array_sort(F.collect_set("class_id")).alias("classes")))
+
+
 def multilabel_clips(spark: SparkSession, base_dir: str, task: str, config: str) -> DataFrame:
     """(clip_id, split, labels array<int> of known class ids, embedding) of a multi-label task."""
     m = manifest(spark, base_dir).filter((F.col("task") == task) & F.col("split").isin("train", "valid", "test"))
-    vocab = (read_table(spark, base_dir, "class_vocab").filter(F.col("task") == task)
-             .select(strip_ws("mid").alias("_code"), "class_id"))
-    codes = (m.filter(F.col("label").isNotNull()).select("clip_id", F.explode(label_codes()).alias("_code"))
-             .join(F.broadcast(vocab), "_code")
-             .groupBy("clip_id").agg(F.array_sort(F.collect_set("class_id")).alias("labels")))
+    codes = known_classes(m, read_table(spark, base_dir, "class_vocab"), task).withColumnRenamed("classes", "labels")
     vecs = (read_unique(spark, base_dir, "clip_vectors", ["clip_id", "config_id", "embedding"])
             .filter((F.col("config_id") == config) & usable_vector("embedding", DIM))
             .select("clip_id", F.transform("embedding", lambda x: x.cast("double")).alias("embedding")))

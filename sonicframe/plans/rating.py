@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sonicframe.functions.columns import clean_split, is_valid_number, strip_slash
 from sonicframe.operators.agreement import agreement_from_cells, agreement_report
-from sonicframe.session import checkpointer, ship_package
+from sonicframe.session import checkpointer, scratch_path, ship_package
 from sonicframe.sources.tables import read_table
 
 DEFAULT_RUN = "r-4c1e9a07"
@@ -48,14 +48,19 @@ def prediction_cells(spark: SparkSession, base_dir: str, run: str | None = None,
     return joined.groupBy("run_id", *split_key, "x", "y").agg(F.sum(F.col("w1") * F.col("w2")).alias("w"))
 
 
-def rating_agreement_report(spark: SparkSession, base_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+def rating_agreement_report(spark: SparkSession, base_dir: str, run: str = DEFAULT_RUN,
+                            out_dir: str | None = None) -> DataFrame:
     """SRCC, LCC, KTAU, MSE and N of one run's predictions against all human ratings.
 
-    Returns five rows (metric, value) in that order; fewer than two valid pairs is an error.
+    Returns five rows (metric, value) in that order, also written to the new folder ``out_dir``;
+    fewer than two valid pairs is an error.
     """
     ship_package(spark)
     cells = prediction_cells(spark, base_dir, run).drop("run_id")
-    return agreement_report(cells, materialize=_checkpointed(spark))
+    report = agreement_report(cells, materialize=_checkpointed(spark)).coalesce(1)
+    out_dir = out_dir or scratch_path(spark, "rating-report")
+    report.write.parquet(out_dir)
+    return spark.read.schema(report.schema).parquet(out_dir)
 
 
 def rating_agreement_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -337,7 +342,6 @@ def ingest_rated_pairs(spark: SparkSession, base_dir: str, out_dir: str | None =
     reason; exact repeated rows collapse; the clean table replaces any earlier output under
     ``out_dir``/clean and is returned as read back from there.
     """
-    from sonicframe.session import scratch_path
     out_dir = out_dir or scratch_path(spark, "rated-pairs")
     raw = read_table(spark, base_dir, "rated_pairs").dropDuplicates(["pair_id"])
     s = F.col("average_score")
@@ -345,13 +349,13 @@ def ingest_rated_pairs(spark: SparkSession, base_dir: str, out_dir: str | None =
               .when(F.isnan(s), F.lit("nan_score"))
               .when((s < 0) | (s > 10), F.lit("out_of_range")))
     tagged = raw.withColumn("reason", reason)
-    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    tagged.filter(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine")
     clean = (tagged.filter(F.col("reason").isNull())
              .select("pair_id", strip_slash("wav_file_name").alias("wav_file_name"), "text",
                      "average_score", "n_raters",
                      F.when(F.col("split") == "validation", F.lit("valid")).otherwise(F.col("split")).alias("split"),
                      "rated_at"))
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    clean.write.parquet(f"{out_dir}/clean")
     return spark.read.parquet(f"{out_dir}/clean").select(
         "pair_id", "wav_file_name", "text", "average_score", "n_raters", "split", "rated_at")
 
@@ -364,12 +368,11 @@ def export_run_predictions(spark: SparkSession, base_dir: str, run: str = DEFAUL
     clamped; null stays null and NaN stays NaN.
     """
     from sonicframe.functions.columns import scale_score, unscale_score
-    from sonicframe.session import scratch_path
     out_dir = out_dir or scratch_path(spark, "predictions")
     rows = (read_table(spark, base_dir, "pair_predictions")
             .filter(F.col("run_id") == run)
             .select("wav_file_name", unscale_score(scale_score("pred_score")).alias("pred_score")))
-    rows.write.mode("overwrite").option("header", True).csv(out_dir)
+    rows.write.option("header", True).csv(out_dir)
     return rows
 
 

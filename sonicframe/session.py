@@ -43,7 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, configuring one only when the session has none.
 
     On a cluster ``spark.checkpoint.dir`` names a shared file system folder and is used as is.
-    Local sessions without the setting get a fresh folder of their own.
+    Local sessions without the setting get a fresh folder of their own; on a cluster the setting
+    is required, as executors cannot read a folder on the driver's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.replace("file:", "", 1) if current.startswith("file:/") else current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="sonicframe-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

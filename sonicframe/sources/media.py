@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import wave
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,13 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
             .option("quote", '"').option("header", False).csv(path))
 
 
+def read_manifest(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Rows of CSV files with a header line, such as manifests and prediction files. Columns are
+    matched by position and checked against the names in the header; quoted fields may span lines."""
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("multiLine", True).option("escape", '"').csv(path))
+
+
 def read_keyed_json(spark: SparkSession, path: str, value_schema: str) -> DataFrame:
     """A JSON object keyed by clip id, one object per file, as (key, value struct) rows."""
     text = spark.read.option("wholetext", True).text(path)
@@ -62,16 +70,27 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
     return lines.filter(F.col("line") != "")
 
 
+def media_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """(path, size, content) of every file under ``root`` whose name ends with ``suffix``.
+
+    Spark's file source gives no row for an empty file but has it in its list of files, so the
+    files of that list without a row are added. Files whose names start with '_' or '.' are hidden.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", f"*{suffix}").load(root))
+    found = files.select(_relative("path", root).alias("path"), F.col("length").cast("bigint").alias("size"), "content")
+    listed = spark.createDataFrame([(unquote(name),) for name in files.inputFiles()], "path string")
+    empty = listed.select(_relative("path", root).alias("path")).join(found.select("path"), "path", "left_anti")
+    return found.unionByName(empty.select("path", F.lit(0).cast("bigint").alias("size"), F.lit(b"").alias("content")))
+
+
 def list_media(spark: SparkSession, root: str, suffix: str = ".wav") -> DataFrame:
     """(path, size) of every file under ``root`` whose name ends with ``suffix``.
 
     File content is never read: only path and length are selected from ``binaryFile``.
     Raises when nothing matches.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", f"*{suffix}").load(root))
-    out = files.select(_relative("path", root).alias("path"), F.col("length").cast("bigint").alias("size"))
-    out = out.filter(F.col("path").endswith(suffix))
+    out = media_files(spark, root, suffix).select("path", "size").filter(F.col("path").endswith(suffix))
     if out.limit(1).count() == 0:
         raise FileNotFoundError(f"no '{suffix}' files under {root}")
     return out
@@ -141,10 +160,8 @@ def load_wav(spark: SparkSession, root: str, on_error: str = "record", suffix: s
     """
     if on_error not in ("record", "fail"):
         raise ValueError(f"unknown on_error: {on_error}")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", f"*{suffix}").load(root))
-    rel = files.select(_relative("path", root).alias("path"), "content")
-    return rel.mapInArrow(_decode_batches(on_error), WAV_SCHEMA)
+    files = media_files(spark, root, suffix).select("path", "content")
+    return files.mapInArrow(_decode_batches(on_error), WAV_SCHEMA)
 
 
 NPY_SCHEMA = "stem string, n_frames int, frames array<array<float>>, error string"
@@ -179,9 +196,7 @@ def _npy_batches(bands_first: bool):
 
 def load_npy(spark: SparkSession, root: str, bands_first: bool = True) -> DataFrame:
     """Read ``.npy`` spectrogram files (bands x time when ``bands_first``) as time-first frames."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.npy").load(root))
-    named = files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), "content")
+    named = media_files(spark, root, ".npy").select(F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), "content")
     return named.mapInArrow(_npy_batches(bands_first), NPY_SCHEMA)
 
 
