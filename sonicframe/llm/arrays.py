@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +17,53 @@ from pyspark.sql import functions as F
 
 from sonicframe.llm.shared import file_system, written
 
-_MAPS: dict[str, np.memmap] = {}
+_MAPS: dict[str, Part] = {}
+_LARGE = 255  # a count takes one byte; from this one on it is listed apart
 _SUMMARY = "part bigint, keys bigint, total bigint, once bigint, twice bigint, thrice bigint, four_times bigint"
 
 
+@dataclass(frozen=True)
+class Part:
+    """One file: ``keys`` in ascending order, a byte for each of their counts, and the places and
+    values of those counts that need more."""
+
+    keys: np.ndarray
+    small: np.ndarray
+    large: tuple[tuple[np.ndarray, np.ndarray], ...]
+
+    def counts(self, column: int, at: np.ndarray) -> np.ndarray:
+        """One count of each of the keys at the places ``at``."""
+        out = self.small[column][at].astype(np.int64)
+        big = np.flatnonzero(out == _LARGE)
+        places, values = self.large[column]
+        out[big] = values[np.searchsorted(places, at[big].astype(np.uint64))]
+        return out
+
+
+def packed(keys: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+    """The arrays that make up a file: the lengths of the others, keys, large counts, small counts."""
+    large = [np.flatnonzero(v >= _LARGE) for v in values.T]
+    yield np.array([len(keys), *map(len, large)], np.uint64)
+    yield keys
+    for places, v in zip(large, values.T):
+        yield places.astype(np.uint64)
+        yield v[places].astype(np.uint64)
+    yield np.minimum(values.T, _LARGE).astype(np.uint8)
+
+
+def unpacked(data: np.ndarray, columns: int) -> Part:
+    """Views of the arrays in the bytes of a file."""
+    lengths = data[:8 * (columns + 1)].view(np.uint64).astype(int)
+    ends = 8 * np.cumsum([columns + 1, lengths[0], *np.repeat(lengths[1:], 2)])
+    words = [data[a:b].view(np.uint64) for a, b in zip(ends[:-1], ends[1:])]
+    return Part(words[0], data[ends[-1]:].reshape(columns, -1), tuple(zip(words[1::2], words[2::2])))
+
+
 @dataclass(frozen=True)
 class HashArrays:
-    """``parts`` files (a power of two), chosen by a key's leading bits. Each holds its keys in
-    ascending order and then each of ``columns`` arrays of counts. ``summary`` has the number of
-    keys, and the sum of the first count and how often it is 1, 2, 3 and 4."""
+    """``parts`` files (a power of two), chosen by a key's leading bits, each with ``columns``
+    counts for a key. ``summary`` has the number of keys, and the sum of the first count and how
+    often it is 1, 2, 3 and 4."""
 
     folder: str
     parts: int
@@ -37,24 +76,24 @@ class HashArrays:
         out = np.zeros((len(wanted), self.columns), np.int64)
         cuts = np.searchsorted(part_of(wanted, self.parts), np.arange(self.parts + 1))
         for part in np.flatnonzero(np.diff(cuts)):
-            words = mapped(f"{self.folder}/{part}.bin")
-            n = len(words) // (self.columns + 1)
-            if not n:
-                continue
+            stored = self.part(part)
             mine = slice(cuts[part], cuts[part + 1])
-            at = np.minimum(np.searchsorted(words[:n], wanted[mine]), n - 1)
-            hit = words[at] == wanted[mine]
+            at = np.minimum(np.searchsorted(stored.keys, wanted[mine]), len(stored.keys) - 1)
+            hit = stored.keys[at] == wanted[mine]
             for c in range(self.columns):
-                out[mine, c] = np.where(hit, words[(c + 1) * n + at], 0)
+                out[mine, c] = np.where(hit, stored.counts(c, at), 0)
         return out[back]
 
+    def part(self, number: int) -> Part:
+        return mapped(f"{self.folder}/{number}.bin", self.columns)
+
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     bits = parts.bit_length() - 1
     return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
 
 
-def mapped(path: str) -> np.ndarray:
+def mapped(path: str, columns: int) -> Part:
     """Map a file into memory; one in a remote store is first copied to the worker's own disk."""
     if path not in _MAPS:
         system, name = file_system(path)
@@ -63,7 +102,7 @@ def mapped(path: str) -> np.ndarray:
             with system.open_input_stream(name) as source, open(local, "wb") as out:
                 shutil.copyfileobj(source, out)
             name = local
-        _MAPS[path] = np.memmap(name, np.uint64, "r") if os.path.getsize(name) else np.zeros(0, np.uint64)
+        _MAPS[path] = unpacked(np.memmap(name, np.uint8, "r").view(np.ndarray), columns)
     return _MAPS[path]
 
 
@@ -86,9 +125,8 @@ def store(counts: DataFrame, columns: list[str], parts: int, folder: str) -> Has
         system.create_dir(os.path.dirname(name), recursive=True)
         draft = f"{name}.{uuid.uuid4().hex}"
         with system.open_output_stream(draft, compression=None) as out:
-            out.write(keys.tobytes())
-            for c in range(len(columns)):
-                out.write(np.ascontiguousarray(values[:, c]).astype(np.uint64).tobytes())
+            for piece in packed(keys, values):
+                out.write(piece.tobytes())
         system.move(draft, name)
         first = values[:, 0]
         return pa.table({n: [int(v)] for n, v in zip(_SUMMARY.replace(" bigint", "").split(", "), (part, len(keys), first.sum(), *((first == k).sum() for k in (1, 2, 3, 4))))})

@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonicframe.llm.arrays import HashArrays, mapped, merged, part_of, store
+from sonicframe.llm.arrays import HashArrays, merged, part_of, store
 from sonicframe.llm.labelled import fold
 from sonicframe.llm.shared import written
 from sonicframe.llm.words import NON_SPACE, hashed_words, mix, slices
 from sonicframe.session import scratch_path
 
 _END = np.uint64(0x51ED270B76A1D5F3)  # stands for the end of a text, and before its first word
-_PART_CHARS = 32 << 20  # text whose pairs go to one part
-_HELD = 4_000_000  # counts a task keeps before it passes them on
+_PART_CHARS = 16 << 20  # text whose pairs go to one part
+_HELD = 1_500_000  # counts a task keeps before it passes them on
 _COUNTS = "part bigint, key bigint, n bigint"
 _PAIR_PARTS = ["seen", "after_once", "after_twice", "after_more", "follows"]
 
@@ -90,9 +90,9 @@ def _pair_statistics(pairs: HashArrays, parts: int, documents: DataFrame) -> Dat
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.column("id").to_pylist():
-                words = mapped(f"{pairs.folder}/{part}.bin")
-                keys, n = np.asarray(words[:len(words) // 2]), np.asarray(words[len(words) // 2:]).astype(np.int64)
-                keys, n = unmix(keys[n > 0]), n[n > 0]
+                stored = pairs.part(part)
+                n = stored.counts(0, np.arange(len(stored.keys)))
+                keys, n = unmix(stored.keys[n > 0]), n[n > 0]
                 zero = np.zeros(len(n), np.int64)
                 before = np.stack([n, n == 1, n == 2, n > 2, zero], 1).astype(np.int64)
                 after = np.stack([zero, zero, zero, zero, zero + 1], 1)
