@@ -38,13 +38,18 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 class Bands:
     """Size bands for one similarity. Band k holds sets of ``start(k)`` to ``start(k + 1) - 1``
-    shingles; a set's partners lie in its own band or the next ones it can reach."""
+    shingles; a set's partners lie in its own band or the next ones it can reach.
+
+    The less alike sets may be, the more words a sketch needs and the fewer shingles are in each.
+    Below 85% many words then hold too few to tell sets apart; narrower bands, whose sets differ less
+    in size, and more spare words keep the number of join keys down."""
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
+        steps, self.spare = (1, 0.2) if percent >= 85 else (3, 0.8)
         self.starts = [1]
         while self.starts[-1] < 1 << 40:
-            self.starts.append(max(self.starts[-1] + 1, self.starts[-1] * 100 // percent))
+            self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * (100 / percent) ** (1 / steps))))
         self.array = np.array(self.starts)
 
     def words(self, band: int) -> tuple[int, int]:
@@ -52,7 +57,7 @@ class Bands:
         are equal at least."""
         largest = self.starts[band + 1] - 1
         differ = (100 - self.percent) * 2 * largest // (100 + self.percent)
-        spare = 1 + differ // 12
+        spare = 1 + int(differ * self.spare)
         return (differ + spare, spare) if differ else (0, 0)
 
     def reached(self, n: int) -> range:
@@ -64,7 +69,9 @@ class Bands:
 
 def sketch_words(items: np.ndarray, bands: Bands) -> np.ndarray:
     """Join keys of one set: for each band it reaches, a hash of band, place and value of each
-    sketch word. Words with fewer than two bits are equal in many unrelated sets and are left out.
+    sketch word. The exclusive or of its shingles' hashes is part of the key, so that words with few
+    bits are not equal by chance. Words with fewer than two bits stand for one common shingle or
+    none; they are equal in many unrelated sets and are left out.
     If a set has so many of them that they could be the only equal ones, the same holds for its
     partner, and both add another sketch with other hashes. The last sketch leaves nothing out."""
     out = [np.zeros(0, np.uint64)]
@@ -73,9 +80,11 @@ def sketch_words(items: np.ndarray, bands: Bands) -> np.ndarray:
         for draw in range(_DRAWS if count else 0):
             salt = mix(np.array([band * _DRAWS + draw + 1], np.uint64))
             spread = mix(items ^ salt)
-            words = np.zeros(count, np.uint64)
-            np.bitwise_xor.at(words, ((spread >> np.uint64(32)) % np.uint64(count)).astype(np.int64), np.uint64(1) << (spread & np.uint64(63)))
-            keys = mix(mix(words ^ salt) + np.arange(count, dtype=np.uint64))
+            words, sums = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
+            place = ((spread >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
+            np.bitwise_xor.at(words, place, np.uint64(1) << (spread & np.uint64(63)))
+            np.bitwise_xor.at(sums, place, spread)
+            keys = mix(mix(words ^ salt) + np.arange(count, dtype=np.uint64)) ^ sums
             strong = np.bitwise_count(words) > 1
             if draw == _DRAWS - 1:
                 strong[:] = True
