@@ -147,7 +147,7 @@ def count_evidence(texts: pa.Array, toxic: np.ndarray, support: float, ratio: fl
     return keys[strong], odds[strong]
 
 
-def fit_field(texts: pa.Array, toxic: np.ndarray, support: float = 0.03, ratio: float = 20.0) -> Field:
+def fit_field(texts: pa.Array, toxic: np.ndarray, support: float = 0.01, ratio: float = 8.0) -> Field:
     """Count the evidence on one half of the texts and fit the field's weights on the other, so
     that words seen in one text only are not trusted. Without both toxic and clean texts every
     document scores the share of toxic ones."""
