@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from sonicframe.llm import decontaminate
 from sonicframe.llm.components import components
@@ -44,9 +45,10 @@ def shingle_set(text, size=4):
     return frozenset(tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
-def test_near_copies_equal_brute_force(spark, folder):
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_near_copies_equal_brute_force(spark, folder, size, percent):
     documents = table(spark, folder, "documents")
-    sets = [(r.doc_id, shingle_set(r.text)) for r in documents.filter("doc_id is not null").collect()]
+    sets = [(r.doc_id, shingle_set(r.text, size)) for r in documents.filter("doc_id is not null").collect()]
     holders, linked = defaultdict(list), []
     for k, (_, items) in enumerate(sets):
         shared = defaultdict(int)
@@ -54,12 +56,12 @@ def test_near_copies_equal_brute_force(spark, folder):
             for other in holders[item]:
                 shared[other] += 1
             holders[item].append(k)
-        linked += [(k, o) for o, n in shared.items() if 100 * n >= 85 * (len(items) + len(sets[o][1]) - n)]
+        linked += [(k, o) for o, n in shared.items() if 100 * n >= percent * (len(items) + len(sets[o][1]) - n)]
     find, smallest = groups(linked), {}
     for k, (doc, _) in enumerate(sets):
         smallest[find(k)] = min(doc, smallest.get(find(k), doc))
     expected = sorted((doc, len(items), smallest[find(k)]) for k, (doc, items) in enumerate(sets))
-    assert sorted(tuple(r) for r in near_copies(documents, 4, 85).filter("doc_id is not null").collect()) == expected
+    assert sorted(tuple(r) for r in near_copies(documents, size, percent).filter("doc_id is not null").collect()) == expected
 
 
 def test_one_of_each_group_stays(spark):
