@@ -12,14 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicframe.llm.shared import file_system, written
+from sonicframe.llm.shared import file_system
 
-_MAPS: dict[str, Part] = {}
+_COPIES: dict[str, str] = {}
 _LARGE = 255  # a count takes one byte; from this one on it is listed apart
-_SUMMARY = "part bigint, keys bigint, total bigint, once bigint, twice bigint, thrice bigint, four_times bigint"
+_SUMMARY = "keys bigint, name bigint, total bigint, once bigint, twice bigint, thrice bigint, four_times bigint"
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,14 @@ def unpacked(data: np.ndarray, columns: int) -> Part:
 @dataclass(frozen=True)
 class HashArrays:
     """``parts`` files (a power of two), chosen by a key's leading bits, each with ``columns``
-    counts for a key. ``summary`` has the number of keys, and the sum of the first count and how
-    often it is 1, 2, 3 and 4."""
+    counts for a key. ``size`` is the number of keys; ``summary`` has for each of the counts its sum
+    and how often it is 1, 2, 3 and 4."""
 
     folder: str
     parts: int
     columns: int
-    summary: tuple[int, ...]
+    size: int
+    summary: tuple[tuple[int, ...], ...]
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The counts of each key (one row per key), 0 for unknown ones."""
@@ -94,16 +95,17 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 def mapped(path: str, columns: int) -> Part:
-    """Map a file into memory; one in a remote store is first copied to the worker's own disk."""
-    if path not in _MAPS:
+    """Map a file into memory for as long as the result is in use, so that a worker never holds all
+    files at once. One in a remote store is first copied to the worker's own disk."""
+    if path not in _COPIES:
         system, name = file_system(path)
         if not isinstance(system, fs.LocalFileSystem):
             local = os.path.join(tempfile.mkdtemp(prefix="arrays-"), "part.bin")
             with system.open_input_stream(name) as source, open(local, "wb") as out:
                 shutil.copyfileobj(source, out)
             name = local
-        _MAPS[path] = unpacked(np.memmap(name, np.uint8, "r").view(np.ndarray), columns)
-    return _MAPS[path]
+        _COPIES[path] = name
+    return unpacked(np.memmap(_COPIES[path], np.uint8, "r").view(np.ndarray), columns)
 
 
 def merged(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,26 +116,46 @@ def merged(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(values, first, axis=0) if len(first) else values
 
 
-def store(counts: DataFrame, columns: list[str], parts: int, folder: str) -> HashArrays:
-    """Store ``counts`` (part, key and ``columns``; equal keys are added up) under ``folder``. Keys
-    must be well-mixed hashes, so that parts are alike. A part that is written again has the same
-    content and takes its name in one step."""
-    def write(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        keys, values = merged(table.column("key").to_numpy().view(np.uint64), np.stack([table.column(c).to_numpy() for c in columns], 1))
-        system, name = file_system(f"{folder}/{part}.bin")
-        system.create_dir(os.path.dirname(name), recursive=True)
-        draft = f"{name}.{uuid.uuid4().hex}"
-        with system.open_output_stream(draft, compression=None) as out:
-            for piece in packed(keys, values):
-                out.write(piece.tobytes())
-        system.move(draft, name)
-        first = values[:, 0]
-        return pa.table({n: [int(v)] for n, v in zip(_SUMMARY.replace(" bigint", "").split(", "), (part, len(keys), first.sum(), *((first == k).sum() for k in (1, 2, 3, 4))))})
-
-    # An empty row for each part gives every part a file.
-    every = counts.sparkSession.range(parts).select(F.col("id").alias("part"), F.shiftleft("id", 65 - parts.bit_length()).alias("key") if parts > 1 else F.lit(0).cast("long").alias("key"),
-                                                    *[F.lit(0).cast("long").alias(c) for c in columns])
-    rows = counts.select("part", "key", *columns).union(every).groupBy("part").applyInArrow(write, _SUMMARY)
-    total = written(rows, "arrays").agg(*[F.sum(c) for c in ("keys", "total", "once", "twice", "thrice", "four_times")]).first()
-    return HashArrays(folder, parts, len(columns), (total[0] - parts, *total[1:]))
+def blob(keys: np.ndarray, values: np.ndarray) -> bytes:
+    return b"".join(piece.tobytes() for piece in packed(keys, values))
+
+
+def from_blobs(column: pa.ChunkedArray, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of all blobs of a column, in order. Nulls have none."""
+    keys, values = [np.zeros(0, np.uint64)], [np.zeros((0, columns), np.int64)]
+    for data in column.drop_null().to_pylist():
+        part = unpacked(np.frombuffer(data, np.uint8), columns)
+        every = np.arange(len(part.keys))
+        keys.append(part.keys)
+        values.append(np.stack([part.counts(c, every) for c in range(columns)], 1))
+    return np.concatenate(keys), np.concatenate(values)
+
+
+def write_part(folder: str, part: int, parts: int, keys: np.ndarray, values: np.ndarray) -> None:
+    """Write one file of ``folder``; equal keys are added up. A part that is written again has the
+    same content and takes its name in one step."""
+    # The lowest key of the part, with counts of 0, keeps every file from being empty.
+    lowest = np.array([part << (65 - parts.bit_length()) if parts > 1 else 0], np.uint64)
+    keys, values = merged(np.concatenate([lowest, keys]), np.concatenate([np.zeros((1, values.shape[1]), np.int64), values]))
+    system, name = file_system(f"{folder}/{part}.bin")
+    system.create_dir(os.path.dirname(name), recursive=True)
+    draft = f"{name}.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as out:
+        for piece in packed(keys, values):
+            out.write(piece.tobytes())
+    system.move(draft, name)
+
+
+def opened(spark: SparkSession, folder: str, parts: int, columns: int) -> HashArrays:
+    """The written files of ``folder``, with their summary."""
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch.column("id").to_pylist():
+                part = mapped(f"{folder}/{number}.bin", columns)
+                every = np.arange(len(part.keys))
+                counts = [part.counts(c, every) for c in range(columns)]
+                rows = [(len(every) - 1, c, n.sum(), *((n == k).sum() for k in (1, 2, 3, 4))) for c, n in enumerate(counts)]
+                yield pa.RecordBatch.from_arrays([pa.array([int(v) for v in column]) for column in zip(*rows)], _SUMMARY.replace(" bigint", "").split(", "))
+    found = spark.range(0, parts, 1, min(parts, 200)).mapInArrow(summarize, _SUMMARY)
+    rows = found.groupBy("name").agg(*[F.sum(c) for c in ("keys", "total", "once", "twice", "thrice", "four_times")]).orderBy("name").collect()
+    return HashArrays(folder, parts, columns, rows[0][1], tuple(tuple(row[2:]) for row in rows))

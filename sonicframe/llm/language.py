@@ -1,9 +1,10 @@
-"""Text scores from a bigram model with interpolated modified Kneser-Ney smoothing.
+"""Text scores from a trigram model with interpolated modified Kneser-Ney smoothing.
 
-Counts of words and word pairs are added up in Spark and stored as sorted hash arrays, which the
-scoring workers map into memory. A word's probability combines its discounted count after the
-previous word with the number of different words it follows, and that with an equal share for each
-known word and one for all unknown ones.
+Runs of three words are counted in Spark and stored as sorted hash arrays, which the scoring workers
+map into memory. A word's probability combines its discounted count after the two words before it
+with the number of different words that come before it and its predecessor, that with the number of
+different words it follows, and that with an equal share for each known word and one for all unknown
+ones.
 """
 
 from __future__ import annotations
@@ -16,17 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonicframe.llm.arrays import HashArrays, merged, part_of, store
+from sonicframe.llm.arrays import HashArrays, blob, from_blobs, merged, opened, part_of, write_part
 from sonicframe.llm.labelled import fold
-from sonicframe.llm.shared import written
 from sonicframe.llm.words import NON_SPACE, hashed_words, mix, slices
-from sonicframe.session import scratch_path
+from sonicframe.session import scratch_path, ship_package
 
 _END = np.uint64(0x51ED270B76A1D5F3)  # stands for the end of a text, and before its first word
-_PART_CHARS = 16 << 20  # text whose pairs go to one part
-_HELD = 1_500_000  # counts a task keeps before it passes them on
-_COUNTS = "part bigint, key bigint, n bigint"
-_PAIR_PARTS = ["seen", "after_once", "after_twice", "after_more", "follows"]
+_START = np.uint64(0xC2B2AE3D27D4EB4F)  # stands for the two words before the first one
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_TOP = np.uint64(0xFFFFF << 44)
+_PART_CHARS = 8 << 20  # text whose runs of words go to one part
+_HELD = 1_000_000  # different runs a task keeps before it passes them on
+_RUNS = "part bigint, before binary, last binary, word binary"
+_AROUND = 6  # counts of a word: see Model
 
 
 def sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,74 +38,84 @@ def sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, rows[1:], _END), rows + np.arange(len(rows))
 
 
-def pair_keys(words: np.ndarray) -> np.ndarray:
-    """A key for each word and the one before. Words have 32 bits in it, so that a key can be
-    turned back into both."""
-    before = np.concatenate([[_END], words[:-1]]) if len(words) else words
-    return mix((before & np.uint64(0xFFFFFFFF00000000)) | (words >> np.uint64(32)))
+def joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A key for what comes before a word and the word, from all bits of both hashes."""
+    return mix(before * _FACTOR + word)
 
 
-def _undo(x: np.ndarray, shift: int) -> np.ndarray:
-    out = x
-    for _ in range(64 // shift):
-        out = x ^ (out >> np.uint64(shift))
-    return out
+def triple_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A key for a word and the two before it. It leads with bits of those two, so that all that
+    follows them is in one part."""
+    return (before & _TOP) | (joined(before, word) & ~_TOP)
 
 
-def unmix(x: np.ndarray) -> np.ndarray:
-    """The inverse of ``mix``."""
-    x = _undo(x, 31) * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
-    x = _undo(x, 27) * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
-    return _undo(x, 30)
+def contexts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of a sequence a key of the two words before it, and the one before it."""
+    last = np.concatenate([[_END], words])[:-1]
+    before = np.concatenate([[_START], joined(last, words)])[:-1]
+    return np.where(last == _END, _START, before), last
 
 
-def _counted(documents: DataFrame, keys_of, parts: int) -> DataFrame:
-    """Counts of the keys of all texts, added up within each task as far as memory allows."""
+def _distinct(keys: np.ndarray, n: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """Add up the rows of ``n`` with equal keys; ``others`` are alike for equal keys."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return [keys[first], np.add.reduceat(n[order], first, axis=0) if len(first) else n, *[o[order[first]] for o in others]]
+
+
+def _kinds(n: np.ndarray) -> list[np.ndarray]:
+    """Columns that add up to the sum of counts and how many are 1, 2 and more."""
+    return [n, n == 1, n == 2, n > 2]
+
+
+def _send(part: np.ndarray, before: np.ndarray, last: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row for each part. What words have in common before them is written once."""
+    order = np.lexsort((before, part))
+    part, before, last, word, n = (x[order] for x in (part, before, last, word, n))
+    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else np.zeros(1, np.int64)
+    rows = []
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        some = before[low:high]
+        first = np.flatnonzero(np.concatenate([[True], some[1:] != some[:-1]]))
+        rows.append((int(part[low]), blob(some[first], np.diff(first, append=high - low)[:, None]), last[low:high][first].tobytes(), blob(word[low:high], n[low:high])))
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), *[pa.binary()] * 3))], ["part", "before", "last", "word"])
+
+
+def _received(table: pa.Table, columns: int) -> tuple[np.ndarray, ...]:
+    """What ``_send`` was given: before, last, word and n of all rows."""
+    before, times = from_blobs(table.column("before"), 1)
+    last = np.frombuffer(b"".join(table.column("last").drop_null().to_pylist()), np.uint64)
+    return np.repeat(before, times[:, 0]), np.repeat(last, times[:, 0]), *from_blobs(table.column("word"), columns)
+
+
+def _triples(texts: DataFrame, parts: int) -> DataFrame:
+    """Counts of all runs of three words, added up within each task as far as memory allows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n, fresh = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+        held, fresh, waiting = [np.zeros(0, np.uint64), np.zeros((0, 1), np.int64), *[np.zeros(0, np.uint64)] * 3], [], 0
 
-        def add_up():
-            new = np.concatenate([keys, *fresh])
-            return merged(new, np.concatenate([n, np.ones(len(new) - len(keys), np.int64)]))
+        def add_up() -> list[np.ndarray]:
+            return _distinct(*[np.concatenate(c) for c in zip(held, *fresh)])
 
-        def send():
-            for low in range(0, len(keys), 200_000):
-                part = keys[low:low + 200_000]
-                yield pa.RecordBatch.from_arrays([pa.array(part_of(part, parts)), pa.array(part.view(np.int64)), pa.array(n[low:low + 200_000])], ["part", "key", "n"])
+        def send() -> pa.RecordBatch:
+            _, n, before, last, word = held
+            return _send(part_of(before, parts), before, last, word, n)
 
         for batch in batches:
-            for part in slices(batch, "text"):
-                fresh.append(keys_of(sequence(part.column("text"))[0]))
-                if sum(map(len, fresh)) > _HELD:
-                    keys, n = add_up()
-                    fresh = []
-                    if len(keys) > _HELD:
-                        yield from send()
-                        keys, n = keys[:0], n[:0]
-        keys, n = add_up()
-        yield from send()
-    return documents.select("text").mapInArrow(count, _COUNTS)
-
-
-def _pair_statistics(pairs: HashArrays, parts: int, documents: DataFrame) -> DataFrame:
-    """From the stored pairs: for each word how often it comes before others, before how many
-    different ones once, twice and more often, and after how many different ones it comes."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch.column("id").to_pylist():
-                stored = pairs.part(part)
-                n = stored.counts(0, np.arange(len(stored.keys)))
-                keys, n = unmix(stored.keys[n > 0]), n[n > 0]
-                zero = np.zeros(len(n), np.int64)
-                before = np.stack([n, n == 1, n == 2, n > 2, zero], 1).astype(np.int64)
-                after = np.stack([zero, zero, zero, zero, zero + 1], 1)
-                found, values = merged(mix(np.concatenate([keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)])), np.concatenate([before, after]))
-                for low in range(0, len(found), 200_000):
-                    some = found[low:low + 200_000]
-                    yield pa.RecordBatch.from_arrays([pa.array(part_of(some, parts)), pa.array(some.view(np.int64)), *[pa.array(np.ascontiguousarray(c)) for c in values[low:low + 200_000].T]],
-                                                     ["part", "key", *_PAIR_PARTS])
-    spark = documents.sparkSession
-    return spark.range(0, pairs.parts, 1, pairs.parts).mapInArrow(gather, "part bigint, key bigint, " + ", ".join(f"{c} bigint" for c in _PAIR_PARTS))
+            for piece in slices(batch, "text"):
+                words = sequence(piece.column("text"))[0]
+                before, last = contexts(words)
+                fresh.append(_distinct(triple_keys(before, words), np.ones((len(words), 1), np.int64), before, last, words))
+                waiting += len(fresh[-1][0])
+                if waiting > _HELD:
+                    held, fresh, waiting = add_up(), [], 0
+                    if len(held[0]) > _HELD:
+                        yield send()
+                        held = [c[:0] for c in held]
+        held = add_up()
+        yield send()
+    return texts.mapInArrow(count, _RUNS)
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray:
@@ -114,44 +127,79 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray
 
 @dataclass(frozen=True)
 class Model:
-    """``words`` counts each word, ``pairs`` each pair; ``around`` has the pair statistics of a word."""
-
-    words: HashArrays
+    """``triples`` counts each run of three words. ``after`` has for each two words how often others
+    follow, and how many different ones once, twice and more often. ``pairs`` has for each two words
+    how many different ones come before them; at the start of a text, how many texts start so.
+    ``around`` has for each word its count, how many different words it follows, and the sum and the
+    kinds of the counts in ``pairs`` that it begins."""
+
+    triples: HashArrays
+    after: HashArrays
     pairs: HashArrays
     around: HashArrays
-    kinds: tuple[int, ...]  # different pairs, and words that follow one, two, three and four others
-
-    def log_probabilities(self, sequence: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word after the one before it."""
-        cut = discounts(*self.pairs.summary[2:])
-        low_cut = discounts(*self.kinds[1:5])
-        vocabulary, different = self.words.summary[0], max(self.kinds[0], 1)
-        once, twice = self.kinds[1:3]
-        more = self.kinds[5] - once - twice
-        spare = (low_cut[1:] @ [once, twice, more]) / different if self.kinds[0] else 1.0
-        narrow = mix(sequence >> np.uint64(32))
-        around = self.around.lookup(narrow)
-        follows = around[:, 0]
-        lower = (follows - low_cut[np.minimum(follows, 3)]) / different + spare / (vocabulary + 1)
-        before = np.concatenate([self.around.lookup(mix(np.array([_END >> np.uint64(32)]))), around[:-1]])
-        seen = before[:, 1]
-        pair = self.pairs.lookup(pair_keys(sequence))[:, 0]
-        left = before[:, 2:5] @ cut[1:]
-        whole = np.maximum(seen, 1)
-        return np.log10(np.where(seen > 0, (pair - cut[np.minimum(pair, 3)]) / whole + left / whole * lower, lower))
+
+    def log_probabilities(self, words: np.ndarray, around: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word of a sequence after the two before it."""
+        def interpolated(n: np.ndarray, kinds: np.ndarray, cut: np.ndarray, lower: np.ndarray) -> np.ndarray:
+            whole = np.maximum(kinds[:, 0], 1)
+            return np.where(kinds[:, 0] > 0, (n - cut[np.minimum(n, 3)]) / whole + kinds[:, 1:] @ cut[1:] / whole * lower, lower)
+
+        before, last = contexts(words)
+        different, once, twice = self.around.summary[1][:3]
+        follows, cut = around[:, 1], discounts(*self.around.summary[1][1:])
+        spare = cut[1:] @ [once, twice, self.around.size - once - twice] / different if different else 1.0
+        chance = (follows - cut[np.minimum(follows, 3)]) / max(different, 1) + spare / (self.around.size + 1)
+        begins = np.concatenate([self.around.lookup(np.array([_END])), around])[:-1, 2:]
+        chance = interpolated(self.pairs.lookup(joined(last, words))[:, 0], begins, discounts(*self.pairs.summary[0][1:]), chance)
+        return np.log10(interpolated(self.triples.lookup(triple_keys(before, words))[:, 0], self.after.lookup(before), discounts(*self.triples.summary[0][1:]), chance))
 
 
 def train(documents: DataFrame) -> Model:
     """Count all whole texts of ``documents``."""
+    spark = documents.sparkSession
+    ship_package(spark)
     chars = documents.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = 1 << max(0, int(chars // _PART_CHARS)).bit_length()
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    folder = scratch_path(documents.sparkSession, "language-model")
-    words = store(_counted(texts, lambda w: w, parts), ["n"], parts, f"{folder}/words")
-    pairs = store(_counted(texts, pair_keys, parts), ["n"], parts, f"{folder}/pairs")
-    # ``follows`` comes first, so that the summary counts it.
-    around = store(_pair_statistics(pairs, parts, documents), ["follows", *_PAIR_PARTS[:4]], parts, f"{folder}/around")
-    return Model(words, pairs, around, around.summary[1:] + around.summary[:1])
+    folder = scratch_path(spark, "language-model")
+
+    def store_triples(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        before, last, word, n = _received(table, 1)
+        keys, n, before, last, word = _distinct(triple_keys(before, word), n, before, last, word)
+        write_part(f"{folder}/triples", part, parts, keys, n)
+        write_part(f"{folder}/after", part, parts, before, np.concatenate(_kinds(n), 1))
+        # Only the start of a text comes before its first word, so that one's texts are counted.
+        different = np.where(before == _START, n[:, 0], 1)
+        keys, n, last, word = _distinct(joined(last, word), np.stack([different, n[:, 0]], 1), last, word)
+        return pa.Table.from_batches([_send(part_of(keys, parts), last, last, word, n)])
+
+    def store_pairs(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        _, last, word, n = _received(table, 2)
+        keys, n, last, word = _distinct(joined(last, word), n, last, word)
+        write_part(f"{folder}/pairs", part, parts, keys, n[:, :1])
+        none = np.zeros((len(n), 1), np.int64)
+        as_word = np.concatenate([n[:, 1:], none + 1, none, none, none, none], 1)
+        as_last = np.concatenate([none, none, *_kinds(n[:, :1])], 1)
+        keys, n = merged(np.concatenate([word, last]), np.concatenate([as_word, as_last]))
+        cuts = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
+        some = np.flatnonzero(np.diff(cuts))
+        return pa.table({"part": pa.array(some, pa.int64()), "word": pa.array([blob(keys[cuts[k]:cuts[k + 1]], n[cuts[k]:cuts[k + 1]]) for k in some], pa.binary())})
+
+    def store_around(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        write_part(f"{folder}/around", part, parts, *from_blobs(table.column("word"), _AROUND))
+        return pa.table({"part": [part]})
+
+    def by_part(rows: DataFrame):
+        """Group by part; an empty row for each part gives every part a file."""
+        return rows.unionByName(spark.range(parts).select(F.col("id").alias("part")), allowMissingColumns=True).groupBy("part")
+
+    triples = _triples(documents.select(F.coalesce("text", F.lit("")).alias("text")), parts)
+    pairs = by_part(triples).applyInArrow(store_triples, _RUNS)
+    words = by_part(pairs).applyInArrow(store_pairs, "part bigint, word binary")
+    by_part(words).applyInArrow(store_around, "part bigint").agg(F.count("part")).first()
+    return Model(*[opened(spark, f"{folder}/{name}", parts, columns) for name, columns in (("triples", 1), ("after", 4), ("pairs", 1), ("around", _AROUND))])
 
 
 def score_texts(documents: DataFrame, learn_from: Column = None) -> DataFrame:
@@ -164,16 +212,17 @@ def score_texts(documents: DataFrame, learn_from: Column = None) -> DataFrame:
     only its end. Repeated rows each get a row and count each. An empty table gives no rows."""
     learn_from = fold(7) != 2 if learn_from is None else learn_from
     model = train(documents.filter(learn_from))
-    total, vocabulary = model.words.summary[1], model.words.summary[0]
+    total, vocabulary = model.around.summary[0][0], model.around.size
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double>")
     def score(text: pa.Array) -> pa.Array:
         columns = [[], [], [], []]
         for part in slices(pa.record_batch([text], ["text"]), "text"):
             words, rows = sequence(part.column(0))
-            count = model.words.lookup(words)[:, 0]
+            around = model.around.lookup(words)
+            count = around[:, 0]
             base = np.log10((count + 1) / (total + vocabulary + 1))
-            chance = model.log_probabilities(words)
+            chance = model.log_probabilities(words, around)
             for out, v in zip(columns, (np.ones(len(words), np.int64), (count > 0).astype(np.int64), base, chance)):
                 out.append(np.add.reduceat(v, rows[:-1]))
         join = lambda c, kind: pa.array(np.concatenate(c) if c else np.zeros(0), kind)
