@@ -42,9 +42,16 @@ def choose_pivots(vectors: DataFrame, count: int) -> dict[int, np.ndarray]:
     return out
 
 
-def post(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int) -> DataFrame:
-    """One row for each vector and each of its ``nearest`` pivots. Vectors with a number of
-    components that no pivot has share a single list."""
+def enough_nearest(pivots: int) -> int:
+    """How many of its nearest pivots a vector needs, so that the share of pairs at a cosine of 0.9
+    that have one in common stays level: 4 up to 500 pivots, and one more for each ten times as many
+    rows, which is about three times as many pivots."""
+    return 4 + max(0, math.ceil(2 * math.log10(max(pivots, 1) / 500)))
+
+
+def post(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int | None = None) -> DataFrame:
+    """One row for each vector and each of its ``nearest`` pivots (by default as many as their number
+    asks for). Vectors with a number of components that no pivot has share a single list."""
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = batch.column("unit")
@@ -54,7 +61,7 @@ def post(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int) -> Dat
                 part = batch.take(pa.array(rows))
                 x = part.column("unit").flatten().to_numpy().reshape(len(rows), size)
                 found = pivots.get(int(size), np.zeros((1, size)))
-                k = min(nearest, len(found))
+                k = min(nearest or enough_nearest(len(found)), len(found))
                 for low in range(0, len(rows), _BLOCK):
                     piece = part.slice(low, _BLOCK)
                     near = np.argsort(-(x[low:low + _BLOCK] @ found.T), axis=1, kind="stable")[:, :k].astype(np.int32)
@@ -102,7 +109,7 @@ def _compare(least: float, shared: int):
     return run
 
 
-def near_vectors(embeddings: DataFrame, least: float = 0.9, nearest: int = 4, shared: int = 1) -> DataFrame:
+def near_vectors(embeddings: DataFrame, least: float = 0.9, nearest: int | None = None, shared: int = 1) -> DataFrame:
     """Link all rows of ``embeddings`` (vec_id, embedding) with a cosine of ``least`` or more.
 
     Returns for each row vec_id, n_links (other rows linked directly), component_id (the smallest
@@ -111,8 +118,8 @@ def near_vectors(embeddings: DataFrame, least: float = 0.9, nearest: int = 4, sh
     Vectors of different length do not link. Rows with equal vectors, and so repeated rows, link with
     each other. An empty table gives no rows.
 
-    Candidates share ``shared`` of their ``nearest`` pivots. More nearest pivots find more pairs:
-    the default found all of them among ten thousand vectors of 64 components.
+    Candidates share ``shared`` of their ``nearest`` pivots. More nearest pivots find more pairs; by
+    default their number grows with that of the pivots.
     """
     v = F.col("embedding")
     doubles = F.transform(v, lambda x: x.cast("double"))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ import pytest
 from sonicframe.llm import decontaminate
 from sonicframe.llm.components import components
 from sonicframe.llm.jaccard import keep_one_of_each, near_copies
-from sonicframe.llm.pivots import near_vectors
+from sonicframe.llm.pivots import enough_nearest, near_vectors
 from sonicframe.llm.shared import table
 from sonicframe.llm.warc import archive_pages, read_records, write_archives
 from sonicframe.session import scratch_path
@@ -133,3 +134,15 @@ def test_single_record_is_read_by_its_identifier(spark):
     index = write_archives(pages, scratch_path(spark, "archive"))
     row = read_records(index.filter("record_id = 'urn:page:7'")).first()
     assert (row.url, bytes(row.payload)) == ("http://a.b/7\r\nX: y", b"<p>7</p>" * 9)
+
+
+@pytest.mark.parametrize("pivots", [404, 12_652])
+def test_near_vectors_share_a_pivot_at_every_size(pivots):
+    """Random directions at a cosine of 0.9, with the pivots of ten thousand and ten million rows."""
+    random = np.random.default_rng(1)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    points, a, b = (unit(random.standard_normal((n, 64))) for n in (pivots, 2000, 2000))
+    b = 0.9 * a + math.sqrt(0.19) * unit(b - (a * b).sum(1, keepdims=True) * a)
+    near = [np.argpartition(-(x @ points.T), enough_nearest(pivots), axis=1)[:, :enough_nearest(pivots)] for x in (a, b)]
+    found = (near[0][:, :, None] == near[1][:, None]).any((1, 2)).mean()
+    assert found > 0.95
