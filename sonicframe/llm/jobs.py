@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sonicframe.llm import decontaminate, jaccard, language, pieces, pivots, quality, toxicity, warc, webtext
+from sonicframe.llm import decontaminate, divergence, jaccard, language, licenses, pieces, pivots, quality, toxicity, warc, webtext
 from sonicframe.llm.shared import table
 
 
@@ -58,3 +58,13 @@ def link_documents(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return webtext.main_texts(table(spark, folder, "pages"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary departs from others of its language, and by which terms."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases, tags, names and notices in every document."""
+    return licenses.license_labels(table(spark, folder, "documents"))
