@@ -50,11 +50,18 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
             .option("quote", '"').option("header", False).csv(path))
 
 
-def read_manifest(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Rows of CSV files with a header line, such as manifests and prediction files. Columns are
-    matched by position and checked against the names in the header; quoted fields may span lines."""
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-            .option("multiLine", True).option("escape", '"').csv(path))
+def read_manifest(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
+    """The columns of ``schema`` from CSV files with a header line, such as manifests and prediction
+    files. Columns are found by name, in any order and among others; a missing one is an error. A
+    value that isn't of its column's type is null.
+
+    Quoted fields may span lines. Where none does, ``multi_line=False`` lets tasks share a large file.
+    """
+    wanted = T.StructType.fromDDL(schema)
+    rows = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').csv(path)
+    if missing := sorted({field.name for field in wanted} - set(rows.columns)):
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return rows.select(*[F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name) for field in wanted])
 
 
 def read_keyed_json(spark: SparkSession, path: str, value_schema: str) -> DataFrame:

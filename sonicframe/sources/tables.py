@@ -72,6 +72,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("config_id", T.StringType()),
         T.StructField("embedding", _VEC),
     ]),
+    "rated_text_vectors": T.StructType([
+        T.StructField("pair_id", T.LongType()),
+        T.StructField("config_id", T.StringType()),
+        T.StructField("embedding", _VEC),
+    ]),
     "waveforms": T.StructType([
         T.StructField("clip_id", T.LongType()),
         T.StructField("file_name", T.StringType()),
@@ -131,6 +136,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "clip_captions": ["caption_id"],
     "clip_vectors": ["clip_id", "config_id"],
     "caption_vectors": ["caption_id"],
+    "rated_text_vectors": ["pair_id"],
 }
 
 
