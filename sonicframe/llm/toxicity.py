@@ -10,6 +10,7 @@ maximum give the document's score.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonicframe.llm.labelled import fit_logistic, fold, labelled_sample, sigmoid
+from sonicframe.llm.shared import written
 from sonicframe.llm.words import ALPHANUMERIC, mix, slices, span_hashes, text_buffer, word_spans
 
 _BEGINNINGS = (4, 5, 6)  # bytes
@@ -121,75 +123,93 @@ class Field:
         return np.stack([np.ones(len(top)), np.log1p(np.maximum(np.diff(sums[rows]), 0)), top], 1)
 
 
-def count_evidence(texts: pa.Array, toxic: np.ndarray, support: float, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-    """Words and beginnings found in at least the share ``support`` of toxic texts (and in five of
-    them) and at least ``ratio`` times as often in toxic texts as in clean ones, as sorted hashes
-    with their log-odds."""
-    def counts(chosen: np.ndarray, only: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.zeros(0, np.uint64)]
-        for part in slices(pa.record_batch([texts.filter(pa.array(chosen))], ["text"]), "text"):
-            t = tokens(part.column(0))
-            for row in range(part.num_rows):
-                keys = row_keys(t, row)
-                found.append(keys if only is None else keys[only[np.minimum(np.searchsorted(only, keys), len(only) - 1)] == keys])
-        return np.unique(np.concatenate(found), return_counts=True)
-
-    keys, bad = counts(toxic, None)
-    often = (bad >= max(5, support * toxic.sum())) & (keys != 0)
-    keys, bad = keys[often], bad[often]
-    if not len(keys):
-        return keys, np.zeros(0)
-    clean_keys, clean_counts = counts(~toxic, keys)
-    good = np.zeros(len(keys))
-    good[np.searchsorted(keys, clean_keys)] = clean_counts
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
-    strong = odds >= math.log(ratio)
-    return keys[strong], odds[strong]
-
-
-def fit_field(texts: pa.Array, toxic: np.ndarray, support: float = 0.01, ratio: float = 8.0) -> Field:
-    """Count the evidence on one half of the texts and fit the field's weights on the other, so
-    that words seen in one text only are not trusted. Without both toxic and clean texts every
-    document scores the share of toxic ones."""
-    half = np.arange(len(toxic)) % 2 == 0
-    prior = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))) if len(toxic) else -1.0
-    if not toxic.any() or toxic.all():
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each kind (``kind``: 2 for the second half, plus 1 if toxic) each word or
+    beginning occurs."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            t, kinds = tokens(part.column("text")), part.column("kind").to_numpy()
+            for kind in np.unique(kinds):
+                found = [row_keys(t, row) for row in np.flatnonzero(kinds == kind)]
+                keys, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), kind)), pa.array(n)], ["key", "kind", "n"])
+
+
+def _evidence(counts: np.ndarray, texts: np.ndarray, support: float, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which words and beginnings are evidence, and their log-odds: those in at least the share
+    ``support`` of toxic texts (and in five of them) and at least ``ratio`` times as often in toxic
+    texts as in clean ones. ``counts`` has a row (clean, toxic) for each, ``texts`` the same for all."""
+    good, bad = counts.T
+    odds = np.log((bad + 0.5) / (texts[1] + 1)) - np.log((good + 0.5) / (texts[0] + 1))
+    return (bad >= max(5, support * texts[1])) & (odds >= math.log(ratio)), odds
+
+
+def fit_field(sample: DataFrame, support: float = 0.01, ratio: float = 8.0) -> Field:
+    """Fit a field to ``sample`` (doc_id, text, label). The evidence is counted on one half of the
+    texts and the field's weights are fitted on the other, so that words seen in one text only are
+    not trusted. Without both toxic and clean texts every document scores the share of toxic ones.
+
+    The texts stay on the executors. What reaches the driver is the evidence, which only words of at
+    least the share ``support`` of the toxic texts can become, the counts of its combinations, and
+    three numbers for each text."""
+    sample = sample.select("text", "label", (F.xxhash64("doc_id").bitwiseAND(1) * 2 + (F.col("label") > 0).cast("bigint")).alias("kind"))
+    texts = np.zeros(4)
+    for kind, n in sample.groupBy("kind").count().collect():
+        texts[kind] = n
+    toxic = texts[1] + texts[3]
+    prior = float(np.log((toxic + 0.5) / (texts.sum() - toxic + 0.5))) if texts.any() else -1.0
+    if not 0 < toxic < texts.sum():
         return Field(np.zeros(0, np.uint64), np.zeros(0), 0.0, -10.0, 0.0, (prior, 0.0, 0.0))
-    start = Field(*count_evidence(texts.filter(pa.array(half)), toxic[half], support, ratio), 1.0, 0.0, 0.0, (prior, 0.0, 0.0))
-    others, labels = texts.filter(pa.array(~half)), toxic[~half]
+
+    kinds = [F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).alias(f"n{kind}") for kind in range(4)]
+    counted = sample.mapInArrow(_count_keys, "key bigint, kind bigint, n bigint").groupBy("key").agg(*kinds)
+    often = (F.col("n1") >= max(5, support * texts[1])) | (F.col("n1") + F.col("n3") >= max(5, support * toxic))
+    common = counted.filter((F.col("key") != 0) & often).toPandas()
+    keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys, counts = keys[order], common[["n0", "n1", "n2", "n3"]].to_numpy()[order]
+    strong, odds = _evidence(counts[:, :2], texts[:2], support, ratio)
+    start = Field(keys[strong], odds[strong], 1.0, 0.0, 0.0, (prior, 0.0, 0.0))
+    others = sample.filter("kind >= 2")
 
     # Given its neighbours' labels a token's label is a logistic regression, so the chain's weights
-    # are fitted by pseudo-likelihood. Tokens without any evidence or toxic neighbour are alike and
-    # enter as one weighted row.
-    x, y, weight, done = [np.zeros((0, 3))], [np.zeros(0)], [np.zeros(0)], 0
-    parts = list(slices(pa.record_batch([others], ["text"]), "text"))
-    for part in parts:
-        t = tokens(part.column(0))
-        evidence = start.evidence(t)
-        owner = np.repeat(np.arange(part.num_rows), np.diff(t.rows))
-        label = ((evidence > 0) & labels[done:done + part.num_rows][owner]).astype(float)
-        near = np.zeros(len(label))
-        together = owner[1:] == owner[:-1]
-        near[1:] += label[:-1] * together
-        near[:-1] += label[1:] * together
-        told = (evidence > 0) | (near > 0)
-        x += [np.stack([evidence, np.ones(len(label)), near], 1)[told], np.array([[0.0, 1.0, 0.0]])]
-        y += [label[told], np.zeros(1)]
-        weight += [np.ones(told.sum()), np.array([np.count_nonzero(~told)], float)]
-        done += part.num_rows
-    slope, offset, bond = map(float, fit_logistic(np.concatenate(x), np.concatenate(y), 1.0, weight=np.concatenate(weight)))
-    keys, odds = count_evidence(texts, toxic, support, ratio)
+    # are fitted by pseudo-likelihood. Alike tokens enter as one weighted row.
+    def combinations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                t = tokens(part.column("text"))
+                evidence = start.evidence(t)
+                owner = np.repeat(np.arange(part.num_rows), np.diff(t.rows))
+                label = ((evidence > 0) & (part.column("label").to_numpy() > 0)[owner]).astype(float)
+                near = np.zeros(len(label))
+                together = owner[1:] == owner[:-1]
+                near[1:] += label[:-1] * together
+                near[:-1] += label[1:] * together
+                rows, n = np.unique(np.stack([evidence, near, label], 1), axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in (*rows.T, n)], ["evidence", "near", "toxic", "n"])
+
+    told = others.mapInArrow(combinations, "evidence double, near double, toxic double, n bigint").groupBy("evidence", "near", "toxic").agg(F.sum("n").alias("n"))
+    evidence, near, label, n = told.toPandas().sort_values(["evidence", "near", "toxic"]).to_numpy(float).T
+    slope, offset, bond = map(float, fit_logistic(np.stack([evidence, np.ones(len(n)), near], 1), label, 1.0, weight=n))
+    strong, odds = _evidence(counts[:, :2] + counts[:, 2:], texts[:2] + texts[2:], support, ratio)
     fitted = Field(start.keys, start.odds, slope, offset, bond, start.document)
-    summary = [fitted.summary(fitted.marginals(t), t.rows) for t in (tokens(part.column(0)) for part in parts)]
-    document = tuple(map(float, fit_logistic(np.concatenate(summary), labels.astype(float), 1e-1)))
-    return Field(keys, odds, slope, offset, bond, document)
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                t = tokens(part.column("text"))
+                columns = fitted.summary(fitted.marginals(t), t.rows).T
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), part.column("label")], ["one", "sum", "top", "label"])
+
+    found = others.mapInArrow(summaries, "one double, sum double, top double, label double").toPandas().sort_values(["sum", "top", "label"]).to_numpy(float)
+    document = tuple(map(float, fit_logistic(found[:, :3], found[:, 3], 1e-1)))
+    return Field(keys[strong], odds[strong], slope, offset, bond, document)
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column, rows: int = 20_000) -> Field:
     """Learn from the whole texts of at most ``rows`` labelled documents."""
-    sample = labelled_sample(documents, labels, "toxic", learn_from, rows).toArrow().combine_chunks()
-    texts = sample.column("text").cast(pa.large_string()).combine_chunks()
-    return fit_field(texts, sample.column("label").to_numpy() > 0)
+    sample = labelled_sample(documents, labels, "toxic", learn_from, rows)
+    return fit_field(written(sample.withColumn("text", F.coalesce("text", F.lit(""))), "toxicity-sample"))
 
 
 def toxicity(field: Field):
