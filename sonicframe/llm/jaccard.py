@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonicframe.llm.components import components
@@ -23,6 +23,7 @@ from sonicframe.llm.words import NON_SPACE, hashed_words, mix, shingle_hashes, s
 _BITS = 48  # of a shingle's hash that are kept; the rest holds the row while sorting
 _LOW = np.uint64((1 << _BITS) - 1)
 _DRAWS = 8  # sketches of one set in one band at most
+_SKETCHES = 1 << 16  # bands times draws, at most
 _SHORT = 16  # 64-bit words of the short sketch that sorts candidates out
 _SET = "struct<n:bigint,node:bigint,sketch:array<bigint>,items:array<bigint>>"
 
@@ -67,18 +68,22 @@ class Bands:
         return range(first, last + 1)
 
 
-def sketch_words(items: np.ndarray, bands: Bands) -> np.ndarray:
+def sketch_words(items: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of one set: for each band it reaches, a hash of band, place and value of each
     sketch word. The exclusive or of its shingles' hashes is part of the key, so that words with few
-    bits are not equal by chance. Words with fewer than two bits stand for one common shingle or
-    none; they are equal in many unrelated sets and are left out.
+    bits are not equal by chance. The lowest bits of a key name its sketch. Words with fewer than two
+    bits stand for one common shingle or none; they are equal in many unrelated sets and are left out.
     If a set has so many of them that they could be the only equal ones, the same holds for its
-    partner, and both add another sketch with other hashes. The last sketch leaves nothing out."""
-    out = [np.zeros(0, np.uint64)]
+    partner, and both add another sketch with other hashes. The last sketch leaves nothing out.
+
+    With each key comes the number of further keys of its sketch that the set can do without: all but
+    one of the equal words that are certain to remain."""
+    out, spare = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     for band in bands.reached(len(items)):
         count, equal = bands.words(band)
         for draw in range(_DRAWS if count else 0):
-            salt = mix(np.array([band * _DRAWS + draw + 1], np.uint64))
+            sketch = np.uint64(band * _DRAWS + draw)
+            salt = mix(np.array([sketch], np.uint64) + np.uint64(1))
             spread = mix(items ^ salt)
             words, sums = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
             place = ((spread >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
@@ -88,10 +93,12 @@ def sketch_words(items: np.ndarray, bands: Bands) -> np.ndarray:
             strong = np.bitwise_count(words) > 1
             if draw == _DRAWS - 1:
                 strong[:] = True
-            out.append(keys[strong])
-            if count - np.count_nonzero(strong) < equal:
+            weak = count - np.count_nonzero(strong)
+            out.append((keys[strong] & ~np.uint64(_SKETCHES - 1)) | sketch)
+            spare.append(np.full(count - weak, max(equal - 1 - weak, 0), np.int32))
+            if weak < equal:
                 break
-    return np.concatenate(out).view(np.int64)
+    return np.concatenate(out).view(np.int64), np.concatenate(spare)
 
 
 def _lists(lengths: list[np.ndarray], values: list[np.ndarray]) -> pa.Array:
@@ -143,30 +150,50 @@ def posted_words(size: int, percent: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 items, rows = shingle_sets(part.column("text"), size)
-                keys = [sketch_words(items[a:b], bands) for a, b in zip(rows[:-1], rows[1:]) if b > a]
+                found = [sketch_words(items[a:b], bands) for a, b in zip(rows[:-1], rows[1:]) if b > a]
                 nodes = set_nodes(items, rows)[np.diff(rows) > 0]
-                if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(nodes, list(map(len, keys))))], ["word", "node"])
+                if found:
+                    keys, spare = map(np.concatenate, zip(*found))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(nodes, [len(k) for k, _ in found])), pa.array(spare)], ["word", "node", "spare"])
     return post
 
 
-def equal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by word and node: each node that shares its word with a smaller one, and the
-    smallest such node. Copies of a row and words of a single node vanish."""
-    word = low = last = None
+def shared_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by word and node, those whose word several nodes have, once for each node."""
+    names = ["word", "node", "spare"]
+    last, linked = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)], False
     for batch in batches:
-        words, nodes = batch.column("word").to_numpy(), batch.column("node").to_numpy()
-        if not len(words):
+        word, node, spare = (np.concatenate([a, batch.column(name).to_numpy()]) for a, name in zip(last, names))
+        if not len(word):
             continue
-        first, again = np.ones(len(words), bool), np.zeros(len(words), bool)
-        first[1:], again[1:] = words[1:] != words[:-1], nodes[1:] == nodes[:-1]
-        if word is not None:
-            first[0], again[0] = words[0] != word, nodes[0] == last
-        start = np.maximum.accumulate(np.where(first, np.arange(len(words)), -1))
-        lows = np.where(start >= 0, nodes[start], 0 if low is None else low)
-        kept = ~first & ~again
-        yield pa.RecordBatch.from_arrays([pa.array(words[kept]), pa.array(lows[kept]), pa.array(nodes[kept])], ["word", "low", "id"])
-        word, low, last = words[-1], lows[-1], nodes[-1]
+        new = np.ones(len(word), bool)
+        new[1:] = (word[1:] != word[:-1]) | (node[1:] != node[:-1])
+        rows = [column[new] for column in (word, node, spare)]
+        same = rows[0][1:] == rows[0][:-1]
+        before = np.concatenate([[linked], same])
+        kept = before[:-1] | same
+        yield pa.RecordBatch.from_arrays([pa.array(column[:-1][kept]) for column in rows], names)
+        last, linked = [column[-1:] for column in rows], bool(before[-1])
+    if linked:
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in last], names)
+
+
+def _buckets(words: DataFrame) -> DataFrame:
+    """The sets (``id``) that share a word with others, beside one of them (``low``) for each word.
+
+    Similar sets share a known number of words, of which the one that the fewest sets have is enough
+    to find them. So each set leaves out its most common words as far as it can do without them; the
+    words of passages that many sets hold go that way. Of the sets that remain at a word, the one
+    that shares most words with others is most likely the original of copies, and stands beside them."""
+    members = written(words.repartition("word").sortWithinPartitions("word", "node")
+                      .mapInArrow(shared_words, "word bigint, node bigint, spare int"), "words")
+    sizes = members.groupBy("word").agg(F.count("*").alias("size"))
+    sketch = Window.partitionBy("node", F.col("word").bitwiseAND(_SKETCHES - 1))
+    sized = members.join(sizes, "word").withColumns({
+        "place": F.row_number().over(sketch.orderBy(F.desc("size"), "word")), "shared": F.sum("size").over(sketch)})
+    kept = written(sized.filter("place > spare").select("word", F.col("node").alias("id"), "shared"), "kept-words")
+    originals = kept.groupBy("word").agg(F.max_by("id", F.struct("shared", "id")).alias("low"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return written(kept.join(originals, "word").filter("id <> low").select("word", "low", "id"), "buckets")
 
 
 def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -200,15 +227,13 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     doc_id each is in the group of its own text. An empty table gives no rows.
 
     Equal sets count as one. In a bucket of equal sketch words, all sets are first compared with
-    the smallest one; only what that leaves in different groups is compared with the whole bucket.
+    one of them; only what that leaves in different groups is compared with the whole bucket.
     No pair within a group of copies is ever listed.
     """
     known = documents.filter("doc_id is not null").select("doc_id", "text")
     signed = written(documents.select("doc_id", shingled(size, False)("text").alias("s")).select("doc_id", "s.n", "s.node", "s.sketch"), "signatures")
     sketched = signed.filter("n > 0 and doc_id is not null")
-    words = known.select("text").mapInArrow(posted_words(size, percent), "word bigint, node bigint")
-    buckets = written(words.repartition("word").sortWithinPartitions("word", "node")
-                      .mapInArrow(equal_words, "word bigint, low bigint, id bigint"), "buckets")
+    buckets = _buckets(known.select("text").mapInArrow(posted_words(size, percent), "word bigint, node bigint, spare int"))
 
     first = buckets.select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
     links = _similar(first, sketched, known, size, percent)
