@@ -24,6 +24,8 @@ _BITS = 48  # of a shingle's hash that are kept; the rest holds the row while so
 _LOW = np.uint64((1 << _BITS) - 1)
 _DRAWS = 8  # sketches of one set in one band at most
 _SKETCHES = 1 << 16  # bands times draws, at most
+_BLOCK_SETS = 2048  # sets of one bucket that meet in a block, on average
+_COMPARED = 200_000  # pairs of sketches that are compared at a time
 _SHORT = 16  # 64-bit words of the short sketch that sorts candidates out
 _SET = "struct<n:bigint,node:bigint,sketch:array<bigint>,items:array<bigint>>"
 
@@ -192,8 +194,66 @@ def _buckets(words: DataFrame) -> DataFrame:
     sized = members.join(sizes, "word").withColumns({
         "place": F.row_number().over(sketch.orderBy(F.desc("size"), "word")), "shared": F.sum("size").over(sketch)})
     kept = written(sized.filter("place > spare").select("word", F.col("node").alias("id"), "shared"), "kept-words")
-    originals = kept.groupBy("word").agg(F.max_by("id", F.struct("shared", "id")).alias("low"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return written(kept.join(originals, "word").filter("id <> low").select("word", "low", "id"), "buckets")
+    originals = kept.groupBy("word").agg(F.max_by("id", F.struct("shared", "id")).alias("low"), F.count("*").alias("sets")).filter("sets > 1")
+    return written(kept.join(originals, "word").filter("id <> low").select("word", "low", "id", "sets"), "buckets")
+
+
+def close_pairs(percent: int):
+    """For ``mapInArrow`` over rows sorted by word, i, j and ``right``: the pairs of a left and a right
+    set of one block whose short sketches allow that similarity and that are not linked yet."""
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, own, n, right = (rows.column(name).to_numpy() for name in ("id", "own", "n", "right"))
+        sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _SHORT)
+        ends = np.append(_block_starts(rows)[1:], len(node))
+        left = np.flatnonzero(~right)
+        end = ends[np.searchsorted(ends, left, "right")]
+        first = np.searchsorted(np.cumsum(right), np.cumsum(right)[left] + 1)  # the first right set after each left one
+        pairs = np.concatenate([[0], np.cumsum(end - np.minimum(first, end))])
+        done = 0
+        while done < len(left):
+            stop = max(done + 1, int(np.searchsorted(pairs, pairs[done] + _COMPARED, "right")) - 1)
+            times = np.diff(pairs[done:stop + 1])
+            a = np.repeat(left[done:stop], times)
+            b = np.arange(len(a)) - np.repeat(pairs[done:stop] - pairs[done], times) + np.repeat(first[done:stop], times)
+            apart = own[a] != own[b]
+            a, b = a[apart], b[apart]
+            distance = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
+            near = (100 + percent) * distance <= (100 - percent) * (n[a] + n[b])
+            found = np.unique(np.sort(np.stack([node[a[near]], node[b[near]]], 1), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+            done = stop
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.concat_tables([*([] if rest is None else [rest]), pa.Table.from_batches([batch])])
+            if rows.num_rows:
+                last = int(_block_starts(rows)[-1])
+                yield from compare(rows.slice(0, last))
+                rest = rows.slice(last)
+        if rest is not None:
+            yield from compare(rest)
+    return run
+
+
+def _block_starts(rows: pa.Table) -> np.ndarray:
+    keys = np.stack([rows.column(name).to_numpy() for name in ("word", "i", "j")], 1)
+    return np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), (keys[1:] != keys[:-1]).any(1)]))
+
+
+def _stray_pairs(grouped: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs in buckets (word, id, own, main, sets) of which one set is outside the main group. Large
+    buckets are compared in blocks of bounded size, and only pairs with close sketches come out."""
+    words = grouped.filter("own <> main").select("word").distinct()
+    sketches = signed.select(F.col("node").alias("id"), "n", "sketch").dropDuplicates(["id"])
+    rows = grouped.join(words, "word", "left_semi").join(sketches, "id").withColumn("blocks", F.ceil(F.col("sets") / _BLOCK_SETS))
+    own = F.pmod(F.xxhash64("id"), "blocks")
+    block = lambda right, i, j: F.struct(F.lit(right).alias("right"), i.alias("i"), j.alias("j"))
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    places = F.concat(F.when(F.col("own") != F.col("main"), F.transform(every, lambda k: block(False, own, k))).otherwise(F.array().cast("array<struct<right:boolean,i:bigint,j:bigint>>")),
+                      F.transform(every, lambda k: block(True, k, own)))
+    dealt = rows.select("word", "id", "own", "n", "sketch", F.inline(places)).repartition("word", "i", "j").sortWithinPartitions("word", "i", "j", "right")
+    return dealt.mapInArrow(close_pairs(percent), "a bigint, b bigint").distinct()
 
 
 def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -242,10 +302,8 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     own = group.withColumnRenamed("component", "own")
     main = group.select(F.col("id").alias("low"), F.col("component").alias("main"))
     grouped = written(buckets.join(own, "id", "left").join(main, "low", "left")
-                      .select("word", "id", F.coalesce("own", "id").alias("own"), F.coalesce("main", "low").alias("main")), "grouped")
-    strays = grouped.filter("own <> main").select("word", F.col("id").alias("a"), F.col("own").alias("own_a"))
-    others = grouped.select("word", F.col("id").alias("b"), F.col("own").alias("own_b"), "main")
-    second = strays.join(others, "word").filter("own_a <> own_b and (own_b = main or a < b)").select("a", "b").distinct()
+                      .select("word", "id", "sets", F.coalesce("own", "id").alias("own"), F.coalesce("main", "low").alias("main")), "grouped")
+    second = _stray_pairs(grouped, sketched, percent)
     final = components(links.union(_similar(second, sketched, known, size, percent))).select(F.col("id").alias("node"), F.col("component").alias("group"))
 
     grouped_rows = (sketched.join(final, "node", "left")

@@ -146,3 +146,10 @@ def test_near_vectors_share_a_pivot_at_every_size(pivots):
     near = [np.argpartition(-(x @ points.T), enough_nearest(pivots), axis=1)[:, :enough_nearest(pivots)] for x in (a, b)]
     found = (near[0][:, :, None] == near[1][:, None]).any((1, 2)).mean()
     assert found > 0.95
+
+
+def test_large_buckets_are_compared_in_blocks(spark, data_root, monkeypatch):
+    documents = table(spark, f"{data_root}/odd", "documents")
+    want = sorted(map(str, near_copies(documents).collect()))
+    monkeypatch.setattr("sonicframe.llm.jaccard._BLOCK_SETS", 2)
+    assert sorted(map(str, near_copies(documents).collect())) == want
