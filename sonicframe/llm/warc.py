@@ -25,6 +25,7 @@ from sonicframe.session import scratch_path
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20  # payload after which a task starts another bundle
+_READ_BYTES = 8 << 20  # of records that one task reads back, on average
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seekable format
 _INDEX = "record_id string, bundle string, frame int, start int, length int"
 _RECORD = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, url string, payload binary"
@@ -146,8 +147,10 @@ def _schema() -> pa.Schema:
 
 def read_records(index: DataFrame) -> DataFrame:
     """The records that ``index`` (all of an archive's index, or some rows) names. Each frame that
-    holds one of them is found by its bundle's seek table and decompressed once."""
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    holds one of them is found by its bundle's seek table and decompressed once. The index is small
+    beside the records, so the number of tasks comes from their size."""
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // _READ_BYTES
+    frames = index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "length")).alias("places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, list] = {}
