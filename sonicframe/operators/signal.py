@@ -156,6 +156,21 @@ def stft_power(x: np.ndarray, n_fft: int = N_FFT, hop: int = HOP, power: float =
     return spec ** 2 if power == 2.0 else spec ** power
 
 
+def pooled_log_mel(x: np.ndarray, filters: np.ndarray, n_fft: int = N_FFT, hop: int = HOP, at_once: int = 2048) -> tuple[int, np.ndarray, np.ndarray, float]:
+    """The log-mel frames of one mono clip, reduced as they are computed: number of frames, mean and
+    maximum of each band, and the sum of squared cells. Only ``at_once`` frames are held at a time."""
+    padded = np.pad(np.asarray(x, dtype=np.float64), n_fft // 2, mode="reflect")
+    windows = np.lib.stride_tricks.sliding_window_view(padded, n_fft)[::hop]
+    total, top, squares = np.zeros(len(filters)), np.full(len(filters), -np.inf), 0.0
+    for low in range(0, len(windows), at_once):
+        power = np.abs(np.fft.rfft(windows[low:low + at_once] * periodic_hann(n_fft), axis=1)) ** 2
+        frames = np.log(power @ filters.T + EPS32)
+        total += frames.sum(0)
+        top = np.maximum(top, frames.max(0))
+        squares += float((frames * frames).sum())
+    return len(windows), total / len(windows), top, squares
+
+
 def _nested_float_lists(mats: list) -> pa.Array:
     """A list<list<float>> Arrow array from 2-D arrays (None gives a null row)."""
     outer_offsets = [0]

@@ -8,12 +8,17 @@ corpus: segment lists, keyed JSON per split, split membership lists, media folde
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicframe.functions.columns import base_name, strip_ws
+from sonicframe.functions.columns import EPS32, base_name, strip_ws
 from sonicframe.operators import manifests as mf
 from sonicframe.operators import signal as sg
+from sonicframe.operators.util import one_row
 from sonicframe.session import scratch_path, ship_package
 from sonicframe.sources import media
 
@@ -150,3 +155,62 @@ def caption_rows_from_wide(wide: DataFrame, key: str = "ytid", n_columns: int =
 def union_split_manifests(parts: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     """Per-split manifests stacked by column name, tagged with their split."""
     return mf.union_splits(parts, columns)
+
+
+_POOLED = "path string, seconds double, error string, n bigint, mean array<double>, top array<double>, squares double"
+
+
+def _pool_wav(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each WAV file as mono log-mel frames at 16 kHz, pooled over time."""
+    filters = sg.mel_filter_bank()
+
+    def pooled(content: bytes) -> dict:
+        rate, channels, samples = media.decode_wav(content)
+        if not len(samples):
+            return {"seconds": 0.0, "error": "no samples"}
+        mono = samples.reshape(-1, channels).mean(1, dtype=float)
+        x = sg.resample_signal(mono, rate, sg.SAMPLE_RATE)
+        n, mean, top, squares = sg.pooled_log_mel(np.pad(x, (0, max(0, sg.N_FFT - len(x)))), filters)
+        return {"seconds": len(mono) / rate, "n": n * len(mean), "mean": mean, "top": top, "squares": squares}
+
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            try:
+                found = pooled(content.as_py() or b"")
+            except Exception as problem:  # any damage to one file must not stop the others
+                found = {"error": f"{type(problem).__name__}: {problem}"}
+            rows.append({"path": path} | found)
+        numbers = pa.list_(pa.float64())
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("path", pa.string()), ("seconds", pa.float64()), ("error", pa.string()), ("n", pa.int64()), ("mean", numbers), ("top", numbers), ("squares", pa.float64())]))
+
+
+def embed_wav_folder(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One embedding of 64 values for each WAV file under ``root``, whatever its rate and channels.
+
+    A file is averaged to one channel, brought to 16 kHz, padded to at least one window and turned
+    into log-mel frames. Their cells are normalised by one mean and standard deviation over all
+    files; the embedding is the mean plus the maximum of each band. As normalising is linear, it is
+    applied to the pooled values, so every file is decoded once and its frames are never stored.
+
+    Returns path, seconds, error and embedding. A file that cannot be read has null seconds, one
+    without samples 0; both have an error and no embedding. Writes ``statistics``, ``embeddings`` and
+    ``quarantine`` (the files with an error) to the new folder ``out_dir``.
+    """
+    ship_package(spark)
+    out_dir = out_dir or scratch_path(spark, "wav-embeddings")
+    media.media_files(spark, root, ".wav").select("path", "content").mapInArrow(_pool_wav, _POOLED).write.parquet(f"{out_dir}/pooled")
+    pooled = spark.read.schema(_POOLED).parquet(f"{out_dir}/pooled")
+
+    bands = F.aggregate("mean", F.lit(0.0), lambda total, x: total + x) / F.size("mean")
+    sums = pooled.agg(F.sum("n").alias("cells"), (F.sum(F.col("n") * bands) / F.sum("n")).alias("mean"), F.sum("squares").alias("squares"))
+    deviation = F.sqrt(F.greatest(F.col("squares") / F.col("cells") - F.col("mean") * F.col("mean"), F.lit(0.0)))
+    sums.select("cells", "mean", F.greatest(deviation, F.lit(EPS32)).alias("std")).write.parquet(f"{out_dir}/statistics")
+    statistics = one_row(spark.read.parquet(f"{out_dir}/statistics"))
+
+    embedding = F.zip_with("mean", "top", lambda mean, top: (mean + top - 2 * F.col("s.mean")) / F.col("s.std"))
+    rows = pooled.withColumn("s", statistics).select("path", "seconds", "error", embedding.alias("embedding"))
+    rows.filter("error is null").select("path", "seconds", "embedding").write.parquet(f"{out_dir}/embeddings")
+    rows.filter("error is not null").select("path", "seconds", "error").write.parquet(f"{out_dir}/quarantine")
+    return rows
