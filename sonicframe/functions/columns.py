@@ -97,6 +97,18 @@ def rating_bucket_index(col) -> Column:
     return F.when(inside, F.greatest(F.ceil(c) - 1, F.lit(0)).cast("int"))
 
 
+def rating_band(col, edges) -> Column:
+    """Index of the right-closed band between two of the ascending ``edges`` that holds a score:
+    with edges -1, 3 and 7, (-1, 3] is 0 and (3, 7] is 1. Null outside all bands."""
+    c = _c(col)
+    if len(edges) < 2 or list(edges) != sorted(set(edges)):
+        raise ValueError("bands need at least two ascending edges")
+    band = F.when(c <= edges[0], F.lit(None).cast("int"))
+    for i, edge in enumerate(edges[1:]):
+        band = band.when(c <= edge, F.lit(i))
+    return band
+
+
 def rating_bucket_label(index_col) -> Column:
     """Label 'i-(i+1)' of a bucket index."""
     i = _c(index_col)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sonicframe.functions.vectors import cosine, is_finite_vector, usable_vector
@@ -96,6 +100,54 @@ def zero_shot_accuracy(spark: SparkSession, base_dir: str, config: str = DEFAULT
         .select("task", "class_id", "pred_class", "n", "accuracy")
 
 
+def zero_shot_confusion(spark: SparkSession, base_dir: str, config: str = DEFAULT_CONFIG) -> DataFrame:
+    """How often classification by class prompts takes one class for another, per task.
+
+    Every labelled clip with a usable vector goes to the class of its task whose prompt has the
+    highest cosine with it, the lowest class_id at a tie. A class without a usable prompt is never
+    predicted, but its clips count; a task without any has no rows.
+
+    Returns task, class_id, pred_class, n, share (of the clips of class_id) and pulled: the clips of
+    the task that were given pred_class and belong to another class. Clips are counted inside the
+    tasks, by one matrix product for each Arrow batch. The prompts, one for each class of the
+    dictionary, travel with the function.
+    """
+    ship_package(spark)
+    vocab = read_table(spark, base_dir, "class_vocab")
+    prompts = (read_unique(spark, base_dir, "prompt_vectors", ["class_id", "config_id", "embedding"])
+               .filter((F.col("config_id") == config) & usable_vector("embedding", 32))
+               .join(vocab.select("class_id", "task"), "class_id").select("task", "class_id", "embedding").orderBy("class_id").toPandas())
+    by_task = {task: (rows["class_id"].to_numpy(), _unit_rows(np.stack(rows["embedding"]))) for task, rows in prompts.groupby("task")}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tasks = np.array(batch.column("task").to_pylist(), object)
+            vectors = _unit_rows(batch.column("embedding").flatten().to_numpy().reshape(batch.num_rows, -1))
+            true = batch.column("class_id").to_numpy()
+            for task in set(tasks) & by_task.keys():
+                own = tasks == task
+                classes, directions = by_task[task]
+                # Rounded, so that prompts of one direction tie whatever their lengths.
+                best = classes[np.argmax(np.round(vectors[own] @ directions.T, 12), axis=1)]
+                pairs, n = np.unique(np.stack([true[own], best], 1), axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([task] * len(n)), pa.array(pairs[:, 0].astype(np.int32)), pa.array(pairs[:, 1].astype(np.int32)), pa.array(n)],
+                                                 ["task", "class_id", "pred_class", "n"])
+
+    clips = matched_classes(manifest(spark, base_dir), vocab, SINGLE_LABEL_TASKS).select("clip_id", "task", "class_id")
+    scored = clips.join(usable_clip_vectors(spark, base_dir, config).select("clip_id", "embedding"), "clip_id").select("task", "class_id", "embedding")
+    counts = (scored.mapInArrow(count, "task string, class_id int, pred_class int, n bigint")
+              .groupBy("task", "class_id", "pred_class").agg(F.sum("n").alias("n")))
+    wrong = F.when(F.col("class_id") != F.col("pred_class"), F.col("n")).otherwise(0)
+    return counts.select(
+        "task", "class_id", "pred_class", "n", (F.col("n") / F.sum("n").over(Window.partitionBy("task", "class_id"))).alias("share"),
+        F.sum(wrong).over(Window.partitionBy("task", "pred_class")).alias("pulled"))
+
+
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(float)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def multilabel_clips(spark: SparkSession, base_dir: str, config: str = DEFAULT_CONFIG) -> DataFrame:
     """Multi-label clips with a usable vector and their known class ids (possibly none)."""
     m = manifest(spark, base_dir).filter(F.col("task") == MULTI_LABEL_TASK)

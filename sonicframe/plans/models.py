@@ -14,6 +14,7 @@ from sonicframe.functions.columns import base_name, is_valid_number, strip_slash
 from sonicframe.functions.vectors import usable_vector
 from sonicframe.operators import encoders as en
 from sonicframe.operators.agreement import agreement_from_cells
+from sonicframe.operators.signal import resample
 from sonicframe.plans.corpus import manifest
 from sonicframe.plans.features import _wide_rows, mono_clips
 from sonicframe.plans.rating import training_rows
@@ -144,11 +145,11 @@ def predict_test_ratings(spark: SparkSession, base_dir: str, scorer=mean_embeddi
 
 def embed_clips(spark: SparkSession, base_dir: str, encoder: en.EncoderFactory | None = None,
                 pooling: str | None = "mean") -> DataFrame:
-    """Embeddings of every manifest clip's mono waveform by a user audio encoder."""
+    """Embeddings of every manifest clip's mono waveform, brought to 16 kHz, by a user audio encoder."""
     _wide_rows(spark)
     encoder = encoder or en.ProjectedLogMel()
-    clips = mono_clips(spark, base_dir).join(manifest(spark, base_dir).select("clip_id", "task"), "clip_id")
-    return en.embed_audio(clips.select("clip_id", "samples"), encoder, pooling)
+    clips = mono_clips(spark, base_dir).join(manifest(spark, base_dir).select("clip_id"), "clip_id", "left_semi")
+    return en.embed_audio(resample(clips).select("clip_id", "samples"), encoder, pooling)
 
 
 def embed_captions(spark: SparkSession, base_dir: str, encoder: en.EncoderFactory | None = None) -> DataFrame:

@@ -194,7 +194,8 @@ def multilabel_clips(spark: SparkSession, base_dir: str, task: str, config: str)
 
 def multilabel_probe_eval(spark: SparkSession, base_dir: str, task: str = "as20k",
                           config: str = DEFAULT_CONFIG, reg: float = 0.01) -> DataFrame:
-    """Per-class average precision on test of one sigmoid probe per class, and the mean AP."""
+    """Per-class average precision on test of one sigmoid probe per class, and the mean AP. Every class
+    with a positive and a negative test clip has a row."""
     ship_package(spark)
     rows = multilabel_clips(spark, base_dir, task, config)
     rows = cache_embeddings(spark, rows, scratch_path(spark, "multilabel-cache"), config)
@@ -204,12 +205,15 @@ def multilabel_probe_eval(spark: SparkSession, base_dir: str, task: str = "as20k
     pos_train = feats.filter(F.col("split") == "train").select(F.explode("labels").alias("c")).distinct()
     test_counts = test.select(F.explode("labels").alias("c")).groupBy("c").count()
     n_test = test.count()
-    scorable = (pos_train.join(test_counts, "c").filter(F.col("count") < n_test)
-                .select("c").orderBy("c").collect())
-    classes = [r["c"] for r in scorable]
+    scorable = test_counts.filter(F.col("count") < n_test)
+    # Nothing is known about a class without training clips. All its scores are equal, so its average
+    # precision is its share of the test clips.
+    unknown = scorable.join(pos_train, "c", "left_anti").select(
+        F.col("c").alias("class_id"), F.col("count").alias("positives"), (F.col("count") / n_test).alias("ap"))
+    classes = [r["c"] for r in scorable.join(pos_train, "c").select("c").orderBy("c").collect()]
     if not classes:
-        return spark.createDataFrame([], "class_id int, positives bigint, ap double")
+        return cl.with_mean_row(unknown, "class_id", ["ap"]).select("class_id", "positives", "ap")
     models = pb.fit_binary_probes(feats.filter(F.col("split") == "train"), classes, reg)
     scores = pb.binary_scores(models, test)
     per_class = cl.ap_auc(scores, ["class_id"], materialize=checkpointer(spark)).select("class_id", "positives", "ap")
-    return cl.with_mean_row(per_class, "class_id", ["ap"]).select("class_id", "positives", "ap")
+    return cl.with_mean_row(per_class.unionByName(unknown), "class_id", ["ap"]).select("class_id", "positives", "ap")

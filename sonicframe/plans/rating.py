@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicframe.functions.columns import clean_split, is_valid_number, strip_slash
+from sonicframe.functions.columns import clean_split, is_valid_number, rating_band, strip_slash
 from sonicframe.operators.agreement import agreement_from_cells, agreement_report
 from sonicframe.session import checkpointer, scratch_path, ship_package
 from sonicframe.sources.tables import read_table
@@ -111,6 +111,32 @@ def rating_error_by_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("run_id", rating_bucket_label("_b").alias("bucket"), "n", "mse", "mean_error")
 
 
+def rating_band_confusion(spark: SparkSession, base_dir: str, edges=(-1.0, 3.0, 7.0, 10.0)) -> DataFrame:
+    """How often every run puts a pair into the same quality band as the human raters.
+
+    Rows (run_id, human_band, pred_band, n) over the matched valid pairs. Bands are the right-closed
+    intervals between ``edges``, counted from 0; scores outside all of them have a null band.
+    """
+    cells = prediction_cells(spark, base_dir)
+    return (cells.groupBy("run_id", rating_band("y", edges).alias("human_band"), rating_band("x", edges).alias("pred_band"))
+            .agg(F.sum("w").cast("bigint").alias("n")))
+
+
+# Naive reference definition of the band counts.
+RATING_BAND_CONFUSION_SQL = """
+WITH m AS (
+  SELECT run_id, pred_score AS x, average_score AS y
+  FROM pair_predictions p JOIN rated_pairs t
+    ON ltrim(p.wav_file_name, '/') = ltrim(t.wav_file_name, '/') AND p.text = t.text
+  WHERE pred_score IS NOT NULL AND NOT isnan(pred_score) AND average_score IS NOT NULL AND NOT isnan(average_score))
+SELECT run_id,
+       CASE WHEN y > -1 AND y <= 3 THEN 0 WHEN y > 3 AND y <= 7 THEN 1 WHEN y > 7 AND y <= 10 THEN 2 END AS human_band,
+       CASE WHEN x > -1 AND x <= 3 THEN 0 WHEN x > 3 AND x <= 7 THEN 1 WHEN x > 7 AND x <= 10 THEN 2 END AS pred_band,
+       count(*) AS n
+FROM m GROUP BY ALL
+"""
+
+
 # Naive reference definition of the per-bucket prediction error of every run.
 RATING_ERROR_BY_BUCKET_SQL = """
 WITH p AS (

@@ -72,6 +72,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("config_id", T.StringType()),
         T.StructField("embedding", _VEC),
     ]),
+    "prompt_vectors": T.StructType([
+        T.StructField("class_id", T.LongType()),
+        T.StructField("config_id", T.StringType()),
+        T.StructField("embedding", _VEC),
+    ]),
     "rated_text_vectors": T.StructType([
         T.StructField("pair_id", T.LongType()),
         T.StructField("config_id", T.StringType()),
@@ -137,6 +142,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "clip_vectors": ["clip_id", "config_id"],
     "caption_vectors": ["caption_id"],
     "rated_text_vectors": ["pair_id"],
+    "prompt_vectors": ["class_id", "config_id"],
 }
 
 

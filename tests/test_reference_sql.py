@@ -10,6 +10,7 @@ CASES = {
     "rating_agreement_by_run": (rating.rating_agreement_by_run, rating.RATING_AGREEMENT_BY_RUN_SQL),
     "rating_agreement_by_split": (rating.rating_agreement_by_split, rating.RATING_AGREEMENT_BY_SPLIT_SQL),
     "rating_error_by_bucket": (rating.rating_error_by_bucket, rating.RATING_ERROR_BY_BUCKET_SQL),
+    "rating_band_confusion": (rating.rating_band_confusion, rating.RATING_BAND_CONFUSION_SQL),
     "rating_average_ranks": (rating.rating_average_ranks, rating.RATING_AVERAGE_RANKS_SQL),
     "rating_training_rows": (rating.rating_training_rows, rating.RATING_TRAINING_ROWS_SQL),
     "clipped_mse_by_batch": (rating.clipped_mse_by_batch, rating.CLIPPED_MSE_BY_BATCH_SQL),
@@ -39,7 +40,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(got, duck(sf001, sql), tol=1e-6)
 
 
-@pytest.mark.parametrize("name", ["rating_agreement_by_run", "rating_agreement_by_split", "rating_error_by_bucket",
+@pytest.mark.parametrize("name", ["rating_agreement_by_run", "rating_agreement_by_split", "rating_error_by_bucket", "rating_band_confusion",
                                   "rating_average_ranks", "best_epochs",
                                   "holdout_valid_split", "check_audio"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
