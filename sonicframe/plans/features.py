@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonicframe.functions.columns import draw_key, keyed_uniform
 from sonicframe.operators import features as fo
 from sonicframe.operators import signal as sg
 from sonicframe.operators import vectors as vo
@@ -68,6 +69,27 @@ def to_decibels(spark: SparkSession, base_dir: str, top_db: float = 80.0) -> Dat
     return fo.decibels(spec, top_db).select("clip_id", "db_frames", "minmax_frames")
 
 
+def model_input_frames(spark: SparkSession, base_dir: str, n: int = 48, lo: float = -79.6482, hi: float = 50.6842, seed: int = 42) -> DataFrame:
+    """Every spectrogram as a model input of ``n`` frames: decibels, rescaled so that ``lo`` becomes
+    -1 and ``hi`` 1, without clamping.
+
+    A longer clip is cropped: train and valid clips at a keyed random ``start``, all others at the
+    head. A shorter one is followed by frames of zeros, as wide as its first frame (16 without any).
+    """
+    bands = 16
+    splits = manifest(spark, base_dir).select("clip_id", F.col("split").isin("train", "valid").alias("random"))
+    spec = read_table(spark, base_dir, "spectrograms").select("clip_id", "frames")
+    frames = fo.decibels(spec, 80.0).select("clip_id", "db_frames").join(splits, "clip_id", "left")
+    spare = F.greatest(F.size("db_frames") - n, F.lit(0))
+    drawn = F.floor(keyed_uniform(draw_key(seed, "crop", "clip_id")) * (spare + 1)).cast("int")
+    placed = frames.withColumn("start", F.when(F.col("random"), drawn).otherwise(0))
+    cut = F.transform(F.slice("db_frames", F.col("start") + 1, F.lit(n)), lambda frame: F.transform(
+        frame, lambda db: (2 * (db - lo) / (hi - lo) - 1).cast("float")))
+    width = F.coalesce(F.size(F.get("db_frames", F.lit(0))), F.lit(bands))
+    zeros = F.array_repeat(F.array_repeat(F.lit(0.0).cast("float"), F.when(width < 0, bands).otherwise(width)), n - F.least(F.size("db_frames"), F.lit(n)))
+    return placed.select("clip_id", "start", F.concat(cut, zeros).alias("frames"))
+
+
 def running_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running mean and variance of clips per task in clip_id order (the online normaliser)."""
     rows = fo.running_stats(spectrograms_with_task(spark, base_dir), ["task"], "clip_id")

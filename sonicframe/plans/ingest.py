@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sonicframe.functions.columns import EPS32, base_name, strip_ws
@@ -88,6 +88,28 @@ def split_list_manifest(spark: SparkSession, files: DataFrame, lists: list[tuple
     return out.select("file_name", "label", F.coalesce(F.col("_split"), F.lit(default)).alias("split"))
 
 
+def coded_list_manifest(spark: SparkSession, path: str, codes: dict[str, str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Manifest of a list whose lines hold a split code and a path, such as '1 speaker/clip.wav'.
+
+    Returns file_name ('wav/' and the trimmed path), label (the first folder), split (what the code
+    means in ``codes``; another code is an error) and label_id, which numbers the labels from 0 in the
+    order in which they first appear in the file. Blank lines are dropped. Written to the new folder
+    ``out_dir`` and read back.
+    """
+    codes = codes or {"1": "train", "2": "valid", "3": "test"}
+    known = F.create_map(*[F.lit(x) for pair in codes.items() for x in pair])
+    parts = F.split(strip_ws("value"), r"\s+", 2)
+    lines = media.read_ordered_lines(spark, path).filter(strip_ws("value") != "").select("place", parts[0].alias("code"), F.get(parts, F.lit(1)).alias("clip"))
+    split = F.coalesce(F.try_element_at(known, F.col("code")), F.raise_error(F.concat(F.lit("unknown split code "), F.col("code"))))
+    rows = lines.select("place", F.concat(F.lit("wav/"), F.col("clip")).alias("file_name"), F.split("clip", "/")[0].alias("label"), split.alias("split"))
+    # One row for each label.
+    labels = rows.groupBy("label").agg(F.min("place").alias("first"))
+    numbered = labels.select("label", (F.row_number().over(Window.orderBy("first")) - 1).alias("label_id"))
+    out_dir = out_dir or scratch_path(spark, "coded-list")
+    rows.join(numbered, "label").select("file_name", "label", "split", "label_id").write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def list_media(spark: SparkSession, root: str, suffix: str = ".wav") -> DataFrame:
     """Relative paths and sizes of the media files under ``root``."""
     return media.list_media(spark, root, suffix)

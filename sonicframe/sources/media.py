@@ -77,6 +77,13 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
     return lines.filter(F.col("line") != "")
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with ``place``, which sorts them as they stand in the files. A large file is
+    read by many tasks; each knows where its share starts, and reads it in order."""
+    return spark.read.text(path).select("value", F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("share"), F.monotonically_increasing_id().alias("line")).alias("place"))
+
+
 def media_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     """(path, size, content) of every file under ``root`` whose name ends with ``suffix``.
 
