@@ -36,7 +36,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Log-probability of every document under a bigram model of the corpus."""
+    """Log-probability of every document under an n-gram model of the corpus."""
     return language.score_texts(table(spark, folder, "documents"))
 
 
