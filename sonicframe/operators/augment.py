@@ -8,6 +8,8 @@ only the bicubic resize of the resized crop needs NumPy (in ``mapInArrow``).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -44,9 +46,11 @@ def rectangular_clips(df: DataFrame) -> DataFrame:
                      & F.forall(f, lambda fr: F.size(fr) == F.size(F.element_at(f, 1))))
 
 
-def background_mix(clips: DataFrame, ratio: float = 0.2, memory: int = 2048, seed="42") -> DataFrame:
+def background_mix(clips: DataFrame, ratio: float = 0.2, memory: int = 2048, seed="42",
+                   linear: bool = False) -> DataFrame:
     """Mix each clip with one of the ``memory`` previous unmixed clips (clip_id order):
     log((1 - a) e^x + a e^z + eps), a = ratio u, partner p - 1 - floor(min(p, memory) u).
+    A ``linear`` mix is (1 - a) x + a z.
 
     The partner is found by an equi-join on its position, so no clip meets more than one
     partner and nothing is gathered per group.
@@ -60,10 +64,14 @@ def background_mix(clips: DataFrame, ratio: float = 0.2, memory: int = 2048, see
     partners = d.select(F.col("_p").alias("_q"), F.col("clip_id").alias("partner_id"), F.col("frames").alias("_z"))
     j = d.join(partners, "_q", "left")
     z = F.col("_z")
-    mixed = F.transform("frames", lambda fr, t: F.zip_with(
-        fr, F.element_at(z, (t % F.size(z)) + 1),
-        lambda x, zz: F.log((F.lit(1.0) - F.col("a")) * F.exp(x.cast("double"))
-                            + F.col("a") * F.exp(zz.cast("double")) + F.lit(EPS32)).cast("float")))
+
+    def cell(x, zz):
+        x, zz = x.cast("double"), zz.cast("double")
+        if linear:
+            return ((F.lit(1.0) - F.col("a")) * x + F.col("a") * zz).cast("float")
+        return F.log((F.lit(1.0) - F.col("a")) * F.exp(x) + F.col("a") * F.exp(zz) + F.lit(EPS32)).cast("float")
+
+    mixed = F.transform("frames", lambda fr, t: F.zip_with(fr, F.element_at(z, (t % F.size(z)) + 1), cell))
     return j.select("clip_id", "partner_id", "a",
                     F.when(F.col("partner_id").isNull(), F.col("frames")).otherwise(mixed).alias("frames"))
 
@@ -189,6 +197,23 @@ def resize_crop(clips: DataFrame, canvas: float = 1.5, scale=(0.6, 1.5), seed="4
     return join_keys(out, params, ["clip_id"])
 
 
+def apply_functions(clips: DataFrame, functions: list[Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+    """Pass the frames of each clip (float32, time by bands) through ``functions``, one after the
+    other, in a single Arrow pass. Each returns new frames of any shape. Clips need frames of equal length."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sonicframe.operators.signal import _nested_float_lists
+        for b in batches:
+            mats = []
+            for frames in b.column("frames"):
+                m = frames.values.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(frames), -1)
+                for function in functions:
+                    m = np.asarray(function(m))
+                mats.append(m)
+            yield pa.RecordBatch.from_arrays([b.column("clip_id"), _nested_float_lists(mats)], names=["clip_id", "frames"])
+
+    return clips.select("clip_id", "frames").mapInArrow(run, "clip_id long, frames array<array<float>>")
+
+
 # ---------------------------------------------------------------------------------------------
 # Mixup
 # ---------------------------------------------------------------------------------------------
