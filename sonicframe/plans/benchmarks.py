@@ -26,7 +26,7 @@ from sonicframe.sources.tables import read_table, read_unique
 TASKS = ("us8k", "esc50", "gtzan", "cremad", "as20k")
 _MULTI = "as20k"
 #: Optimiser steps that a classifier with hidden layers may take.
-STEPS = (25, 100)
+STEPS = (10, 40)
 
 
 def _unit(*parts: str) -> Column:
