@@ -8,6 +8,7 @@ corpus: segment lists, keyed JSON per split, split membership lists, media folde
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -141,32 +142,31 @@ def convert_corpus(spark: SparkSession, root: str, dest: str, rate: int = 16000,
     """Mono, ``rate``-Hz copy of a WAV corpus under the same relative paths.
 
     Decoding, channel mean, resampling and encoding run in one pass per clip. The converted
-    files are written under ``dest`` (overwriting the same paths on rerun) and a Parquet index
-    (path, sample_rate, n_samples, size) is written to ``dest``/_index and returned.
+    files are written under ``dest`` (overwriting the same paths on rerun). Each run also writes a
+    Parquet index of its own (path, sample_rate, n_samples, size, error) in ``dest``/_index and returns
+    it. A file that can't be decoded has a row with its error and no copy.
     """
     ship_package(spark)
-    decoded = media.load_wav(spark, root, "record").filter(F.col("error").isNull())
-    mono = decoded.select(F.col("path"), "sample_rate",
-                          sg.mono("samples", "channels", "mean").alias("samples"))
-    out = sg.resample(mono, rate, key="path").select("path", "sample_rate", "samples")
+    mono = media.load_wav(spark, root, "record").select(
+        F.struct("path", "error").alias("file"), "sample_rate", sg.mono("samples", "channels", "mean").alias("samples"))
+    out = sg.resample(mono, rate, key="file").select("file", "samples")
 
-    def encode(batches):
-        import pyarrow as pa
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sm = b.column("samples")
-            data = [media.encode_wav(sm[i].values.to_numpy(zero_copy_only=False), rate, 1)
-                    for i in range(b.num_rows)]
+            clips = [s.values.to_numpy(zero_copy_only=False) if s.is_valid else None for s in b.column("samples")]
             yield pa.RecordBatch.from_arrays(
-                [b.column("path"), b.column("sample_rate"),
-                 pa.array([len(sm[i].values) for i in range(b.num_rows)], pa.int64()),
-                 pa.array(data, pa.binary())], names=["path", "sample_rate", "n_samples", "content"])
-    encoded = out.mapInArrow(encode, "path string, sample_rate int, n_samples long, content binary")
-    index_dir = f"{dest.rstrip('/')}/_index"
-    encoded.write.parquet(index_dir)
+                [b.column("file"), pa.array([None if x is None else len(x) for x in clips], pa.int64()),
+                 pa.array([None if x is None else media.encode_wav(x, rate, 1) for x in clips], pa.binary())],
+                names=["file", "n_samples", "content"])
+
+    encoded = out.mapInArrow(encode, "file struct<path:string,error:string>, n_samples long, content binary")
+    index_dir = f"{dest.rstrip('/')}/_index/{uuid.uuid4().hex}"
+    decoded = F.col("content").isNotNull()
+    encoded.select("file.path", F.when(decoded, F.lit(rate)).alias("sample_rate"), "n_samples", "content", "file.error").write.parquet(index_dir)
     written = spark.read.parquet(index_dir)
     if write_wav_files:
-        media.write_files(written, dest)
-    return written.select("path", "sample_rate", "n_samples", F.length("content").cast("bigint").alias("size"))
+        media.write_files(written.filter(decoded), dest)
+    return written.select("path", "sample_rate", "n_samples", F.length("content").cast("bigint").alias("size"), "error")
 
 
 def caption_rows_from_wide(wide: DataFrame, key: str = "ytid", n_columns: int = 5) -> DataFrame:
