@@ -153,3 +153,14 @@ def test_large_buckets_are_compared_in_blocks(spark, data_root, monkeypatch):
     want = sorted(map(str, near_copies(documents).collect()))
     monkeypatch.setattr("sonicframe.llm.jaccard._BLOCK_SETS", 2)
     assert sorted(map(str, near_copies(documents).collect())) == want
+
+
+def test_phrase_search_stores_nothing(spark, monkeypatch):
+    """A stored index comes back with all shards of a file at once, which no task can hold for large tables."""
+    def refuse(*_):
+        raise AssertionError("the search wrote a table")
+    monkeypatch.setattr(decontaminate, "written", refuse)
+    item = "one two three four"
+    documents = spark.createDataFrame([(k, f"so {item} {k}") for k in range(40)], "doc_id long, text string")
+    got = decontaminate.contamination(documents, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert {(r.n_words, r.n_hit, r.n_items) for r in got} == {(6, 4, 1)} and len(got) == 40
