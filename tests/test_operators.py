@@ -58,6 +58,23 @@ def test_true_pair_ranks_equal_brute_force(spark):
             assert got[(i, t)] == better + 1
 
 
+def test_similarity_search_shuffles_no_copies(spark, monkeypatch):
+    """Each query and each candidate is moved once, however many blocks of queries there are."""
+    def refuse(*_):
+        raise AssertionError("rows are copied for each block")
+    monkeypatch.setattr("pyspark.sql.functions.sequence", refuse)
+    vectors = [(i, [float(i % 7 + 1), float(i % 5), 1.0]) for i in range(60)]
+    queries, candidates = (spark.createDataFrame(vectors, f"{x}id long, {x}vec array<float>") for x in "qc")
+    got = top_k_matches(queries, candidates, 1, block_rows=5).collect()
+    assert {r["qid"]: r["cid"] for r in got} == {i: i % 35 for i in range(60)}  # copies tie, the smallest id wins
+
+
+def test_rank_among_many_equal_candidates(spark):
+    queries = spark.createDataFrame([(1, [3.0, 4.0], [700], [[3.0, 4.0]])], "qid long, qvec array<float>, true_ids array<long>, true_vecs array<array<float>>")
+    candidates = spark.createDataFrame([(i, [3.0, 4.0] if i % 2 == 0 else [4.0, 3.0]) for i in range(1000)], "cid long, cvec array<float>")
+    assert [r["rank"] for r in true_pair_ranks(queries, candidates).collect()] == [351]
+
+
 def brute_ap_auc(scores, labels):
     order = sorted(set(scores), reverse=True)
     p_total = sum(labels)
