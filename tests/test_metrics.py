@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sonicframe.operators import ranking
 from sonicframe.operators.agreement import agreement_by_group, concordance
 from sonicframe.operators.losses import clipped_mse, pairwise_margin_loss
 from sonicframe.operators.ranking import average_rank, ordered_position
@@ -156,3 +157,12 @@ def test_flagship_does_not_change_with_partitioning(spark, sf001):
     for k in a:
         for m in ("srcc", "lcc", "ktau", "mse"):
             assert a[k][m] == pytest.approx(b[k][m], abs=1e-12)
+
+
+def test_rows_with_arrays_are_numbered_in_small_blocks(spark, monkeypatch):
+    cuts, bounds = [], ranking.block_bounds
+    monkeypatch.setattr(ranking, "block_bounds", lambda *a: cuts.append(bounds(*a)["k"]) or {"k": cuts[-1]})
+    rows = spark.range(0, 10_000, 1, 4).select((F.col("id") * 7 % 10_000).alias("k"), F.array(F.lit(1.0)).alias("frames"))
+    got = ordered_position(rows, [], ["k"], "k", "p")
+    assert got.filter("p <> k + 1").count() == 0 and got.count() == 10_000
+    assert len(cuts[0]) == 2  # three blocks
