@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sonicframe.llm.quality import keep_good, quality_scores
+from sonicframe.llm.labelled import fit_logistic
+from sonicframe.llm.quality import fit_ranking, keep_good, quality_scores
 from sonicframe.llm.shared import table
 from sonicframe.llm.toxicity import chain, keep_clean, toxicity_scores
 
@@ -85,3 +86,14 @@ def test_chain_over_long_rows_equals_the_plain_recursion():
         odds = e + (np.log((1 + np.exp(odds + bond)) / (1 + np.exp(odds))) if k else 0)
         expected.append(odds)
     np.testing.assert_allclose(chain(evidence, np.array([0, 3000]), bond), expected, atol=1e-9)
+
+
+def test_ranking_counts_every_preference(spark):
+    draw = np.random.default_rng(3)
+    good = np.arange(150) % 3 == 0
+    x = draw.normal(size=(150, 10)) + good[:, None] * np.linspace(0, 0.8, 10)
+    got = fit_ranking(spark.createDataFrame([(v.tolist(), bool(g)) for v, g in zip(x, good)], "x array<double>, good boolean"))
+    pairs = (x[good][:, None] - x[~good]).reshape(-1, 10) / x.std(0)
+    expected = fit_logistic(pairs, np.ones(len(pairs)), ridge=5e-5 * len(pairs)) / x.std(0)
+    np.testing.assert_allclose(got.weights, expected, atol=0.01)
+    assert abs(got.cut - np.quantile(x @ got.weights, 2 / 3, method="midpoint")) < 1e-3
