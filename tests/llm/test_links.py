@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from sonicframe.llm import shared
 from sonicframe.llm import decontaminate
 from sonicframe.llm.components import components
 from sonicframe.llm.jaccard import keep_one_of_each, near_copies
@@ -164,3 +165,8 @@ def test_phrase_search_stores_nothing(spark, monkeypatch):
     documents = spark.createDataFrame([(k, f"so {item} {k}") for k in range(40)], "doc_id long, text string")
     got = decontaminate.contamination(documents, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
     assert {(r.n_words, r.n_hit, r.n_items) for r in got} == {(6, 4, 1)} and len(got) == 40
+
+
+def test_stored_steps_are_compressed_well(spark):
+    rows = shared.written(spark.range(10), "numbers")
+    assert rows.count() == 10 and all(name.endswith(".zstd.parquet") for name in rows.inputFiles())
