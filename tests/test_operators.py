@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sonicframe.operators import signal as sg
-from sonicframe.operators.classification import ap_auc
+from sonicframe.operators.classification import ap_auc, class_scores
 from sonicframe.operators.similarity import top_k_matches, true_pair_ranks
 from sonicframe.sources import media, store
 
@@ -109,6 +109,25 @@ def test_ap_and_auc_equal_brute_force(spark):
         assert got[c]["auc"] == pytest.approx(auc, abs=1e-12)
 
 
+@pytest.mark.parametrize("most", [7, 1000])
+def test_metrics_do_not_depend_on_blocks(spark, most):
+    rng = np.random.default_rng(4)
+    rows = [(k % 3, "a" if k % 2 else None, round(float(rng.normal()), 1), int(rng.random() < 0.3)) for k in range(600)]
+    df = spark.createDataFrame(rows, "class_id int, unit string, score double, label int").repartition(3)
+    got = {(r["class_id"], r["unit"]): (r["ap"], r["auc"]) for r in ap_auc(df, ["class_id", "unit"], max_per_block=most).collect()}
+    want = {key: brute_ap_auc(*zip(*[r[2:] for r in rows if r[:2] == key])) for key in {r[:2] for r in rows}}
+    assert got.keys() == want.keys() and all(got[key] == pytest.approx(want[key], abs=1e-12) for key in want)
+
+
+def test_few_clips_are_scored_by_all_cores(spark):
+    clips = spark.createDataFrame([(k, "t", [1.0, float(k)]) for k in range(40)], "clip_id long, task string, embedding array<float>").coalesce(1)
+    classes = spark.createDataFrame([("t", 1, [1.0, 0.0]), ("t", 2, [0.0, 2.0]), ("u", 3, [1.0, 1.0])], "task string, class_id int, embedding array<double>")
+    scores = class_scores(clips, classes)
+    want = {(k, c): (1.0 if c == 1 else k) / np.hypot(1, k) for k in range(40) for c in (1, 2)}
+    assert {(r["clip_id"], r["cand_class"]): r["cosine"] for r in scores.collect()} == pytest.approx(want)
+    assert scores.select(F.spark_partition_id()).distinct().count() > 1
+
+
 # ---------------------------------------------------------------------------------------------
 # Signals
 # ---------------------------------------------------------------------------------------------
