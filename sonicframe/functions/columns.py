rating_agreement_by_run: match pairs by a short key

Symptom: Matching predictions to ratings shuffled almost four times the size of the tables it read.
Evidence: Clip names and texts crossed the network twice on each side, once to count repeats and once to join: about 134 of 149 MB over 0.04 GB of tables.
Fix: A 16-byte digest of clip name and text takes their place before the first shuffle. Repeats are still counted before rows are sent, so a frequent pair stays small. rating_error_by_bucket keeps the names, as the last digit of its means depends on the order of rows.
Effect: at 1 GB of input CPU 343 -> 316 s, shuffle 1.43 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 844 -> 687 s, shuffle 8.49 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 295 -> 278 s, shuffle 1.42 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -31,6 +31,16 @@ def strip_slash(col) -> Column:
     return F.regexp_replace(_c(col), r"^/+", "")
 
 
+def pair_key(wav: str, text: str) -> Column:
+    """16 bytes that stand for a clip name and a text: half of their SHA-256, and none when either is null.
+
+    The name's length tells apart pairs that only split the same characters elsewhere.
+    """
+    both = F.concat(F.octet_length(wav).cast("string"), F.lit(":"), F.col(wav), F.col(text))
+    # Never null, so that a join does not compute it a second time to drop nulls.
+    return F.coalesce(F.unhex(F.substring(F.sha2(both, 256), 1, 32)), F.lit(b""))
+
+
 def clean_path(col) -> Column:
     """Manifest path: surrounding white space trimmed and leading '/' removed."""
     return strip_ws(strip_slash(strip_ws(col)))

@@ -68,3 +68,18 @@ def test_slices_do_not_change_resampling(monkeypatch):
     whole = sg.resample_signal(x, 44100, 16000)
     monkeypatch.setattr(sg, "RESAMPLE_SLICE", 100)
     assert np.array_equal(whole, sg.resample_signal(x, 44100, 16000))
+
+
+def test_matched_pairs_are_shuffled_by_a_short_key(spark, capsys):
+    root = _folder()
+    # Made-up pairs: repeated ones, ones without a name or text, and two that join to the same characters.
+    rated = [("/a", "bc", 1.0), ("ab", "c", 2.0), ("a", "bc", 1.0), ("a", "bc", 4.0), (None, "bc", 5.0), ("a", None, 6.0), ("d", "", float("nan")), ("", "", 7.0)]
+    predicted = [("r", "a", "bc", 3.0), ("r", "//a", "bc", 3.0), ("r", "ab", "c", 3.0), ("r", None, "bc", 3.0), ("r", "a", None, 3.0), (None, "", "", 3.0), ("r", "d", "", 3.0), ("s", "a", "BC", 3.0)]
+    spark.createDataFrame(rated, "wav_file_name string, text string, average_score double").write.parquet(f"{root}/rated_pairs.parquet")
+    spark.createDataFrame(predicted, "run_id string, wav_file_name string, text string, pred_score double").write.parquet(f"{root}/pair_predictions.parquet")
+    for short_keys in (True, False):
+        cells = rating.prediction_cells(spark, root, short_keys=short_keys)
+        assert {tuple(r) for r in cells.collect()} == {("r", 3.0, 1.0, 4), ("r", 3.0, 4.0, 2), ("r", 3.0, 2.0, 1), (None, 3.0, 7.0, 1)}
+    rating.prediction_cells(spark, root).explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffled and not any("k_text" in line or "k_wav" in line for line in shuffled)
