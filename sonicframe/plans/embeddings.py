@@ -223,6 +223,8 @@ def caption_top_matches(spark: SparkSession, base_dir: str, k: int = 10, config:
     ship_package(spark)
     caps = (read_unique(spark, base_dir, "caption_vectors", ["caption_id", "clip_id", "embedding"])
             .filter(usable_vector("embedding", DIM)))
+    # Captions are counted, searched and joined; copies are dropped once for all three.
+    caps = checkpointer(spark)(caps)
     cands = usable_clip_vectors(spark, base_dir, config)
     top = top_k_matches(caps.select(F.col("caption_id").alias("qid"), F.col("embedding").alias("qvec")),
                         cands.select(F.col("clip_id").alias("cid"), F.col("embedding").alias("cvec")), k)

@@ -83,3 +83,16 @@ def test_matched_pairs_are_shuffled_by_a_short_key(spark, capsys):
     rating.prediction_cells(spark, root).explain()
     shuffled = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
     assert shuffled and not any("k_text" in line or "k_wav" in line for line in shuffled)
+
+
+def test_caption_matches_drop_copies_of_captions_once(spark, capsys):
+    root, axis = _folder(), np.eye(32, dtype=np.float32)
+    # Made-up vectors: two captions that come twice, one without direction, and two equal clips.
+    captions = [(1, 12, axis[0]), (2, 11, axis[0] + 2 * axis[1]), (3, 11, 0 * axis[0])]
+    clips = [(12, axis[0]), (11, axis[0]), (13, axis[1])]
+    spark.createDataFrame([(c, k, "cfg", v.tolist()) for c, k, v in captions + captions[:2]], "caption_id long, clip_id long, config_id string, embedding array<float>").write.parquet(f"{root}/caption_vectors.parquet")
+    spark.createDataFrame([(k, "cfg", v.tolist()) for k, v in clips + clips[:1]], "clip_id long, config_id string, embedding array<float>").write.parquet(f"{root}/clip_vectors.parquet")
+    found = embeddings.caption_top_matches(spark, root, k=2, config="cfg")
+    assert sorted((r["caption_id"], r["rank"], r["clip_id"], r["own"]) for r in found.collect()) == [(1, 1, 11, False), (1, 2, 12, True), (2, 1, 13, False), (2, 2, 11, True)]
+    found.explain()
+    assert "caption_vectors" not in capsys.readouterr().out
